@@ -168,14 +168,16 @@ def dim_venue(bronze: DataFrame) -> DataFrame:
         "venue_capacity", "screen_number", "latitude", "longitude", "rating", "booking_id", "booking_date",
         "total_amount", "pass_dining_voucher", "pass_ticket_discount", "pass_snack_discount",
     )
-    agg = rows.groupBy("venue_id").agg(
+    # Plain aggregates and distinct counts are computed apart and joined on
+    # the venue id: distinct counts expand each row once per counted column,
+    # and keeping the wide string maxima out of that expansion is cheaper.
+    plain = rows.groupBy("venue_id").agg(
         F.max("venue_name").alias("venue_name"),
         F.max("venue_type").alias("venue_type"),
         F.max("venue_city").alias("venue_city"),
         F.max("venue_state").alias("venue_state"),
         F.max("venue_country").alias("venue_country"),
         F.max("venue_capacity").alias("venue_capacity"),
-        F.count_distinct("screen_number").alias("total_screens"),
         _sorted_list("seating_section").alias("seating_sections"),
         F.sum("latitude").alias("lat_sum"),
         F.count("latitude").alias("lat_n"),
@@ -185,17 +187,21 @@ def dim_venue(bronze: DataFrame) -> DataFrame:
         F.max("pricing_tier").alias("pricing_tier"),
         F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("rating_n"),
-        X.count_distinct_if("booking_id", F.col("rating").isNotNull()).alias("total_reviews"),
         F.bool_or(X.positive("pass_dining_voucher")).alias("supports_pass_dining"),
         F.bool_or(X.positive("pass_ticket_discount")).alias("supports_pass_movies"),
         F.bool_or(X.positive("pass_snack_discount")).alias("supports_pass_snacks"),
-        F.count_distinct("booking_id").alias("total_bookings"),
-        F.count_distinct("customer_id").alias("unique_customers"),
         F.min("booking_date").alias("first_booking_date"),
         F.max("booking_date").alias("last_booking_date"),
         F.sum("total_amount").alias("total_revenue"),
         F.count("total_amount").alias("amount_n"),
     )
+    distinct = rows.groupBy("venue_id").agg(
+        F.count_distinct("screen_number").alias("total_screens"),
+        X.count_distinct_if("booking_id", F.col("rating").isNotNull()).alias("total_reviews"),
+        F.count_distinct("booking_id").alias("total_bookings"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+    )
+    agg = plain.join(distinct, "venue_id")
     return agg.select(
         "venue_id", "venue_name", "venue_type", "venue_city", "venue_state", "venue_country",
         F.col("venue_capacity").cast("bigint").alias("venue_capacity"),
@@ -221,30 +227,30 @@ CUSTOMER_COLUMNS = (
     "expiry_date", "is_current", "change_reason", "source_file", "customer_key",
 )
 
-# Attribute columns taken from a customer's chosen row: (output name, bronze expression).
+# Attribute columns taken from a customer's chosen row: output name and bronze column (trimmed or not).
 _CUSTOMER_ATTRS = (
-    ("customer_name", X.trimmed("customer_name")),
-    ("customer_email", X.trimmed("user_email")),
-    ("customer_phone", X.trimmed("user_phone")),
-    ("customer_gender", X.trimmed("customer_gender")),
-    ("age_text", X.trimmed("age")),
-    ("customer_city", X.trimmed("customer_city")),
-    ("user_state", X.trimmed("user_state")),
-    ("user_country", X.trimmed("user_country")),
-    ("user_signup_date", F.col("user_signup_date")),
-    ("user_segment", X.trimmed("user_segment")),
-    ("user_lifetime_value", F.col("user_lifetime_value")),
-    ("preferred_category", X.trimmed("preferred_category")),
-    ("source_file", F.col("source_file")),
+    ("customer_name", "customer_name", True),
+    ("customer_email", "user_email", True),
+    ("customer_phone", "user_phone", True),
+    ("customer_gender", "customer_gender", True),
+    ("age_text", "age", True),
+    ("customer_city", "customer_city", True),
+    ("user_state", "user_state", True),
+    ("user_country", "user_country", True),
+    ("user_signup_date", "user_signup_date", False),
+    ("user_segment", "user_segment", True),
+    ("user_lifetime_value", "user_lifetime_value", False),
+    ("preferred_category", "preferred_category", True),
+    ("source_file", "source_file", False),
 )
-_ATTR_NAMES = tuple(name for name, _ in _CUSTOMER_ATTRS)
+_ATTR_NAMES = tuple(name for name, _, _ in _CUSTOMER_ATTRS)
 
 
 def customer_rows(bronze: DataFrame) -> DataFrame:
     """Bronze rows with a customer id, projected to what the customer dimension needs."""
     return bronze.filter(X.present("user_id")).select(
         X.trimmed("user_id").alias("customer_id"),
-        *[e.alias(n) for n, e in _CUSTOMER_ATTRS],
+        *[(X.trimmed(c) if trim else F.col(c)).alias(n) for n, c, trim in _CUSTOMER_ATTRS],
         "booking_id",
         X.trimmed("booking_id").alias("booking_order_id"),
         "booking_date",
@@ -290,13 +296,15 @@ def dim_customer_initial(bronze: DataFrame) -> DataFrame:
     customer's distinct booking count.
     """
     rows = customer_rows(bronze)
-    agg = rows.groupBy("customer_id").agg(
+    latest = rows.groupBy("customer_id").agg(
         F.max_by(F.struct(*_ATTR_NAMES), _latest_order()).alias("latest"),
-        F.count_distinct("booking_id").alias("bookings"),
         F.bool_or(F.col("pass_subscription_id").isNotNull()).alias("has_pass_subscription"),
         F.min("booking_date").alias("effective_date"),
     )
-    return _finish_customers(agg, "INITIAL_LOAD")
+    # The distinct count runs as its own aggregate (see dim_venue) and joins
+    # on the customer id, on which both sides are already partitioned.
+    counts = rows.groupBy("customer_id").agg(F.count_distinct("booking_id").alias("bookings"))
+    return _finish_customers(latest.join(counts, "customer_id"), "INITIAL_LOAD")
 
 
 def new_customers_from_batch(batch: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ from ..functions import exprs as X
 from ..functions.customer_rules import recency_status
 from .dimensions import calendar_for_join
 
-N = F.count_distinct("booking_id")
+def _n() -> F.Column:
+    """N: distinct bookings."""
+    return F.count_distinct("booking_id")
 
 
 def _bucket_counts(cat: str = "booking_category") -> list:
@@ -57,7 +59,7 @@ def customer_booking_stats(facts: DataFrame) -> DataFrame:
         facts.filter(X.present("customer_id"))
         .groupBy("customer_id")
         .agg(
-            N.alias("total_bookings"),
+            _n().alias("total_bookings"),
             *_bucket_counts(),
             F.sum("total_amount").alias("lifetime_revenue"),
             F.count("total_amount").alias("amount_n"),
@@ -141,7 +143,7 @@ def daily_revenue_stats(facts: DataFrame) -> DataFrame:
             F.count("total_amount").alias("amount_n"),
             F.sum("discount_applied").alias("total_discounts"),
             F.sum("convenience_fee").alias("total_convenience_fees"),
-            N.alias("total_bookings"),
+            _n().alias("total_bookings"),
             F.count_distinct("customer_id").alias("unique_customers"),
             *_bucket_counts(),
             *_bucket_revenue(),
@@ -214,7 +216,7 @@ def venue_booking_stats(facts: DataFrame) -> DataFrame:
         facts.filter(X.present("venue_id"))
         .groupBy("venue_id")
         .agg(
-            N.alias("total_bookings"),
+            _n().alias("total_bookings"),
             F.count_distinct("customer_id").alias("unique_customers"),
             F.count_distinct("booking_date").alias("days_with_bookings"),
             F.sum("total_amount").alias("total_revenue"),
@@ -314,7 +316,7 @@ def gold_movie_analytics(movies: DataFrame, facts: DataFrame, customers: DataFra
     g = F.col("c_gender")
     a = F.col("c_age_group")
     stats = rows.groupBy("movie_id").agg(
-        N.alias("total_bookings"),
+        _n().alias("total_bookings"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("quantity").alias("total_tickets_sold"),
         F.sum("total_amount").alias("total_revenue"),
@@ -379,7 +381,7 @@ def gold_booking_trends(facts: DataFrame, calendar: DataFrame, customers: DataFr
         .join(cust, "customer_id")
     )
     stats = rows.groupBy(*TREND_KEYS).agg(
-        N.alias("total_bookings"),
+        _n().alias("total_bookings"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("total_amount").alias("total_revenue"),
         F.count("total_amount").alias("amount_n"),
@@ -422,7 +424,7 @@ def gold_customer_cohorts(customers: DataFrame, facts: DataFrame) -> DataFrame:
     ).join(firsts, "customer_id")
     stats = act.groupBy("cohort_month", "activity_month").agg(
         F.count_distinct("customer_id").alias("active_customers"),
-        N.alias("total_bookings"),
+        _n().alias("total_bookings"),
         F.sum("total_amount").alias("total_revenue"),
     )
     offset = X.whole_months_between("activity_month", "cohort_month")
@@ -475,7 +477,7 @@ def gold_venue_daily_metrics(venues: DataFrame, facts: DataFrame) -> DataFrame:
         facts.filter(X.present("venue_id"))
         .groupBy("venue_id", "booking_date")
         .agg(
-            N.alias("total_bookings"),
+            _n().alias("total_bookings"),
             F.count_distinct("customer_id").alias("unique_customers"),
             F.sum("total_amount").alias("total_revenue"),
             F.sum("quantity").alias("tickets_sold"),
