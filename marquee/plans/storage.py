@@ -99,20 +99,55 @@ class TableStore:
             return None
         return int(v[-1].rsplit("-t", 1)[1])
 
-    def read_first_versions(self, prefix: str) -> DataFrame:
-        """Union of the first committed version of every table under ``prefix``.
+    def append_batch(self, df: DataFrame, name: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+        """Add one batch's rows to an append-only table, at most once per batch id.
 
-        Used for per-batch tables: a replayed batch may commit a second, equal
-        version, and only the first is read.
+        Each attempt writes its own folder under ``batch_id=<id>``; readers
+        use only the first committed attempt of each batch, so a replay
+        after a failure adds nothing.
         """
-        p, fs = _fs_path(self.spark, self.table_dir(prefix))
+        if self._first_attempt(name, batch_id) is not None:
+            return
+        attempt = f"attempt=v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.table_dir(name)}/batch_id={batch_id}/{attempt}")
+
+    def has_batch(self, name: str, batch_id: int) -> bool:
+        return self._first_attempt(name, batch_id) is not None
+
+    def has_batches(self, name: str) -> bool:
+        p, fs = _fs_path(self.spark, self.table_dir(name))
+        return fs.exists(p) and any(
+            st.getPath().getName().startswith("batch_id=") and self.has_batch(name, int(st.getPath().getName()[9:]))
+            for st in fs.listStatus(p)
+        )
+
+    def _first_attempt(self, name: str, batch_id: int) -> str | None:
+        jvm = self.spark.sparkContext._jvm
+        p, fs = _fs_path(self.spark, f"{self.table_dir(name)}/batch_id={batch_id}")
+        if not fs.exists(p):
+            return None
+        done = sorted(
+            st.getPath().getName()
+            for st in fs.listStatus(p)
+            if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        )
+        return f"{self.table_dir(name)}/batch_id={batch_id}/{done[0]}" if done else None
+
+    def read_batches(self, name: str) -> DataFrame:
+        """All committed batches of an append-only table (first attempt of each)."""
+        p, fs = _fs_path(self.spark, self.table_dir(name))
         paths = []
         for st in fs.listStatus(p):
-            if st.isDirectory():
-                versions = self.versions(f"{prefix}/{st.getPath().getName()}")
-                if versions:
-                    paths.append(f"{self.table_dir(prefix)}/{st.getPath().getName()}/{versions[0]}")
-        return self.spark.read.parquet(*paths)
+            n = st.getPath().getName()
+            if st.isDirectory() and n.startswith("batch_id="):
+                first = self._first_attempt(name, int(n.split("=", 1)[1]))
+                if first:
+                    paths.append(first)
+        df = self.spark.read.option("basePath", self.table_dir(name)).parquet(*paths)
+        return df.drop("batch_id", "attempt")
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, tag: int | None = None) -> str:
         """Write ``df`` as the table's new version and return its path."""

@@ -7,10 +7,10 @@
 * ``stream_ingest`` appends landed CSV files to bronze as they arrive.
 
 Progress lives in the checkpoint under ``spark.checkpoint.dir``. The
-``foreachBatch`` sinks are made idempotent by tagging every table version
-with the micro-batch id that produced it: a batch replayed after a failure
-finds its tag already committed and does nothing. No watermark is set, since
-late rows must never be dropped.
+``foreachBatch`` sinks are idempotent per micro-batch id: appended slices are
+kept once per batch id, and replaced tables carry the id of the batch that
+wrote them, so a batch replayed after a failure does nothing. No watermark
+is set, since late rows must never be dropped.
 """
 
 from __future__ import annotations
@@ -67,19 +67,19 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 
 def customer_batch_writer(store: TableStore, name: str = "dim_customer"):
-    """The foreachBatch function that inserts unseen customers of a micro-batch."""
+    """The foreachBatch function that inserts unseen customers of a micro-batch.
+
+    Only the inserted rows are written, as the batch's own slice of an
+    append-only table, so a micro-batch costs in proportion to its size.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if store.current_tag(name) is not None and store.current_tag(name) >= batch_id:
-            return  # already applied before a restart
-        if batch.isEmpty():
-            return
-        if store.exists(name):
-            new_dim, inserted = D.dim_customer_incremental(store.read(name), batch)
-        else:
-            inserted = D.new_customers_from_batch(batch).select(*D.CUSTOMER_COLUMNS)
-            new_dim = inserted
-        store.write(new_dim, name, tag=batch_id)
+        if store.has_batch(name, batch_id) or batch.isEmpty():
+            return  # applied before a restart, or nothing to do
+        inserted = D.new_customers_from_batch(batch).select(*D.CUSTOMER_COLUMNS)
+        if store.has_batches(name):
+            inserted = inserted.join(store.read_batches(name).select("customer_id"), "customer_id", "left_anti")
+        store.append_batch(inserted, name, batch_id)
 
     return apply
 
@@ -95,7 +95,7 @@ def stream_dim_customer(
     store = TableStore(spark, tables_dir)
     src = bronze_stream(spark, data_dir, max_files_per_trigger)
     _run(src.writeStream.foreachBatch(customer_batch_writer(store)), checkpoint)
-    return store.read("dim_customer").select(
+    return store.read_batches("dim_customer").select(
         "customer_id", "version_number", "is_current", "expiry_date", "change_reason", "customer_city",
         "effective_date", "loyalty_tier", "customer_key",
     )
@@ -135,10 +135,8 @@ def revenue_batch_writer(store: TableStore):
         if batch.isEmpty():
             return
         new_rows = daily_rows(batch)
-        staged_name = f"{ROWS}/b{batch_id:012d}"
-        if not store.exists(staged_name):
-            store.write(new_rows, staged_name, partition_by=["booking_date"])
-        staged = store.read_first_versions(ROWS)
+        store.append_batch(new_rows, ROWS, batch_id, partition_by=["booking_date"])
+        staged = store.read_batches(ROWS)
         touched = new_rows.select("booking_date").distinct()
         recomputed = daily_figures(staged.join(touched, "booking_date", "left_semi"))
         if store.exists(DAILY):
