@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for sums of decimal(10,2) over billions of rows, and for counts.
-_EXACT = "decimal(24,4)"
+# Exact division: numerators hold sums of money or coordinates (16 integer and
+# 8 fractional digits), denominators counts or money (2 fractional digits).
+# Spark then keeps 20 fractional digits in a quotient (16 in a percentage),
+# so rounding that quotient half up gives the exactly rounded result.
+_NUM = "decimal(24,8)"
+_DEN = "decimal(20,2)"
 
 
 def col(c: str | Column) -> Column:
@@ -51,7 +55,7 @@ def surrogate_key(c: str | Column) -> Column:
 
 def exact_quotient(num: str | Column, den: str | Column) -> Column:
     """num / den in exact decimal arithmetic; NULL when den is 0 or NULL."""
-    return F.try_divide(col(num).cast(_EXACT), col(den).cast(_EXACT))
+    return F.try_divide(col(num).cast(_NUM), col(den).cast(_DEN))
 
 
 def ratio(num: str | Column, den: str | Column, digits: int = 2) -> Column:
@@ -66,7 +70,7 @@ def ratio_double(num: str | Column, den: str | Column, digits: int = 2) -> Colum
 def pct(num: str | Column, den: str | Column, digits: int = 2) -> Column:
     """round(100 * num / den, digits) half up as double, NULL when den is 0."""
     return F.round(
-        F.try_divide(col(num).cast(_EXACT) * F.lit(100), col(den).cast(_EXACT)), digits
+        F.try_divide(col(num).cast(_NUM) * F.lit(100), col(den).cast(_DEN)), digits
     ).cast("double")
 
 
