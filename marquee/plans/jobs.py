@@ -572,38 +572,89 @@ SILVER_AND_GOLD = (
 )
 
 
-def full_refresh(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
-    """Rebuild every dimension, fact and mart in dependency order.
+def _run_waves(waves):
+    """Run each wave's writes concurrently; a wave starts when the previous one is done.
 
-    Each table is written as a new committed version and downstream tables
-    read the written version, so every stage starts from stored data rather
-    than recomputing its inputs, and a failure leaves the earlier versions
-    of all tables readable.
+    Spark schedules jobs from several driver threads at once, so small
+    independent tables share the executors instead of queueing.
     """
-    st = _store(spark, store)
+    from concurrent.futures import ThreadPoolExecutor
+
+    for wave in waves:
+        with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+            for f in [pool.submit(fn) for fn in wave]:
+                f.result()
+
+
+def refresh_root(store: TableStore) -> str:
+    return f"{store.root.rstrip('/')}/refresh"
+
+
+def latest_refresh(spark: SparkSession, store: TableStore | None = None) -> TableStore | None:
+    """The store of the newest refresh whose manifest committed, or None."""
+    base = _store(spark, store)
+    runs = TableStore(spark, refresh_root(base))
+    committed = [r for r in runs.children() if TableStore(spark, f"{runs.root}/{r}").exists("_manifest")]
+    return TableStore(spark, f"{runs.root}/{max(committed)}") if committed else None
+
+
+def full_refresh(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
+    """Rebuild every dimension, fact and mart in dependency order, as one atomic refresh.
+
+    All tables of a run are written under the run's own folder; downstream
+    tables read the written versions of their inputs, so each stage starts
+    from stored data. The run becomes visible only when its manifest (table
+    names and row counts) commits last: a failed run leaves the previous
+    refresh current and unchanged, and readers never see a partial refresh.
+    Independent tables of a stage are written concurrently.
+    """
+    base = _store(spark, store)
+    run_id = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+    st = TableStore(spark, f"{refresh_root(base)}/{run_id}")
     s = Silver(spark, data_dir, params)
-    written: dict[str, DataFrame] = {}
-
-    def put(name, df, partition_by=None):
-        written[name] = st.replace(df, name, partition_by)
-        return written[name]
-
-    cal = put("dim_date", s.calendar)
-    movies = put("dim_movie", s.movies)
-    venues = put("dim_venue", s.venues)
-    customers = put("dim_customer", s.customers)
-    plans = put("dim_pass_plan", s.pass_plans)
-    types = put("dim_pass_benefit_type", s.benefit_types)
-    facts = put("fact_bookings", _with_month(s.facts), [FACT_PARTITION]).drop(FACT_PARTITION)
-    subs = put("fact_pass_subscription", FX.fact_pass_subscription(facts, FX.plan_constants(plans), params.as_of))
-    red = put("fact_benefit_redemption", FX.fact_benefit_redemption(facts, subs, types))
-    put("gold_customer_metrics", M.gold_customer_metrics(customers, facts, params.as_of))
-    put("gold_revenue_daily", M.gold_revenue_daily(cal, facts, params.as_of, *_cal(params)))
-    put("gold_venue_performance", M.gold_venue_performance(venues, facts, params.as_of))
-    put("gold_movie_analytics", M.gold_movie_analytics(movies, facts, customers))
-    put("gold_booking_trends", M.gold_booking_trends(facts, cal, customers, *_cal(params)))
-    put("gold_customer_cohorts", M.gold_customer_cohorts(customers, facts))
-    put("gold_pass_performance", PM.gold_pass_performance(subs, red, facts, customers, params.as_of))
-    put("gold_pass_daily_kpis", PM.gold_pass_daily_kpis(cal, facts, params.as_of, *_cal(params)))
-    counts = [(name, written[name].count()) for name in SILVER_AND_GOLD]
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    w: dict[str, DataFrame] = {}
+
+    def put(name, make, partition_by=None):
+        def go():
+            w[name] = st.replace(make(), name, partition_by)
+
+        return go
+
+    _run_waves([
+        [
+            put("dim_date", lambda: s.calendar),
+            put("dim_movie", lambda: s.movies),
+            put("dim_venue", lambda: s.venues),
+            put("dim_customer", lambda: s.customers),
+            put("dim_pass_plan", lambda: s.pass_plans),
+            put("dim_pass_benefit_type", lambda: s.benefit_types),
+            put("fact_bookings", lambda: _with_month(s.facts), [FACT_PARTITION]),
+        ],
+    ])
+    facts = w["fact_bookings"].drop(FACT_PARTITION)
+    cal, customers = w["dim_date"], w["dim_customer"]
+    _run_waves([
+        [
+            put("fact_pass_subscription",
+                lambda: FX.fact_pass_subscription(facts, FX.plan_constants(w["dim_pass_plan"]), params.as_of)),
+            put("gold_customer_metrics", lambda: M.gold_customer_metrics(customers, facts, params.as_of)),
+            put("gold_revenue_daily", lambda: M.gold_revenue_daily(cal, facts, params.as_of, *_cal(params))),
+            put("gold_venue_performance", lambda: M.gold_venue_performance(w["dim_venue"], facts, params.as_of)),
+            put("gold_movie_analytics", lambda: M.gold_movie_analytics(w["dim_movie"], facts, customers)),
+            put("gold_booking_trends", lambda: M.gold_booking_trends(facts, cal, customers, *_cal(params))),
+            put("gold_customer_cohorts", lambda: M.gold_customer_cohorts(customers, facts)),
+            put("gold_pass_daily_kpis", lambda: PM.gold_pass_daily_kpis(cal, facts, params.as_of, *_cal(params))),
+        ],
+        [
+            put("fact_benefit_redemption",
+                lambda: FX.fact_benefit_redemption(facts, w["fact_pass_subscription"], w["dim_pass_benefit_type"])),
+        ],
+        [
+            put("gold_pass_performance",
+                lambda: PM.gold_pass_performance(
+                    w["fact_pass_subscription"], w["fact_benefit_redemption"], facts, customers, params.as_of)),
+        ],
+    ])
+    counts = [(name, st.last_rows[name]) for name in SILVER_AND_GOLD]
+    manifest = spark.createDataFrame(counts, "table_name string, rows bigint")
+    return st.replace(manifest.coalesce(1), "_manifest")

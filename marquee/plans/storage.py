@@ -18,7 +18,8 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "marquee.warehouse.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -60,6 +61,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or warehouse_root(spark)
+        # Rows written by the latest write of each table, gathered during the write.
+        self.last_rows: dict[str, int] = {}
 
     def table_dir(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -79,6 +82,13 @@ class TableStore:
                 out.append(child.getName())
         return sorted(out)
 
+    def children(self) -> list[str]:
+        """Names of the folders directly under the root."""
+        p, fs = _fs_path(self.spark, self.root)
+        if not fs.exists(p):
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
     def current_path(self, name: str) -> str | None:
         v = self.versions(name)
         return f"{self.table_dir(name)}/{v[-1]}" if v else None
@@ -151,15 +161,21 @@ class TableStore:
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, tag: int | None = None) -> str:
         """Write ``df`` as the table's new version and return its path."""
+        return self._write(df, name, partition_by, tag)[0]
+
+    def _write(self, df: DataFrame, name: str, partition_by=None, tag=None) -> tuple[str, int]:
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + (f"-t{tag}" if tag is not None else "")
         path = f"{self.table_dir(name)}/{version}"
-        writer = df.write.mode("errorifexists")
+        # The row count is gathered by the write itself, not by a second job.
+        seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return path
+        self.last_rows[name] = int(seen.get["rows"])
+        return path, self.last_rows[name]
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write a new version and return the table read back from it."""
-        path = self.write(df, name, partition_by)
+        path, _ = self._write(df, name, partition_by)
         return self.spark.read.parquet(path)

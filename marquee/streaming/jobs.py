@@ -126,6 +126,10 @@ def daily_figures(rows: DataFrame) -> DataFrame:
     )
 
 
+def _parallelism(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def revenue_batch_writer(store: TableStore):
     """foreachBatch: stage the batch's rows, then recompute only the days it touches."""
 
@@ -135,7 +139,9 @@ def revenue_batch_writer(store: TableStore):
         if batch.isEmpty():
             return
         new_rows = daily_rows(batch)
-        store.append_batch(new_rows, ROWS, batch_id, partition_by=["booking_date"])
+        # Cluster by date so each date of the batch lands in one file.
+        staged_rows = new_rows.repartition(_parallelism(batch), "booking_date")
+        store.append_batch(staged_rows, ROWS, batch_id, partition_by=["booking_date"])
         staged = store.read_batches(ROWS)
         touched = new_rows.select("booking_date").distinct()
         recomputed = daily_figures(staged.join(touched, "booking_date", "left_semi"))

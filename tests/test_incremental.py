@@ -66,3 +66,18 @@ def test_current_state_is_split_independent(spark, odd_dir):
     state = INC.upsert_latest(state, rows)
     same_multiset(state.select(*full.columns), full)
     assert full.count() == full.select("booking_id").distinct().count()
+
+
+def test_full_refresh_is_one_atomic_run(spark, sf0001, scratch_dir):
+    from marquee.plans.storage import TableStore
+
+    store = TableStore(spark, scratch_dir)
+    assert jobs.latest_refresh(spark, store) is None
+    out = {r.table_name: r.rows for r in jobs.full_refresh(spark, sf0001, store=store).collect()}
+    assert set(out) == set(jobs.SILVER_AND_GOLD)
+    run = jobs.latest_refresh(spark, store)
+    s = Silver(spark, sf0001)
+    assert out["fact_bookings"] == s.facts.count() == run.read("fact_bookings").count()
+    assert out["dim_customer"] == s.customers.count()
+    assert run.read("gold_revenue_daily").exceptAll(
+        M.gold_revenue_daily(s.calendar, s.facts, s.params.as_of, *CAL)).count() == 0
