@@ -91,4 +91,6 @@ JOBS = {
         "pass_adoption_by_city": jobs.pass_adoption_by_city,
         "benefit_popularity": jobs.benefit_popularity,
         "pass_daily_activity": jobs.pass_daily_activity,
+        "weekly_unique_customers": jobs.weekly_unique_customers,
+        "customer_city_moves": jobs.customer_city_moves,
 }

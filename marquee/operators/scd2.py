@@ -104,3 +104,15 @@ def version_as_of(facts: DataFrame, versions: DataFrame) -> DataFrame:
     return rows.join(v, cond, "left").select(
         "booking_id", "customer_id", "booking_date", "version_number", "customer_city"
     )
+
+
+def city_moves_by_month(versions: DataFrame) -> DataFrame:
+    """Per month, city changes opened and distinct customers who moved.
+
+    A move is a version after the first; it is dated by its effective date.
+    """
+    moves = versions.filter(F.col("version_number") > 1)
+    return moves.groupBy(F.trunc("effective_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("city_changes"),
+        F.count_distinct("customer_id").alias("customers_moved"),
+    )

@@ -117,6 +117,12 @@ def customer_version_as_of(spark, data_dir, params: RunParams = DEFAULT) -> Data
     return S.version_as_of(s.facts, versions)
 
 
+def customer_city_moves(spark, data_dir, params: RunParams = DEFAULT) -> DataFrame:
+    """Monthly customer city changes from the type-2 city history."""
+    versions = S.versions_from_states(S.customer_day_states(tables.bronze(spark, data_dir)))
+    return S.city_moves_by_month(versions)
+
+
 # ---------------------------------------------------------------- facts
 
 FACT_PARTITION = "booking_month"
@@ -443,6 +449,11 @@ def approx_venue_reach(spark, data_dir, params: RunParams = DEFAULT) -> DataFram
     return A.approx_venue_reach(tables.bronze(spark, data_dir))
 
 
+def weekly_unique_customers(spark, data_dir, params: RunParams = DEFAULT) -> DataFrame:
+    """Weekly estimated distinct customers and bookings, merged from daily sketches."""
+    return A.weekly_unique_from_sketches(A.daily_unique_sketches(tables.bronze(spark, data_dir)))
+
+
 def booking_value_quantiles(spark, data_dir, params: RunParams = DEFAULT) -> DataFrame:
     return A.booking_value_quantiles(tables.bronze(spark, data_dir))
 
