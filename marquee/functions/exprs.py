@@ -163,14 +163,38 @@ def trend_bucket(category: str | Column) -> Column:
 
 
 def count_distinct_if(value: str | Column, cond: Column) -> Column:
-    """Distinct count of ``value`` over rows where ``cond`` holds.
+    """Distinct count of ``value`` over rows where ``cond`` holds (standalone use).
 
-    Expressed as a distinct count of a conditional value so that several of
-    these over one column share a single copy of each row in the aggregate.
+    Inside a larger aggregate prefer ``Flags.count_distinct``, whose counts
+    over one column share a single copy of each row.
     """
     return F.count_distinct(F.when(cond, col(value)))
 
 
+class Flags:
+    """Conditional distinct counts that share one copy of each row.
+
+    ``count(DISTINCT x) FILTER (WHERE p)`` over one column ``x`` is expanded
+    once whatever the filters, while ``count(DISTINCT CASE WHEN p THEN x END)``
+    is expanded once per condition. The conditions are projected once as
+    boolean columns and the aggregates filter on them::
+
+        fl = Flags()
+        aggs = [fl.count_distinct("booking_id", F.col("is_cancelled"), "cancelled")]
+        fl.apply(df).groupBy(key).agg(*aggs)
+    """
+
+    def __init__(self) -> None:
+        self.conds: dict[str, Column] = {}
+
+    def count_distinct(self, value: str, cond: Column, name: str) -> Column:
+        self.conds[name] = cond
+        return F.expr(f"count(DISTINCT `{value}`) FILTER (WHERE `_f_{name}`)")
+
+    def apply(self, df):
+        return df.select("*", *[F.coalesce(c, F.lit(False)).alias(f"_f_{n}") for n, c in self.conds.items()])
+
+
 def sum_if(value: str | Column, cond: Column) -> Column:
     return F.sum(F.when(cond, col(value)))
 

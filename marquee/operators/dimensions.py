@@ -195,12 +195,14 @@ def dim_venue(bronze: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("total_revenue"),
         F.count("total_amount").alias("amount_n"),
     )
-    distinct = rows.groupBy("venue_id").agg(
+    fl = X.Flags()
+    distinct_aggs = [
         F.count_distinct("screen_number").alias("total_screens"),
-        X.count_distinct_if("booking_id", F.col("rating").isNotNull()).alias("total_reviews"),
+        fl.count_distinct("booking_id", F.col("rating").isNotNull(), "rated").alias("total_reviews"),
         F.count_distinct("booking_id").alias("total_bookings"),
         F.count_distinct("customer_id").alias("unique_customers"),
-    )
+    ]
+    distinct = fl.apply(rows).groupBy("venue_id").agg(*distinct_aggs)
     agg = plain.join(distinct, "venue_id")
     return agg.select(
         "venue_id", "venue_name", "venue_type", "venue_city", "venue_state", "venue_country",

@@ -22,12 +22,12 @@ def _n() -> F.Column:
     return F.count_distinct("booking_id")
 
 
-def _bucket_counts(cat: str = "booking_category") -> list:
+def _bucket_counts(fl: X.Flags, cat: str = "booking_category") -> list:
     c = F.col(cat)
     return [
-        X.count_distinct_if("booking_id", X.is_movie(c)).alias("movie_bookings"),
-        X.count_distinct_if("booking_id", X.is_dining(c)).alias("dining_bookings"),
-        X.count_distinct_if("booking_id", X.is_event(c)).alias("event_bookings"),
+        fl.count_distinct("booking_id", X.is_movie(c), "movie").alias("movie_bookings"),
+        fl.count_distinct("booking_id", X.is_dining(c), "dining").alias("dining_bookings"),
+        fl.count_distinct("booking_id", X.is_event(c), "event").alias("event_bookings"),
     ]
 
 
@@ -55,12 +55,10 @@ CUSTOMER_METRIC_COLUMNS = (
 def customer_booking_stats(facts: DataFrame) -> DataFrame:
     """Per-customer booking aggregates (independent of ``as_of``)."""
     both = F.col("total_amount").isNotNull() & F.col("discount_applied").isNotNull()
-    return (
-        facts.filter(X.present("customer_id"))
-        .groupBy("customer_id")
-        .agg(
+    fl = X.Flags()
+    aggs = [
             _n().alias("total_bookings"),
-            *_bucket_counts(),
+            *_bucket_counts(fl),
             F.sum("total_amount").alias("lifetime_revenue"),
             F.count("total_amount").alias("amount_n"),
             F.max("total_amount").alias("max_booking_value"),
@@ -72,12 +70,12 @@ def customer_booking_stats(facts: DataFrame) -> DataFrame:
             F.min("booking_date").alias("first_booking_date"),
             F.max("booking_date").alias("last_booking_date"),
             F.count_distinct("booking_date").alias("unique_booking_days"),
-            X.count_distinct_if("booking_id", F.col("is_cancelled")).alias("cancelled_bookings"),
+            fl.count_distinct("booking_id", F.col("is_cancelled"), "cancelled").alias("cancelled_bookings"),
             F.sum("rating").alias("rating_sum"),
             F.count("rating").alias("rating_n"),
-            X.count_distinct_if("booking_id", F.col("rating").isNotNull()).alias("bookings_with_reviews"),
-        )
-    )
+            fl.count_distinct("booking_id", F.col("rating").isNotNull(), "rated").alias("bookings_with_reviews"),
+    ]
+    return fl.apply(facts.filter(X.present("customer_id"))).groupBy("customer_id").agg(*aggs)
 
 
 def finish_customer_metrics(customers: DataFrame, stats: DataFrame, as_of: dt.date) -> DataFrame:
@@ -135,24 +133,22 @@ _DAILY_SUMS = (
 
 def daily_revenue_stats(facts: DataFrame) -> DataFrame:
     """One row per booking date that has a calendar key."""
-    return (
-        facts.filter(F.col("booking_date_key").isNotNull())
-        .groupBy("booking_date")
-        .agg(
-            F.sum("total_amount").alias("total_revenue"),
-            F.count("total_amount").alias("amount_n"),
-            F.sum("discount_applied").alias("total_discounts"),
-            F.sum("convenience_fee").alias("total_convenience_fees"),
-            _n().alias("total_bookings"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            *_bucket_counts(),
-            *_bucket_revenue(),
-            X.count_distinct_if("booking_id", F.col("booking_status") == "CONFIRMED").alias("confirmed_bookings"),
-            X.count_distinct_if("booking_id", F.col("is_cancelled")).alias("cancelled_bookings"),
-            X.count_distinct_if("booking_id", F.col("payment_status") == "SUCCESS").alias("successful_payments"),
-            X.count_distinct_if("booking_id", F.col("payment_status") == "FAILED").alias("failed_payments"),
-        )
-    )
+    fl = X.Flags()
+    aggs = [
+        F.sum("total_amount").alias("total_revenue"),
+        F.count("total_amount").alias("amount_n"),
+        F.sum("discount_applied").alias("total_discounts"),
+        F.sum("convenience_fee").alias("total_convenience_fees"),
+        _n().alias("total_bookings"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        *_bucket_counts(fl),
+        *_bucket_revenue(),
+        fl.count_distinct("booking_id", F.col("booking_status") == "CONFIRMED", "confirmed").alias("confirmed_bookings"),
+        fl.count_distinct("booking_id", F.col("is_cancelled"), "cancelled").alias("cancelled_bookings"),
+        fl.count_distinct("booking_id", F.col("payment_status") == "SUCCESS", "success").alias("successful_payments"),
+        fl.count_distinct("booking_id", F.col("payment_status") == "FAILED", "failed").alias("failed_payments"),
+    ]
+    return fl.apply(facts.filter(F.col("booking_date_key").isNotNull())).groupBy("booking_date").agg(*aggs)
 
 
 def revenue_days(calendar: DataFrame, first_day, as_of: dt.date) -> DataFrame:
@@ -212,29 +208,27 @@ VENUE_PERFORMANCE_COLUMNS = (
 
 def venue_booking_stats(facts: DataFrame) -> DataFrame:
     rated = F.col("rating").isNotNull()
-    return (
-        facts.filter(X.present("venue_id"))
-        .groupBy("venue_id")
-        .agg(
+    fl = X.Flags()
+    aggs = [
             _n().alias("total_bookings"),
             F.count_distinct("customer_id").alias("unique_customers"),
             F.count_distinct("booking_date").alias("days_with_bookings"),
             F.sum("total_amount").alias("total_revenue"),
             F.count("total_amount").alias("amount_n"),
             F.sum("quantity").alias("total_tickets_sold"),
-            *_bucket_counts(),
+            *_bucket_counts(fl),
             *_bucket_revenue(),
             F.min("booking_date").alias("first_booking_date"),
             F.max("booking_date").alias("last_booking_date"),
             F.sum("rating").alias("rating_sum"),
             F.count("rating").alias("rating_n"),
-            X.count_distinct_if("booking_id", rated).alias("bookings_with_ratings"),
-            X.count_distinct_if("booking_id", F.coalesce(F.col("rating") >= 4, F.lit(False))).alias("high_rated"),
-            X.count_distinct_if("booking_id", F.col("is_cancelled")).alias("cancelled_bookings"),
-            X.count_distinct_if("booking_id", F.col("has_pass_benefit")).alias("pass_bookings"),
+            fl.count_distinct("booking_id", rated, "rated").alias("bookings_with_ratings"),
+            fl.count_distinct("booking_id", F.col("rating") >= 4, "high").alias("high_rated"),
+            fl.count_distinct("booking_id", F.col("is_cancelled"), "cancelled").alias("cancelled_bookings"),
+            fl.count_distinct("booking_id", F.col("has_pass_benefit"), "pass").alias("pass_bookings"),
             X.sum_if("total_amount", F.col("has_pass_benefit")).alias("pass_revenue"),
-        )
-    )
+    ]
+    return fl.apply(facts.filter(X.present("venue_id"))).groupBy("venue_id").agg(*aggs)
 
 
 VENUE_ATTRS = ("venue_id", "venue_name", "venue_type", "venue_city", "venue_capacity", "venue_rating", "total_reviews")
@@ -315,28 +309,28 @@ def gold_movie_analytics(movies: DataFrame, facts: DataFrame, customers: DataFra
     rows = rows.join(cust, "customer_id", "left")
     g = F.col("c_gender")
     a = F.col("c_age_group")
-    stats = rows.groupBy("movie_id").agg(
+    fl = X.Flags()
+    aggs = [
         _n().alias("total_bookings"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("quantity").alias("total_tickets_sold"),
         F.sum("total_amount").alias("total_revenue"),
         F.count("total_amount").alias("amount_n"),
         F.max("total_amount").alias("max_booking_value"),
-        X.count_distinct_if("booking_id", g == "Male").alias("male_bookings"),
-        X.count_distinct_if("booking_id", g == "Female").alias("female_bookings"),
-        X.count_distinct_if("booking_id", a == "18-25").alias("age_18_25_bookings"),
-        X.count_distinct_if("booking_id", a == "26-35").alias("age_26_35_bookings"),
-        X.count_distinct_if("booking_id", a == "36-45").alias("age_36_45_bookings"),
+        fl.count_distinct("booking_id", g == "Male", "male").alias("male_bookings"),
+        fl.count_distinct("booking_id", g == "Female", "female").alias("female_bookings"),
+        fl.count_distinct("booking_id", a == "18-25", "a18").alias("age_18_25_bookings"),
+        fl.count_distinct("booking_id", a == "26-35", "a26").alias("age_26_35_bookings"),
+        fl.count_distinct("booking_id", a == "36-45", "a36").alias("age_36_45_bookings"),
         F.count_distinct("c_city").alias("cities_with_bookings"),
         F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("rating_n"),
-        X.count_distinct_if("booking_id", F.coalesce(F.col("rating") >= 4, F.lit(False))).alias(
-            "highly_rated_bookings"
-        ),
-        X.count_distinct_if("booking_id", F.col("rating").isNotNull()).alias("rated_bookings"),
+        fl.count_distinct("booking_id", F.col("rating") >= 4, "high").alias("highly_rated_bookings"),
+        fl.count_distinct("booking_id", F.col("rating").isNotNull(), "rated").alias("rated_bookings"),
         F.min("booking_date").alias("first_booking_date"),
         F.max("booking_date").alias("last_booking_date"),
-    )
+    ]
+    stats = fl.apply(rows).groupBy("movie_id").agg(*aggs)
     attrs = movies.select("movie_id", "movie_title", "language", "genre", "rating", "duration_minutes")
     j = stats.join(attrs, "movie_id")
     return j.select(
