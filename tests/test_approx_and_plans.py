@@ -77,3 +77,16 @@ def test_scan_prunes_columns(spark, sf001):
     plan = _physical(jobs.day_of_week_patterns(spark, sf001))
     read = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert read and all("review_text" not in line for line in read)
+
+
+def test_filtered_distinct_counts_share_one_copy(spark, sf001):
+    """Nine booking counts with different filters plus one customer count expand each row at most twice."""
+    from marquee.operators import marts as M
+    from marquee.plans.silver import Silver
+
+    plan = _physical(M.daily_revenue_stats(Silver(spark, sf001).facts))
+    expand = [line for line in plan.splitlines() if "Expand [" in line]
+    assert expand
+    for line in expand:
+        # One projection for the plain aggregates, one per distinct column.
+        assert line.count("[booking_date#") == 3
