@@ -88,5 +88,5 @@ def test_filtered_distinct_counts_share_one_copy(spark, sf001):
     expand = [line for line in plan.splitlines() if "Expand [" in line]
     assert expand
     for line in expand:
-        # One projection for the plain aggregates, one per distinct column.
-        assert line.count("[booking_date#") == 3
+        # Three projections (plain aggregates, customers, bookings) and the output attribute list.
+        assert line.count("[booking_date#") == 4
