@@ -2,7 +2,7 @@
 WITH r AS (
     SELECT trim(user_id) AS customer_id, booking_date, trim(customer_city) AS city,
            row_number() OVER (PARTITION BY trim(user_id), booking_date
-                              ORDER BY loaded_at DESC, trim(booking_id) DESC) AS rn
+                              ORDER BY loaded_at DESC, trim(booking_id) DESC, trim(customer_city) DESC) AS rn
     FROM bronze_bookings
     WHERE coalesce(trim(user_id), '') <> '' AND coalesce(trim(customer_city), '') <> ''
 ),

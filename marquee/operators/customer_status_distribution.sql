@@ -3,7 +3,11 @@ WITH c AS (
     WITH r AS (
         SELECT *, trim(user_id) AS customer_id,
                row_number() OVER (PARTITION BY trim(user_id)
-                                  ORDER BY booking_date DESC, loaded_at DESC, trim(booking_id) DESC) AS rn
+                                  ORDER BY booking_date DESC, loaded_at DESC, trim(booking_id) DESC, trim(customer_name) DESC,
+                                    trim(user_email) DESC, trim(user_phone) DESC, trim(customer_gender) DESC,
+                                    trim(age) DESC, trim(customer_city) DESC, trim(user_state) DESC,
+                                    trim(user_country) DESC, user_signup_date DESC, trim(user_segment) DESC,
+                                    user_lifetime_value DESC, trim(preferred_category) DESC, source_file DESC) AS rn
         FROM bronze_bookings WHERE coalesce(trim(user_id), '') <> ''
     ),
     per AS (

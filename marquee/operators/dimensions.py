@@ -262,7 +262,10 @@ def customer_rows(bronze: DataFrame) -> DataFrame:
 
 
 def _latest_order():
-    return F.struct("booking_date", "loaded_at", "booking_order_id")
+    """Latest row: booking date, then load time, then booking id; remaining ties
+    (equal keys, different content) go to the greatest attribute values, so the
+    pick never depends on the order rows arrive in."""
+    return F.struct("booking_date", "loaded_at", "booking_order_id", *_ATTR_NAMES)
 
 
 def _finish_customers(df: DataFrame, change_reason: str) -> DataFrame:
@@ -326,7 +329,7 @@ def new_customers_from_batch(batch: DataFrame) -> DataFrame:
     counts = rows.groupBy("customer_id").agg(F.count_distinct("booking_id").alias("bookings"))
     picked = groups.groupBy("customer_id").agg(
         F.max_by(F.struct(*_ATTR_NAMES, "booking_date", "group_has_pass"), F.col("group_latest")).alias("latest")
-    )
+    )  # group_latest ends with the group's attributes, so equal keys still order deterministically
     staged = picked.join(counts, "customer_id").select(
         "customer_id",
         "latest",

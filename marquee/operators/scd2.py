@@ -29,7 +29,8 @@ def customer_day_states(bronze: DataFrame) -> DataFrame:
         X.trimmed("user_id").alias("customer_id"),
         "booking_date",
         X.trimmed("customer_city").alias("customer_city"),
-        F.struct("loaded_at", X.trimmed("booking_id").alias("booking_id")).alias("row_order"),
+        F.struct("loaded_at", X.trimmed("booking_id").alias("booking_id"), X.trimmed("customer_city").alias("city"))
+        .alias("row_order"),
     )
     return merge_day_states(rows)
 
