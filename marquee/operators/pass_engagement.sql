@@ -27,9 +27,9 @@ j AS (
 )
 SELECT sid AS subscription_id, cid AS customer_id, CAST(lm AS INTEGER) AS movie_benefit_limit,
        CAST(ld AS INTEGER) AS dining_benefit_limit, CAST(NULL AS INTEGER) AS snack_benefit_limit,
-       CASE WHEN lm <> 0 THEN least(((20000 * m + lm) // (2 * lm)) / 100.0, 100.0) END AS movie_utilization_pct,
-       CASE WHEN ld <> 0 THEN least(((20000 * d + ld) // (2 * ld)) / 100.0, 100.0) END AS dining_utilization_pct,
-       CASE WHEN lm + ld <> 0 THEN least(((20000 * (m + d) + lm + ld) // (2 * (lm + ld))) / 100.0, 100.0) END
+       CASE WHEN lm <> 0 THEN CASE WHEN (((20000 * m + lm) // (2 * lm)) / 100.0) > 100 THEN 100.0 ELSE (((20000 * m + lm) // (2 * lm)) / 100.0) END END AS movie_utilization_pct,
+       CASE WHEN ld <> 0 THEN CASE WHEN (((20000 * d + ld) // (2 * ld)) / 100.0) > 100 THEN 100.0 ELSE (((20000 * d + ld) // (2 * ld)) / 100.0) END END AS dining_utilization_pct,
+       CASE WHEN lm + ld <> 0 THEN CASE WHEN (((20000 * (m + d) + lm + ld) // (2 * (lm + ld))) / 100.0) > 100 THEN 100.0 ELSE (((20000 * (m + d) + lm + ld) // (2 * (lm + ld))) / 100.0) END END
            AS overall_utilization_pct,
        n AS total_bookings, mb AS movie_bookings, db AS dining_bookings, sb AS snack_bookings,
        CAST(spend AS DECIMAL(20, 2)) AS total_spend_during_pass,

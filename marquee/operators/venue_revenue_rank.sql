@@ -46,7 +46,7 @@ WITH v AS (
            CAST(tickets AS BIGINT) AS total_tickets_sold,
            CASE WHEN n > 0 THEN ((200 * tickets + n) // (2 * n)) / 100.0 END AS avg_tickets_per_booking,
            CASE WHEN venue_capacity > 0 AND days > 0 THEN
-               least(((20000 * tickets + venue_capacity * days) // (2 * venue_capacity * days)) / 100.0, 100.0) END
+               CASE WHEN (((20000 * tickets + venue_capacity * days) // (2 * venue_capacity * days)) / 100.0) > 100 THEN 100.0 ELSE (((20000 * tickets + venue_capacity * days) // (2 * venue_capacity * days)) / 100.0) END END
                AS avg_capacity_utilization_pct,
            coalesce(mb, 0) AS movie_bookings, coalesce(db, 0) AS dining_bookings, coalesce(eb, 0) AS event_bookings,
            CAST(mr AS DECIMAL(20, 2)) AS movie_revenue, CAST(dr AS DECIMAL(20, 2)) AS dining_revenue,
