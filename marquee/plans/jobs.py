@@ -68,8 +68,9 @@ def build_dim_venue(spark, data_dir, params: RunParams = DEFAULT, store=None) ->
 
 
 def build_dim_customer_initial(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
-    out = _publish(spark, store, Silver(spark, data_dir, params).customers, "dim_customer")
-    log.info("dim_customer initial load: %d rows inserted", out.count())
+    st = _store(spark, store)
+    out = st.replace(Silver(spark, data_dir, params).customers, "dim_customer")
+    log.info("dim_customer initial load: %d rows inserted", st.last_rows["dim_customer"])
     return out
 
 
@@ -80,8 +81,9 @@ def build_dim_customer_incremental(spark, data_dir, params: RunParams = DEFAULT,
     st = _scratch_store(spark, store, "dim_customer")
     dim = st.replace(D.dim_customer_initial(bronze.filter(F.col("loaded_at") < cutoff)), "dim_customer")
     new_dim, inserted = D.dim_customer_incremental(dim, bronze.filter(F.col("loaded_at") >= cutoff))
+    before = st.last_rows["dim_customer"]
     out = st.replace(new_dim, "dim_customer")
-    log.info("dim_customer incremental load: %d rows inserted", out.count() - dim.count())
+    log.info("dim_customer incremental load: %d rows inserted", st.last_rows["dim_customer"] - before)
     return out
 
 
@@ -129,7 +131,17 @@ FACT_PARTITION = "booking_month"
 
 
 def _with_month(facts: DataFrame) -> DataFrame:
-    return facts.withColumn(FACT_PARTITION, F.date_format("booking_date", "yyyy-MM"))
+    """The fact laid out for its month-partitioned write.
+
+    Range partitioning on (month, date, booking id) gives each task one
+    contiguous slice, so a task writes one or two month folders instead of
+    one file per month it happens to hold, files come out sorted by date for
+    Parquet min/max pruning, and even a day holding a large share of all rows
+    is split across tasks by booking id. Spark samples the keys to balance
+    the ranges; adaptive execution sizes the partition count.
+    """
+    month = facts.withColumn(FACT_PARTITION, F.date_format("booking_date", "yyyy-MM"))
+    return month.repartitionByRange(FACT_PARTITION, "booking_date", "booking_id")
 
 
 def build_fact_bookings(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
