@@ -321,15 +321,28 @@ def _type_id_for(category: F.Column) -> F.Column:
 def redemption_rows(facts: DataFrame) -> DataFrame:
     """Redeemed bookings with category and usage sequence (before any join).
 
-    The sequence numbers a subscription's uses of one category in date order;
-    each (subscription, category) group is bounded by the pass's own use.
+    The sequence numbers a subscription's uses of one category in order of
+    date and booking id. It is computed in two parts so that no window holds
+    a whole (subscription, category) group: a running total of uses over the
+    group's days (one row per day, so bounded by the calendar) gives each
+    day's offset, and a row number within the (group, day) adds the rest.
     """
     rows = facts.filter(F.col("has_pass_benefit") | X.positive("restaurant_instant_discount")).withColumn(
         "benefit_category", redemption_category()
     )
     rows = rows.filter(F.col("benefit_category").isNotNull())
-    w = Window.partitionBy("pass_subscription_id", "benefit_category").orderBy("booking_date", "booking_id")
-    return rows.withColumn("usage_sequence", F.row_number().over(w).cast("int")).withColumn(
+    group = ["pass_subscription_id", "benefit_category"]
+    per_day = rows.groupBy(*group, "booking_date").agg(F.count(F.lit(1)).alias("_day_uses"))
+    before = F.sum("_day_uses").over(
+        Window.partitionBy(*group).orderBy("booking_date").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = per_day.select(*group, "booking_date", F.coalesce(before, F.lit(0)).alias("_offset"))
+    within_day = F.row_number().over(Window.partitionBy(*group, "booking_date").orderBy("booking_id"))
+    # A null-safe join keeps rows whose subscription id is NULL (instant discounts without a pass).
+    keys = (*group, "booking_date")
+    renamed = offsets.withColumnsRenamed({c: f"_o_{c}" for c in keys})
+    j = rows.join(renamed, [rows[c].eqNullSafe(F.col(f"_o_{c}")) for c in keys]).drop(*[f"_o_{c}" for c in keys])
+    return j.withColumn("usage_sequence", (F.col("_offset") + within_day).cast("int")).drop("_offset").withColumn(
         "benefit_type_id", _type_id_for(F.col("benefit_category"))
     )
 
