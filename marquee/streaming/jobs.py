@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,10 +104,70 @@ def stream_dim_customer(
 
 # ---------------------------------------------------------------- daily revenue
 
-ROWS = "daily_revenue_rows"
 DAILY = "daily_revenue"
 
 
+class DayLog:
+    """Append-only rows partitioned by day, written at most once per micro-batch.
+
+    Layout: ``rows/booking_date=<d>/batch_id=<n>/attempt=<a>/`` plus a commit
+    marker ``commits/batch_id=<n>/attempt=<a>/`` written after the rows. A
+    reader takes, per batch, only the first committed attempt, so a batch
+    replayed after a failure (even one that died half-way through writing)
+    adds nothing. Reading the rows of some days lists only those days'
+    folders, so a micro-batch costs in proportion to the days it touches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.rows = f"{root}/rows"
+        self.commits = f"{root}/commits"
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return jvm, p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed(self) -> dict[int, str]:
+        """First committed attempt of each batch id."""
+        jvm, p, fs = self._fs(self.commits)
+        out: dict[int, str] = {}
+        if not fs.exists(p):
+            return out
+        for b in fs.listStatus(p):
+            batch = int(b.getPath().getName().split("=", 1)[1])
+            done = sorted(
+                a.getPath().getName().split("=", 1)[1]
+                for a in fs.listStatus(b.getPath())
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+            )
+            if done:
+                out[batch] = done[0]
+        return out
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        if batch_id in self.committed():
+            return
+        attempt = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        tagged = df.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
+        tagged.write.mode("append").partitionBy("booking_date", "batch_id", "attempt").parquet(self.rows)
+        marker = self.spark.createDataFrame([(batch_id, attempt)], "batch_id int, attempt string")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits}/batch_id={batch_id}/attempt={attempt}")
+
+    def read_days(self, days: list[dt.date | None]) -> DataFrame | None:
+        """Committed rows of the given days (None is the folder of rows without a date)."""
+        _, _, fs = self._fs(self.rows)
+        jvm = self.spark.sparkContext._jvm
+        paths = [f"{self.rows}/booking_date={d.isoformat() if d else '__HIVE_DEFAULT_PARTITION__'}" for d in days]
+        paths = [q for q in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(q))]
+        keys = [f"{b}/{a}" for b, a in self.committed().items()]
+        if not paths or not keys:
+            return None
+        df = self.spark.read.option("basePath", self.rows).parquet(*paths)
+        keep = F.concat_ws("/", F.col("batch_id").cast("string"), F.col("attempt")).isin(keys)
+        return df.filter(keep).drop("batch_id", "attempt")
+
+
 def daily_rows(batch: DataFrame) -> DataFrame:
     """The columns the daily figures need, one row per bronze row with a booking id."""
     return batch.filter(X.present("booking_id")).select(
@@ -126,12 +187,12 @@ def daily_figures(rows: DataFrame) -> DataFrame:
     )
 
 
-def _parallelism(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def revenue_batch_writer(store: TableStore, log: DayLog):
+    """foreachBatch: log the batch's rows by day, then recompute only the days it touches.
 
-
-def revenue_batch_writer(store: TableStore):
-    """foreachBatch: stage the batch's rows, then recompute only the days it touches."""
+    The touched days are brought to the driver as a list of dates: a batch
+    touches at most one entry per calendar day, whatever its size.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if store.current_tag(DAILY) is not None and store.current_tag(DAILY) >= batch_id:
@@ -139,14 +200,15 @@ def revenue_batch_writer(store: TableStore):
         if batch.isEmpty():
             return
         new_rows = daily_rows(batch)
-        # Cluster by date so each date of the batch lands in one file.
-        staged_rows = new_rows.repartition(_parallelism(batch), "booking_date")
-        store.append_batch(staged_rows, ROWS, batch_id, partition_by=["booking_date"])
-        staged = store.read_batches(ROWS)
-        touched = new_rows.select("booking_date").distinct()
-        recomputed = daily_figures(staged.join(touched, "booking_date", "left_semi"))
+        # Cluster by day so each day of the batch lands in one file.
+        log.append(new_rows.repartition("booking_date"), batch_id)
+        days = [r.booking_date for r in new_rows.select("booking_date").distinct().collect()]
+        recomputed = daily_figures(log.read_days(days))
+        touched = new_rows.select(F.col("booking_date").alias("_day")).distinct()
         if store.exists(DAILY):
-            new_daily = store.read(DAILY).join(touched, "booking_date", "left_anti").unionByName(recomputed)
+            old = store.read(DAILY)
+            kept = old.join(touched, old["booking_date"].eqNullSafe(touched["_day"]), "left_anti")
+            new_daily = kept.unionByName(recomputed)
         else:
             new_daily = recomputed
         store.write(new_daily, DAILY, tag=batch_id)
@@ -163,8 +225,9 @@ def stream_daily_revenue(
     """Run the daily revenue stream until the bronze table is consumed; return the daily table."""
     checkpoint, tables_dir = _job_dirs(spark, "stream_daily_revenue", state_dir)
     store = TableStore(spark, tables_dir)
+    log = DayLog(spark, f"{tables_dir}/daily_revenue_rows")
     src = bronze_stream(spark, data_dir, max_files_per_trigger)
-    _run(src.writeStream.foreachBatch(revenue_batch_writer(store)), checkpoint)
+    _run(src.writeStream.foreachBatch(revenue_batch_writer(store, log)), checkpoint)
     return store.read(DAILY).select("booking_date", "revenue", "bookings", "customers", "rows")
 
 
