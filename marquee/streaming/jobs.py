@@ -202,8 +202,12 @@ def revenue_batch_writer(store: TableStore, log: DayLog):
         new_rows = daily_rows(batch)
         # Cluster by day so each day of the batch lands in one file.
         log.append(new_rows.repartition("booking_date"), batch_id)
-        days = [r.booking_date for r in new_rows.select("booking_date").distinct().collect()]
-        recomputed = daily_figures(log.read_days(days))
+        if set(log.committed()) == {batch_id}:
+            # The log holds only this batch (a first run or backfill): its rows are all there is.
+            recomputed = daily_figures(new_rows)
+        else:
+            days = [r.booking_date for r in new_rows.select("booking_date").distinct().collect()]
+            recomputed = daily_figures(log.read_days(days))
         touched = new_rows.select(F.col("booking_date").alias("_day")).distinct()
         if store.exists(DAILY):
             old = store.read(DAILY)
