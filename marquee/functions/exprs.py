@@ -75,8 +75,12 @@ def pct(num: str | Column, den: str | Column, digits: int = 2) -> Column:
 
 
 def mean_double(total: str | Column, count: str | Column) -> Column:
-    """Unrounded mean from an exact sum and a count, as double."""
-    return exact_quotient(total, count).cast("double")
+    """Unrounded mean as double: the exact sum converted once, divided by the count.
+
+    One conversion and one IEEE division, so any engine doing the same two
+    steps gives the same bits; NULL when the count is 0.
+    """
+    return F.try_divide(col(total).cast("double"), F.nullif(col(count), F.lit(0)).cast("double"))
 
 
 def money(c: Column, precision: int = 20) -> Column:

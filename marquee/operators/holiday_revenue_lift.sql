@@ -73,17 +73,17 @@ WITH d AS (
                CAST(CASE WHEN n IS NULL THEN 0 ELSE er END AS DECIMAL(20, 2)) AS event_revenue,
                coalesce(conf, 0) AS confirmed_bookings,
                coalesce(canc, 0) AS cancelled_bookings,
-               CASE WHEN n IS NULL THEN 0.0 ELSE round(100.0 * canc / n, 2) END AS cancellation_rate_pct,
+               CASE WHEN n IS NULL THEN 0.0 ELSE ((20000 * canc + n) // (2 * n)) / 100.0 END AS cancellation_rate_pct,
                coalesce(succ, 0) AS successful_payments,
                coalesce(fail, 0) AS failed_payments
         FROM days
     )
     SELECT *,
-           avg(CAST(total_revenue AS DOUBLE)) OVER (ORDER BY booking_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
-               AS revenue_7day_ma,
-           avg(CAST(total_revenue AS DOUBLE)) OVER (ORDER BY booking_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
-               AS revenue_30day_ma
+           CAST(sum(total_revenue) OVER w7 AS DOUBLE) / count(total_revenue) OVER w7 AS revenue_7day_ma,
+           CAST(sum(total_revenue) OVER w30 AS DOUBLE) / count(total_revenue) OVER w30 AS revenue_30day_ma
     FROM filled
+    WINDOW w7 AS (ORDER BY booking_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+           w30 AS (ORDER BY booking_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
     ORDER BY booking_date
 )
 , g AS (

@@ -45,7 +45,7 @@ def _close(a, b) -> bool:
         x, y = a[1], b[1]
         if math.isnan(x) and math.isnan(y):
             return True
-        return abs(x - y) <= 1e-9 * max(1.0, abs(x), abs(y))
+        return abs(x - y) <= 1e-12 * max(1.0, abs(x), abs(y))
     return False
 
 
