@@ -93,4 +93,5 @@ JOBS = {
         "pass_daily_activity": jobs.pass_daily_activity,
         "weekly_unique_customers": jobs.weekly_unique_customers,
         "customer_city_moves": jobs.customer_city_moves,
+        "venue_utilization_trend": jobs.venue_utilization_trend,
 }

@@ -488,6 +488,28 @@ def gold_venue_daily_metrics(venues: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def venue_utilization_trend(venue_daily: DataFrame, venues: DataFrame, days: int = 7) -> DataFrame:
+    """Per venue and booking day, tickets over the trailing ``days`` calendar days against capacity.
+
+    The window is a range over calendar days on one row per venue and day,
+    so even a venue holding a large share of all bookings has at most one
+    row per day in it.
+    """
+    cap = venues.select("venue_id", "venue_capacity")
+    day_no = F.datediff(F.col("booking_date"), F.lit("1970-01-01"))
+    w = Window.partitionBy("venue_id").orderBy(day_no).rangeBetween(-(days - 1), 0)
+    j = venue_daily.join(cap, "venue_id", "left")
+    tickets = F.sum("tickets_sold").over(w)
+    c = F.col("venue_capacity")
+    return j.select(
+        "venue_id",
+        "booking_date",
+        tickets.cast("bigint").alias("tickets_trailing"),
+        F.count(F.lit(1)).over(w).alias("active_days_trailing"),
+        F.when(c > 0, X.cap_100(X.pct(tickets, c * F.lit(days)))).alias("utilization_trailing_pct"),
+    )
+
+
 def venue_revenue_rank(venue_performance: DataFrame) -> DataFrame:
     """Rank venues by revenue, overall and within their city (ties share a rank).
 

@@ -268,6 +268,12 @@ def build_gold_venue_daily_metrics(spark, data_dir, params: RunParams = DEFAULT,
     return _publish(spark, store, M.gold_venue_daily_metrics(s.venues, s.facts), "gold_venue_daily_metrics")
 
 
+def venue_utilization_trend(spark, data_dir, params: RunParams = DEFAULT, days: int = 7) -> DataFrame:
+    """Trailing 7-day capacity utilisation per venue and booking day."""
+    s = Silver(spark, data_dir, params)
+    return M.venue_utilization_trend(M.gold_venue_daily_metrics(s.venues, s.facts), s.venues, days)
+
+
 def venue_revenue_rank(spark, data_dir, params: RunParams = DEFAULT) -> DataFrame:
     s = Silver(spark, data_dir, params)
     return M.venue_revenue_rank(M.gold_venue_performance(s.venues, s.facts, params.as_of))
