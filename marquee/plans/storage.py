@@ -38,15 +38,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine, as in tests and development) gets a folder of its own when the
     setting is absent; on a cluster the setting must name shared storage.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="marquee-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    if sc.getCheckpointDir() is not None:
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
+    # A single machine (tests, development): the context's checkpoint folder under a fresh temporary one.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def warehouse_root(spark: SparkSession) -> str:
