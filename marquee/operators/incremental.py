@@ -4,9 +4,11 @@ Each step takes the stored state of a table and one batch of new bronze
 rows and returns the new state; the result equals a full rebuild over all
 rows. Only keys the batch touches are recomputed:
 
-* the booking fact is row-local: the batch's rows are transformed and added
-  as the slice of that batch, replacing any earlier slice of the same batch
-  id, so replaying a batch changes nothing;
+* the booking fact is row-local: only the batch's rows are transformed and
+  they form the slice of that batch. The jobs keep the slices as an
+  append-only log (``TableStore.append_batch``), written once per batch id;
+  ``apply_fact_batch`` does the same for a fact held as one table. Either
+  way, replaying a batch changes nothing;
 * marts keep per-key aggregates as their state (sums, counts and the inputs
   of every mean), recompute the touched keys from the fact, and re-derive
   the ``as_of``-dependent columns of every key, which is one cheap
@@ -56,10 +58,18 @@ def _replace_keys(state: DataFrame, recomputed: DataFrame, touched: DataFrame, k
 
 
 def apply_revenue_daily_batch(
-    stats: DataFrame, facts: DataFrame, batch_slice: DataFrame
+    stats: DataFrame, facts: DataFrame, batch_slice: DataFrame, month_col: str | None = None
 ) -> DataFrame:
-    """New per-day aggregates: the batch's booking days recomputed from the fact."""
+    """New per-day aggregates: the batch's booking days recomputed from the fact.
+
+    With ``month_col`` naming the fact's month partition column, the fact is
+    first cut to the months the batch touches (a list bounded by the calendar,
+    so the scan reads only those partitions), then to the touched days.
+    """
     touched = batch_slice.filter(F.col("booking_date_key").isNotNull()).select("booking_date").distinct()
+    if month_col is not None:
+        months = [r[0] for r in touched.select(F.date_format("booking_date", "yyyy-MM")).distinct().collect()]
+        facts = facts.filter(F.col(month_col).isin(months))
     recomputed = M.daily_revenue_stats(facts.join(touched, "booking_date", "left_semi"))
     return _replace_keys(stats, recomputed, touched, "booking_date")
 

@@ -525,27 +525,39 @@ def _split(spark, data_dir, params):
     return bronze, bronze.filter(F.col("loaded_at") < cutoff), bronze.filter(F.col("loaded_at") >= cutoff)
 
 
-def _batch_id(params: RunParams) -> str:
-    return f"loaded_from_{params.batch_cutoff.isoformat()}"
+def _fact_log(spark, store, params, old: DataFrame, batch: DataFrame) -> DataFrame:
+    """The booking fact kept as an append-only log of per-batch slices.
+
+    The rows before the cutoff form batch 0 and the later rows batch 1; each
+    slice is written once (a replayed batch id adds nothing), month by month,
+    and only the batch's own rows are transformed. The log read back is the
+    fact over all rows.
+    """
+    for batch_id, rows in ((0, old), (1, batch)):
+        store.append_batch(_with_month(FX.fact_bookings(rows, *_cal(params))), "fact_bookings", batch_id,
+                           partition_by=[FACT_PARTITION])
+    return store.read_batches("fact_bookings")
 
 
 def incremental_fact_bookings(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
-    """Fact from rows before the cutoff, then the later batch applied as its own slice."""
+    """Fact from rows before the cutoff, then the later batch appended as its own slice."""
     _, old, batch = _split(spark, data_dir, params)
     st = _scratch_store(spark, store, "fact_bookings")
-    state = st.replace(INC.fact_slice(old, "initial", *_cal(params)), "fact_bookings")
-    new = INC.apply_fact_batch(state, INC.fact_slice(batch, _batch_id(params), *_cal(params)))
-    return INC.fact_output(st.replace(new, "fact_bookings"))
+    return _fact_log(spark, st, params, old, batch).select(*FX.FACT_BOOKING_COLUMNS)
 
 
 def incremental_revenue_daily(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
+    """Daily aggregates from rows before the cutoff; the batch's days recomputed afterwards."""
     bronze, old, batch = _split(spark, data_dir, params)
     st = _scratch_store(spark, store, "gold_revenue_daily")
-    old_facts = st.replace(INC.fact_slice(old, "initial", *_cal(params)), "fact_bookings")
-    stats = st.replace(M.daily_revenue_stats(old_facts), "gold_revenue_daily_state")
-    batch_slice = INC.fact_slice(batch, _batch_id(params), *_cal(params))
-    facts = st.replace(INC.apply_fact_batch(old_facts, batch_slice), "fact_bookings")
-    new_stats = st.replace(INC.apply_revenue_daily_batch(stats, facts, batch_slice), "gold_revenue_daily_state")
+    st.append_batch(_with_month(FX.fact_bookings(old, *_cal(params))), "fact_bookings", 0,
+                    partition_by=[FACT_PARTITION])
+    stats = st.replace(M.daily_revenue_stats(st.read_batches("fact_bookings")), "gold_revenue_daily_state")
+    facts = _fact_log(spark, st, params, old, batch)
+    batch_slice = FX.fact_bookings(batch, *_cal(params))
+    new_stats = st.replace(
+        INC.apply_revenue_daily_batch(stats, facts, batch_slice, month_col=FACT_PARTITION), "gold_revenue_daily_state"
+    )
     cal = Silver(spark, data_dir, params).calendar
     first_day = facts.select(F.min("booking_date")).scalar()
     days = M.revenue_days(D.calendar_for_join(cal, *_cal(params)), first_day, params.as_of)
@@ -555,12 +567,11 @@ def incremental_revenue_daily(spark, data_dir, params: RunParams = DEFAULT, stor
 def incremental_venue_performance(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
     bronze, old, batch = _split(spark, data_dir, params)
     st = _scratch_store(spark, store, "gold_venue_performance")
-    old_facts = st.replace(INC.fact_slice(old, "initial", *_cal(params)), "fact_bookings")
+    st.append_batch(_with_month(FX.fact_bookings(old, *_cal(params))), "fact_bookings", 0,
+                    partition_by=[FACT_PARTITION])
     rows = st.replace(D.dim_venue(old), "dim_venue")
-    stats = st.replace(M.venue_booking_stats(old_facts), "gold_venue_performance_state")
-    facts = st.replace(
-        INC.apply_fact_batch(old_facts, INC.fact_slice(batch, _batch_id(params), *_cal(params))), "fact_bookings"
-    )
+    stats = st.replace(M.venue_booking_stats(st.read_batches("fact_bookings")), "gold_venue_performance_state")
+    facts = _fact_log(spark, st, params, old, batch)
     new_rows, new_stats = INC.apply_venue_batch(rows, stats, bronze, facts, batch)
     new_rows = st.replace(new_rows, "dim_venue")
     new_stats = st.replace(new_stats, "gold_venue_performance_state")
@@ -570,12 +581,11 @@ def incremental_venue_performance(spark, data_dir, params: RunParams = DEFAULT,
 def incremental_customer_metrics(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
     bronze, old, batch = _split(spark, data_dir, params)
     st = _scratch_store(spark, store, "gold_customer_metrics")
-    old_facts = st.replace(INC.fact_slice(old, "initial", *_cal(params)), "fact_bookings")
+    st.append_batch(_with_month(FX.fact_bookings(old, *_cal(params))), "fact_bookings", 0,
+                    partition_by=[FACT_PARTITION])
     customers = st.replace(D.dim_customer_initial(old), "dim_customer")
-    stats = st.replace(M.customer_booking_stats(old_facts), "gold_customer_metrics_state")
-    facts = st.replace(
-        INC.apply_fact_batch(old_facts, INC.fact_slice(batch, _batch_id(params), *_cal(params))), "fact_bookings"
-    )
+    stats = st.replace(M.customer_booking_stats(st.read_batches("fact_bookings")), "gold_customer_metrics_state")
+    facts = _fact_log(spark, st, params, old, batch)
     new_customers, new_stats = INC.apply_customer_batch(customers, stats, bronze, facts, batch)
     new_customers = st.replace(new_customers, "dim_customer")
     new_stats = st.replace(new_stats, "gold_customer_metrics_state")
