@@ -1,0 +1,56 @@
+"""Joins of a large fact to a one-row-per-key table that stay balanced under hot keys.
+
+A key holding a large share of the fact (a corporate booking desk, a mall
+venue) would send all its rows to one task in a plain shuffle join. Here the
+keys above a row threshold are found first with a small aggregate (at most
+``max_hot_keys`` of them, so they can be broadcast), the fact rows of those
+keys are spread over ``salts`` buckets by a hash of their row id, and the
+dimension row of each hot key is repeated once per bucket. Other keys join
+as usual. Every fact row still meets exactly its own dimension row, so the
+result equals the plain join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it holds at least this many fact rows (several ordinary partitions' worth).
+HOT_KEY_ROWS = 5_000_000
+MAX_HOT_KEYS = 1_000
+SALTS = 64
+
+
+def hot_keys(fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """The heaviest keys holding at least ``min_rows`` rows; at most ``max_keys`` of them."""
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.filter(F.col("_rows") >= min_rows).orderBy(F.col("_rows").desc(), key).limit(max_keys).select(key)
+
+
+def salted_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    salts: int = SALTS,
+    min_rows: int = HOT_KEY_ROWS,
+    max_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """``fact.join(dim, key, how)`` with the fact rows of hot keys spread over ``salts`` tasks.
+
+    ``dim`` must hold at most one row per key; ``spread_by`` is a fact column
+    whose hash spreads a hot key's rows (a booking id, say).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    hot = F.broadcast(hot_keys(fact, key, min_rows, max_keys).withColumn("_hot", F.lit(True)))
+    f = fact.join(hot, key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+    )
+    d = dim.join(hot, key, "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return f.drop("_hot").join(d.drop("_hot"), [key, "_salt"], how).drop("_salt")

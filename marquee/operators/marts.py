@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import exprs as X
 from ..functions.customer_rules import recency_status
 from .dimensions import calendar_for_join
+from .joins import HOT_KEY_ROWS, salted_join
 
 def _n() -> F.Column:
     """N: distinct bookings."""
@@ -296,8 +297,14 @@ MOVIE_ANALYTICS_COLUMNS = (
 )
 
 
-def gold_movie_analytics(movies: DataFrame, facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Ticket bookings (category exactly Movies) per title of the movie dimension."""
+def gold_movie_analytics(
+    movies: DataFrame, facts: DataFrame, customers: DataFrame, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Ticket bookings (category exactly Movies) per title of the movie dimension.
+
+    Bookings meet their customer through a join that spreads customers
+    holding ``hot_key_rows`` or more bookings over many tasks.
+    """
     titles = movies.select("movie_id")
     rows = facts.filter(F.col("booking_category") == X.MOVIE_CATEGORY).join(titles, "movie_id", "left_semi")
     cust = customers.filter(F.col("is_current")).select(
@@ -306,7 +313,7 @@ def gold_movie_analytics(movies: DataFrame, facts: DataFrame, customers: DataFra
         F.col("age_group").alias("c_age_group"),
         F.col("customer_city").alias("c_city"),
     )
-    rows = rows.join(cust, "customer_id", "left")
+    rows = salted_join(rows, cust, "customer_id", "booking_id", "left", min_rows=hot_key_rows)
     g = F.col("c_gender")
     a = F.col("c_age_group")
     fl = X.Flags()
@@ -358,8 +365,14 @@ TREND_KEYS = (
 )
 
 
-def gold_booking_trends(facts: DataFrame, calendar: DataFrame, customers: DataFrame, cal_start, cal_end) -> DataFrame:
-    """Bookings by calendar period, weekday, bucket and customer demographics."""
+def gold_booking_trends(
+    facts: DataFrame, calendar: DataFrame, customers: DataFrame, cal_start, cal_end, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Bookings by calendar period, weekday, bucket and customer demographics.
+
+    Bookings meet their customer through a join that spreads customers
+    holding ``hot_key_rows`` or more bookings over many tasks.
+    """
     cal = calendar_for_join(calendar, cal_start, cal_end).select(
         "full_date", "year", "month", "month_name", "week_of_year", "day_name", "is_weekend"
     )
@@ -372,8 +385,8 @@ def gold_booking_trends(facts: DataFrame, calendar: DataFrame, customers: DataFr
             X.trend_bucket("booking_category").alias("booking_category"),
         )
         .join(cal, F.col("booking_date") == F.col("full_date"))
-        .join(cust, "customer_id")
     )
+    rows = salted_join(rows, cust, "customer_id", "booking_id", "inner", min_rows=hot_key_rows)
     stats = rows.groupBy(*TREND_KEYS).agg(
         _n().alias("total_bookings"),
         F.count_distinct("customer_id").alias("unique_customers"),

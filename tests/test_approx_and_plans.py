@@ -90,3 +90,19 @@ def test_filtered_distinct_counts_share_one_copy(spark, sf001):
     for line in expand:
         # Three projections (plain aggregates, customers, bookings) and the output attribute list.
         assert line.count("[booking_date#") == 4
+
+
+def test_salted_joins_equal_plain_joins(spark, odd_dir):
+    """With every customer treated as hot, the salted marts equal the plain ones."""
+    from marquee.operators import marts as M
+    from marquee.plans.silver import Silver
+
+    s = Silver(spark, odd_dir)
+    cal = (s.params.calendar_start, s.params.calendar_end)
+    plain = M.gold_booking_trends(s.facts, s.calendar, s.customers, *cal)
+    salted = M.gold_booking_trends(s.facts, s.calendar, s.customers, *cal, hot_key_rows=1)
+    assert salted.count() == plain.count() and salted.exceptAll(plain).count() == 0
+    plain_m = M.gold_movie_analytics(s.movies, s.facts, s.customers)
+    salted_m = M.gold_movie_analytics(s.movies, s.facts, s.customers, hot_key_rows=1)
+    assert salted_m.count() == plain_m.count() and salted_m.exceptAll(plain_m).count() == 0
+    assert "_salt" in _physical(salted)
