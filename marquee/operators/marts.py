@@ -414,21 +414,26 @@ COHORT_COLUMNS = (
 )
 
 
-def gold_customer_cohorts(customers: DataFrame, facts: DataFrame) -> DataFrame:
+def gold_customer_cohorts(customers: DataFrame, facts: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Customers by month of first booking, tracked by month of activity.
 
     The first booking per customer is an aggregate (partial-aggregated, so a
-    heavy customer is no hot spot), joined back to the rows; the cohort size
+    heavy customer is no hot spot), joined back to the rows through a salted
+    join that spreads heavy customers over many tasks; the cohort size
     is read from each cohort's offset-0 row with a window over the small
     cohort-by-month result.
     """
-    rows = facts.filter(X.present("customer_id")).join(
-        customers.filter(F.col("is_current")).select("customer_id"), "customer_id", "left_semi"
+    rows = facts.filter(X.present("customer_id"))
+    # Membership is checked on the one-row-per-customer aggregate, not on booking rows.
+    firsts = (
+        rows.groupBy("customer_id")
+        .agg(F.trunc(F.min("booking_date"), "month").alias("cohort_month"))
+        .join(customers.filter(F.col("is_current")).select("customer_id"), "customer_id", "left_semi")
     )
-    firsts = rows.groupBy("customer_id").agg(F.trunc(F.min("booking_date"), "month").alias("cohort_month"))
     act = rows.select(
         "customer_id", "booking_id", "total_amount", F.trunc("booking_date", "month").alias("activity_month")
-    ).join(firsts, "customer_id")
+    )
+    act = salted_join(act, firsts, "customer_id", "booking_id", "inner", min_rows=hot_key_rows)
     stats = act.groupBy("cohort_month", "activity_month").agg(
         F.count_distinct("customer_id").alias("active_customers"),
         _n().alias("total_bookings"),

@@ -106,3 +106,13 @@ def test_salted_joins_equal_plain_joins(spark, odd_dir):
     salted_m = M.gold_movie_analytics(s.movies, s.facts, s.customers, hot_key_rows=1)
     assert salted_m.count() == plain_m.count() and salted_m.exceptAll(plain_m).count() == 0
     assert "_salt" in _physical(salted)
+
+
+def test_salted_cohorts_equal_plain(spark, odd_dir):
+    from marquee.operators import marts as M
+    from marquee.plans.silver import Silver
+
+    s = Silver(spark, odd_dir)
+    plain = M.gold_customer_cohorts(s.customers, s.facts)
+    salted = M.gold_customer_cohorts(s.customers, s.facts, hot_key_rows=1)
+    assert salted.count() == plain.count() and salted.exceptAll(plain).count() == 0
