@@ -16,7 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import exprs as X
 from ..functions.masking import mask_for_role
 from ..operators import approx as A
 from ..operators import dimensions as D
