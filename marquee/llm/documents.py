@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.storage import checkpoint_root
@@ -13,24 +13,25 @@ from ..plans.storage import checkpoint_root
 NO_ID = -(2**63)
 
 
+def with_keys(id_col: str = "doc_id", text_col: str = "text") -> list[Column]:
+    """The columns doc (the id), mark (a fingerprint of the text) and text ('' where null)."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return [F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), F.hash(text).alias("mark"), text.alias("text")]
+
+
 def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc, mark, text): the id, a fingerprint of the text, and the text ('' where null).
+    """(doc, mark, text) of every document.
 
     Nothing else of ``docs`` is read, so other columns can have any name.
     Rows that agree in id and text count as one document that was delivered
     more than once; rows that share only the id are told apart by ``mark``.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
-        F.hash(text).alias("mark"),
-        text.alias("text"),
-    )
+    return docs.select(*with_keys(id_col, text_col))
 
 
-def plain_id(col="doc"):
+def plain_id(col: Column | str = "doc") -> Column:
     """The id as the caller knows it: null where it was missing."""
-    return F.nullif(F.col(col), F.lit(NO_ID))
+    return F.nullif(F.col(col) if isinstance(col, str) else col, F.lit(NO_ID))
 
 
 def saved(df: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import spans
-from .documents import keyed, plain_id, saved, small
-from .spans import Rolling, blocks, signed, slices
+from .documents import keyed, saved, small, with_keys
+from .spans import Rolling, blocks, signed
 
 #: Shorter lines (in characters, without outer white space) are never dropped.
 MIN_CHARS = 10
@@ -117,27 +117,32 @@ def dropped_lines(docs: DataFrame) -> DataFrame:
     return found.where("not open").select(columns).unionByName(still.select(columns)).groupBy("doc", "mark").agg(F.collect_set("pos").alias("dropped"))
 
 
+@F.arrow_udf("text string, n_lines long, n_dropped long, keep binary, kept_sha256 string")
+def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+    """What is left of each text without the lines at the given positions."""
+    out = {"text": [], "n_lines": [], "n_dropped": [], "keep": [], "kept_sha256": []}
+    for text, positions in zip(texts, dropped, strict=True):
+        text, positions = text.as_py(), positions.as_py() or []
+        n = text.count("\n") + 1
+        keep = bitmap(n, np.asarray(positions, dtype=np.int64))
+        kept = kept_text(text, keep) if positions else text
+        for name, value in zip(out, (kept, n, len(positions), keep, hashlib.sha256(kept.encode()).hexdigest()), strict=True):
+            out[name].append(value)
+    kinds = [pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
+    return pa.StructArray.from_arrays([pa.array(v, kind) for v, kind in zip(out.values(), kinds, strict=True)], names=list(out))
+
+
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, text (what is left), n_lines, n_dropped, keep (bitmap) and kept_sha256.
+    """``docs`` with ``text`` replaced by what is left of it, and n_lines, n_dropped, keep (bitmap) and kept_sha256.
 
     Lines are equal when they agree after stripping ASCII white space and
     lower-casing A to Z. Those of at least ten characters that two or more
     documents have stay only in the document with the smallest id (a missing
     id is smaller than any); a document repeated row for row counts once.
-    Null and empty texts have one empty line.
+    Null and empty texts have one empty line. Existing columns with the names
+    of the new ones are replaced.
     """
-
-    def apply(batches):
-        for batch in slices(batches):
-            rows, sizes, drops, keeps, texts, sums = batch.to_pydict(), [], [], [], [], []
-            for text, dropped in zip(rows["text"], rows["dropped"], strict=True):
-                n = text.count("\n") + 1
-                keep = bitmap(n, np.asarray(dropped or [], dtype=np.int64))
-                kept = kept_text(text, keep) if dropped else text
-                sizes.append(n), drops.append(len(dropped or [])), keeps.append(keep), texts.append(kept)
-                sums.append(hashlib.sha256(kept.encode()).hexdigest())
-            yield pa.RecordBatch.from_pydict({"doc": batch.column("doc"), "text": texts, "n_lines": pa.array(sizes, pa.int64()), "n_dropped": pa.array(drops, pa.int64()), "keep": pa.array(keeps, pa.binary()), "kept_sha256": sums})
-
-    both = keyed(docs).join(dropped_lines(docs).hint("shuffle_hash"), ["doc", "mark"], "left").select("doc", "text", "dropped")
-    out = both.mapInArrow(apply, "doc long, text string, n_lines long, n_dropped long, keep binary, kept_sha256 string")
-    return out.select(plain_id().alias("doc_id"), "text", "n_lines", "n_dropped", "keep", "kept_sha256")
+    new = ("text", "n_lines", "n_dropped", "keep", "kept_sha256")
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns if c not in new]).alias("row"), *with_keys())
+    both = rows.join(dropped_lines(docs).hint("shuffle_hash"), ["doc", "mark"], "left")
+    return both.select("row", without_lines("text", "dropped").alias("left")).select("row.*", "left.*")

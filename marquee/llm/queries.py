@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language_id, line_dedup, mixing, packing, quality, tokens_file, vector_search
+from . import byte_dedup, language_id, line_dedup, mixing, near_duplicates, packing, passage_dedup, quality, tokens_file, vector_search
 from .documents import shared_folder
 from .token_ids import vocabulary_path
 
@@ -62,3 +62,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches among all other vectors for every twentieth vector."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return vector_search.top_k(vectors, F.coalesce(F.col("vec_id") % 20 == 0, F.lit(False)))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without its 200-byte strings that occur twice."""
+    return byte_dedup.dedup_bytes(documents(spark, folder)).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def documents_without_earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that came before."""
+    return passage_dedup.dedup_passages(documents(spark, folder)).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(documents(spark, folder))
