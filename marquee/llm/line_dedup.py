@@ -117,7 +117,9 @@ def dropped_lines(docs: DataFrame) -> DataFrame:
     return found.where("not open").select(columns).unionByName(still.select(columns)).groupBy("doc", "mark").agg(F.collect_set("pos").alias("dropped"))
 
 
-@F.arrow_udf("text string, n_lines long, n_dropped long, keep binary, kept_sha256 string")
+LEFT = "text string, n_lines long, n_dropped long, keep binary, kept_sha256 string"
+
+
 def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     """What is left of each text without the lines at the given positions."""
     out = {"text": [], "n_lines": [], "n_dropped": [], "keep": [], "kept_sha256": []}
@@ -145,4 +147,4 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     new = ("text", "n_lines", "n_dropped", "keep", "kept_sha256")
     rows = docs.select(F.struct(*[F.col(c) for c in docs.columns if c not in new]).alias("row"), *with_keys())
     both = rows.join(dropped_lines(docs).hint("shuffle_hash"), ["doc", "mark"], "left")
-    return both.select("row", without_lines("text", "dropped").alias("left")).select("row.*", "left.*")
+    return both.select("row", F.arrow_udf(without_lines, LEFT)("text", "dropped").alias("left")).select("row.*", "left.*")
