@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .documents import keyed, saved
-from .spans import U64, Block, Rolling, blocks, signed
+from .spans import MULTIPLIER, U64, Block, Rolling, blocks, mix, signed
 
-RUN = "anchor long, context long, doc long, mark int, start int, n int, lead int"
+RUN = "anchor long, context long, doc long, mark int, start int, n int, lead int, known int"
+#: What a block of documents knows of its own runs: nothing, that others repeat it, or that it repeats another.
+NOTHING, REPEATED, REPEATS = 0, 1, 2
 
 
 class Sequence(NamedTuple):
@@ -60,7 +62,26 @@ def runs(sequence: Sequence, window: int, gram: int):
     return first, n, anchor, hashes[anchor], rolling.spans(first, first + n + window - 1)
 
 
-def find_runs(tokens: Callable[[Block], Sequence], window: int, gram: int):
+def compare_nearby(anchor: np.ndarray, context: np.ndarray, doc: np.ndarray, mark: np.ndarray, start: np.ndarray, everywhere: bool) -> np.ndarray:
+    """What is known of each run (see ``REPEATS``) from the runs of the same block alone."""
+    order = np.lexsort((start, doc, context, anchor))
+    a, c, d, m, s = (x[order] for x in (anchor, context, doc, mark, start))
+    new = np.ones(len(order), bool)
+    new[1:] = (a[1:] != a[:-1]) | (c[1:] != c[:-1])
+    head = np.flatnonzero(new)[np.cumsum(new) - 1]
+    other = (d != d[head]) | (s != s[head]) | (everywhere & (m != m[head]))
+    known = np.full(len(order), NOTHING, np.int32)
+    known[head[other]] = REPEATED
+    known[other] = REPEATS
+    out = np.empty_like(known)
+    out[order] = known
+    return out
+
+
+def find_runs(tokens: Callable[[Block], Sequence], window: int, gram: int, everywhere: bool):
+    """Runs of all documents. Those that repeat another of their block are settled, so they are dealt at random:
+    a passage that very many documents share sends one run per block to the task that compares it."""
+
     def find(batches):
         for batch in batches:
             doc, mark = (batch.column(c).to_numpy() for c in ("doc", "mark"))
@@ -73,9 +94,11 @@ def find_runs(tokens: Callable[[Block], Sequence], window: int, gram: int):
                 owner = np.searchsorted(sequence.bounds, start, side="right") - 1
                 row = block.first + owner
                 small = lambda x: pa.array(x.astype(np.int32))
+                known = compare_nearby(anchor_hash, context, doc[row], mark[row], start - sequence.bounds[owner], everywhere)
+                anchor_hash = np.where(known == REPEATS, mix(context + start.astype(U64) * U64(MULTIPLIER)), anchor_hash)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(anchor_hash)), pa.array(signed(context)), pa.array(doc[row]), pa.array(mark[row]), small(start - sequence.bounds[owner]), small(n), small(anchor - start)],
-                    names=["anchor", "context", "doc", "mark", "start", "n", "lead"],
+                    [pa.array(signed(anchor_hash)), pa.array(signed(context)), pa.array(doc[row]), pa.array(mark[row]), small(start - sequence.bounds[owner]), small(n), small(anchor - start), small(known)],
+                    names=["anchor", "context", "doc", "mark", "start", "n", "lead", "known"],
                 )
 
     return find
@@ -104,7 +127,7 @@ def settle(everywhere: bool):
             yield from settled(held)
 
     def settled(table):
-        anchor, context, doc, mark, start = (table.column(c).to_numpy() for c in ("anchor", "context", "doc", "mark", "start"))
+        anchor, context, doc, mark, start, known = (table.column(c).to_numpy() for c in ("anchor", "context", "doc", "mark", "start", "known"))
         new_anchor, new_context = np.ones(len(anchor), bool), np.ones(len(anchor), bool)
         new_anchor[1:] = anchor[1:] != anchor[:-1]
         new_context[1:] = new_anchor[1:] | (context[1:] != context[:-1])
@@ -114,8 +137,8 @@ def settle(everywhere: bool):
         other = (doc != doc[head]) | (start != start[head]) | (everywhere & (mark != mark[head]))
         group = np.cumsum(new_anchor) - 1
         several = np.bincount(group, weights=new_context)[group] > 1
-        repeated = np.bincount(which, weights=other)[which] > 0
-        covered = repeated if everywhere else other
+        repeated = np.bincount(which, weights=other | (known == REPEATED))[which] > 0
+        covered = (repeated if everywhere else other) | (known == REPEATS)
         opened = new_context & several
         keep = covered | opened
         out = table.filter(pa.array(keep)).append_column("covered", pa.array(covered[keep])).append_column("open", pa.array(opened[keep]))
@@ -139,7 +162,7 @@ def repeated_windows(
     and start. ``contents`` cuts the bytes of token ranges out of a block, and
     ``compare`` turns the open runs of whole anchors, sorted, into repeated runs.
     """
-    found = keyed(docs).mapInArrow(find_runs(tokens, window, gram), RUN)
+    found = keyed(docs).mapInArrow(find_runs(tokens, window, gram, everywhere), RUN)
     order = ["anchor", "context", "doc", "start"]
     marks = saved(found.repartition("anchor").sortWithinPartitions(*order).mapInArrow(settle(everywhere), f"{RUN}, covered boolean, open boolean"))
 
