@@ -51,11 +51,17 @@ def count_of(text: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{pattern}]+" if not pattern.startswith("[") else f"[^{pattern[1:]}+", ""))
 
 
+def unusual(text: Column) -> Column:
+    """``text`` without lower-case letters and white space: short, and all that the classes count."""
+    return F.regexp_replace(text, r"[\p{Ll}\x20\x09-\x0D]+", "")
+
+
 def repeated_words(words: Column) -> Column:
     """Words inside any 3-word window that occurs twice or more.
 
     Windows are sorted by hash with their position, so equal ones stand
     together; the work stays in proportion to the text (times its logarithm).
+    Texts whose windows all differ are recognised first.
     """
     n = F.size(words)
 
@@ -71,11 +77,13 @@ def repeated_words(words: Column) -> Column:
         step = lambda acc, i: F.struct((acc["n"] + F.least(F.lit(3), i - acc["at"])).alias("n"), i.alias("at"))
         return F.aggregate(starts, F.struct(F.lit(0).alias("n"), F.lit(-3).alias("at")), step, lambda acc: acc["n"])
 
-    def window(i: Column) -> Column:
-        word = lambda k: F.element_at(words, i + k)
-        return F.struct(F.xxhash64(word(1), word(2), word(3)).alias("h"), i.alias("i"))
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(F.array_sort(placed), covered))
 
-    return F.when(n < 4, 0).otherwise(let(F.array_sort(F.transform(F.sequence(F.lit(0), F.greatest(n - 3, F.lit(0))), window)), covered))
+    word_hashes = F.transform(words, lambda w: F.xxhash64(w))
+    windows = lambda w: F.transform(F.slice(w, 1, F.greatest(n - 2, F.lit(0))), lambda h, i: F.xxhash64(h, F.get(w, i + 1), F.get(w, i + 2)))
+    return F.when(n < 4, 0).otherwise(let(let(word_hashes, windows), count))
 
 
 def common_counts(words: Column) -> Column:
@@ -103,7 +111,7 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.struct(
             counts.alias("counts"),
             let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines"),
-            *[count_of(text, pattern).cast("long").alias(name) for name, pattern in CLASSES.items()],
+            let(unusual(text), lambda rest: F.struct(*[count_of(rest, pattern).cast("long").alias(name) for name, pattern in CLASSES.items()])).alias("classes"),
         ),
     )
 
@@ -115,9 +123,9 @@ def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
     bin_of = F.when(F.col("word").isin(COMMON_WORDS), F.col("word")).otherwise(OTHER_WORDS)
     by_word = word.where("word != ''").groupBy("language", bin_of.alias("word")).agg(F.count("*").alias("n"))
     words = by_word.groupBy("language").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("words"))
-    sums = labelled.groupBy("language").agg(
+    sums = labelled.withColumn("rest", unusual(F.col("body"))).groupBy("language").agg(
         F.sum(F.length(F.regexp_replace("body", SPACES, ""))).alias("chars"),
-        *[F.sum(count_of(F.col("body"), pattern)).alias(name) for name, pattern in CLASSES.items()],
+        *[F.sum(count_of(F.col("rest"), pattern)).alias(name) for name, pattern in CLASSES.items()],
     )
     return sums.join(words, "language", "left")
 
@@ -141,8 +149,8 @@ def with_distances(measured: DataFrame, reference: DataFrame) -> DataFrame:
 
     def class_distance(r: Column) -> Column:
         total = F.greatest(r["chars"], F.lit(1))
-        bins = [entropy_term(m[c] / chars, r[c] / total) for c in CLASSES]
-        bins.append(entropy_term(rest(m, chars) / chars, rest(r, total) / total))
+        bins = [entropy_term(m["classes"][c] / chars, r[c] / total) for c in CLASSES]
+        bins.append(entropy_term(rest(m["classes"], chars) / chars, rest(r, total) / total))
         return F.sqrt(F.greatest(sum(bins, F.lit(0.0)), F.lit(0.0)))
 
     common = m["counts"]["common"]
@@ -152,7 +160,7 @@ def with_distances(measured: DataFrame, reference: DataFrame) -> DataFrame:
     def word_distance(r: Column) -> Column:
         # Bins that the text lacks add half their share, so only its own words are visited.
         share = lambda word: F.coalesce(F.element_at(r["words"], word) / r["total"], F.lit(0.0))
-        added = lambda n, word: entropy_term(n / n_words, share(word)) - share(word) / 2
+        added = lambda n, word: let(share(word), lambda q: entropy_term(n / n_words, q) - q / 2)
         start = F.lit(0.5).cast("double") + added(n_other, F.lit(OTHER_WORDS))
         return F.sqrt(F.greatest(F.aggregate(common, start, lambda acc, x: acc + added(x["n"], x["word"])), F.lit(0.0)))
 
@@ -181,7 +189,7 @@ def quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         *[c for c in docs.columns],
         counts["n_words"].alias("n_words"),
         counts["word_chars"].alias("word_chars"),
-        m["symbol"].alias("n_symbols"),
+        m["classes"]["symbol"].alias("n_symbols"),
         m["n_dup_lines"].alias("n_dup_lines"),
         counts["n_repeat_words"].alias("n_repeat_words"),
         "class_distance",
