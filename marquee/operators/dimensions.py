@@ -18,10 +18,6 @@ from ..functions.customer_rules import age_group, age_number, loyalty_tier
 
 OPEN_END = dt.date(9999, 12, 31)
 
-# Largest calendar we broadcast without question: 200 years of days.
-CALENDAR_BROADCAST_DAYS = 73_050
-
-
 # ---------------------------------------------------------------- calendar
 
 
@@ -75,13 +71,6 @@ def dim_date(spark: SparkSession, start: dt.date, end: dt.date, holidays: DataFr
     )
 
 
-def calendar_for_join(calendar: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """The calendar marked for broadcast; its size is bounded by its date range."""
-    if calendar_days(start, end) <= CALENDAR_BROADCAST_DAYS:
-        return F.broadcast(calendar)
-    return calendar
-
-
 # ---------------------------------------------------------------- movies
 
 

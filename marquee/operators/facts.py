@@ -191,12 +191,14 @@ def subscription_base(facts: DataFrame) -> DataFrame:
 
 
 def fact_pass_subscription(facts: DataFrame, plan: dict | None, as_of: dt.date) -> DataFrame:
-    """Pass subscription fact: plan, dates, status, economics, utilisation, timing, segment."""
+    """Pass subscription fact: plan, dates, status, economics, utilisation, timing, segment.
+
+    Without a current plan every subscription stays, with NULL in whatever depends on the plan.
+    """
     base = subscription_base(facts)
-    if plan is None:
-        return base.limit(0)
-    validity = int(plan["validity_days"])
-    price = plan["plan_price"]
+    plan = plan or dict.fromkeys(("pass_plan_key", "plan_name", "plan_price", "validity_days"))
+    validity = F.lit(plan["validity_days"]).cast("int")
+    price = F.lit(None).cast("decimal(10,2)") if plan["plan_price"] is None else F.lit(plan["plan_price"])
     snack_limit = None if plan.get("snack_is_unlimited") else 999
     movie_limit = plan.get("movie_benefit_limit")
     dining_limit = plan.get("dining_benefit_limit")
@@ -219,8 +221,8 @@ def fact_pass_subscription(facts: DataFrame, plan: dict | None, as_of: dt.date)
         X.surrogate_key("customer_id").alias("customer_key"),
         F.lit(plan["pass_plan_key"]).cast("bigint").alias("pass_plan_key"),
         F.lit(plan["plan_name"]).alias("pass_plan_name"),
-        F.lit(price).cast("decimal(10,2)").alias("pass_plan_price"),
-        F.lit(validity).alias("pass_plan_validity_days"),
+        price.cast("decimal(10,2)").alias("pass_plan_price"),
+        validity.alias("pass_plan_validity_days"),
         start.alias("purchase_date"),
         start.alias("start_date"),
         end.alias("end_date"),
@@ -239,14 +241,14 @@ def fact_pass_subscription(facts: DataFrame, plan: dict | None, as_of: dt.date)
         (as_of_lit > end).alias("is_expired"),
         F.datediff(as_of_lit, start).alias("days_since_purchase"),
         F.greatest(F.datediff(end, as_of_lit), F.lit(0)).alias("days_until_expiry"),
-        F.lit(price).cast("decimal(10,2)").alias("pass_revenue"),
+        price.cast("decimal(10,2)").alias("pass_revenue"),
         X.money(F.col("movie_discounts_given")).alias("movie_discounts_given"),
         X.money(F.col("dining_discounts_given")).alias("dining_discounts_given"),
         X.money(F.col("snack_discounts_given")).alias("snack_discounts_given"),
         X.money(F.col("dining_discounts_given") + F.col("instant_discounts_given")).alias("total_dining_discounts"),
         X.money(total_disc).alias("total_discounts_given"),
-        X.money(F.lit(price) - total_disc).alias("net_revenue_impact"),
-        X.money(F.round(X.exact_quotient(total_disc * F.lit(100), F.lit(price)), 2)).alias(
+        X.money(price - total_disc).alias("net_revenue_impact"),
+        X.money(F.round(X.exact_quotient(total_disc * F.lit(100), price), 2)).alias(
             "discount_to_revenue_ratio"
         ),
         m.alias("movie_benefits_used"),
@@ -265,7 +267,7 @@ def fact_pass_subscription(facts: DataFrame, plan: dict | None, as_of: dt.date)
         "snack_bookings",
         X.money(F.col("total_spend_during_pass")).alias("total_spend_during_pass"),
         X.money(X.ratio("total_spend_during_pass", "row_count")).alias("avg_booking_value"),
-        X.ratio_double(F.col("total_bookings") * F.lit(7), F.lit(validity)).alias("bookings_per_week"),
+        X.ratio_double(F.col("total_bookings") * F.lit(7), validity).alias("bookings_per_week"),
         F.datediff(start, start).alias("days_to_first_redemption"),
         "first_benefit_type",
         start.alias("first_redemption_date"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..functions import exprs as X
 from ..functions.customer_rules import recency_status
-from .dimensions import calendar_for_join
 from .joins import HOT_KEY_ROWS, salted_join
 
 def _n() -> F.Column:
@@ -189,7 +188,7 @@ def finish_revenue_daily(days: DataFrame, stats: DataFrame) -> DataFrame:
 def gold_revenue_daily(calendar: DataFrame, facts: DataFrame, as_of: dt.date, cal_start, cal_end) -> DataFrame:
     """Every calendar day from the first booking to ``as_of``."""
     first_day = facts.select(F.min("booking_date")).scalar()
-    days = revenue_days(calendar_for_join(calendar, cal_start, cal_end), first_day, as_of)
+    days = revenue_days(calendar, first_day, as_of)
     return finish_revenue_daily(days, daily_revenue_stats(facts))
 
 
@@ -373,7 +372,7 @@ def gold_booking_trends(
     Bookings meet their customer through a join that spreads customers
     holding ``hot_key_rows`` or more bookings over many tasks.
     """
-    cal = calendar_for_join(calendar, cal_start, cal_end).select(
+    cal = calendar.select(
         "full_date", "year", "month", "month_name", "week_of_year", "day_name", "is_weekend"
     )
     cust = customers.filter(F.col("is_current")).select(

@@ -98,8 +98,7 @@ def build_dim_pass_benefit_type(spark, data_dir, params: RunParams = DEFAULT, st
     types = D.dim_pass_benefit_type(tables.benefit_types(spark, data_dir), limit_updates)
     cols = ["benefit_type_id", "benefit_category", "benefit_name", "discount_type", "discount_value", "usage_limit",
             "min_transaction_value", "max_discount_value", "is_active", "benefit_type_key"]
-    return _publish(spark, store, types.select(*cols, *[c for c in types.columns if c not in cols]),
-                    "dim_pass_benefit_type")
+    return _publish(spark, store, types.select(*cols), "dim_pass_benefit_type")
 
 
 def customer_scd2_merge(spark, data_dir, params: RunParams = DEFAULT) -> DataFrame:
@@ -482,13 +481,23 @@ def load_validation(spark, data_dir, params: RunParams = DEFAULT) -> DataFrame:
     return Q.load_validation(tables.landed_lines(spark, data_dir))
 
 
-def quarantine_split(spark, data_dir, params: RunParams = DEFAULT, store=None, run_ts=None) -> DataFrame:
-    """Append loadable lines to the bronze batch table and quarantine the rest."""
+def quarantine_split(
+    spark, data_dir, params: RunParams = DEFAULT, store=None, run_ts=None, batch_id: int | None = None
+) -> DataFrame:
+    """Append loadable lines to the bronze batch table and quarantine the rest.
+
+    Both tables only grow. ``batch_id`` names the landed batch, and a repeated
+    call with the same id adds nothing; by default it is the run's time in
+    microseconds. The quarantine is written last, so a batch found there is complete.
+    Returns the lines that this batch put into quarantine.
+    """
     run_ts = run_ts or dt.datetime.now()
+    batch_id = int(run_ts.timestamp() * 1_000_000) if batch_id is None else batch_id
     good, bad = Q.quarantine_split(tables.landed_lines(spark, data_dir), run_ts)
     st = _store(spark, store)
-    st.write(good, "bronze_landed")
-    out = st.replace(bad, "quarantine")
+    st.append_batch(good, "bronze_landed", batch_id)
+    st.append_batch(bad, "quarantine", batch_id)
+    out = st.read_batch("quarantine", batch_id)
     return out.select("source_file", "line_number", "line_text", "errors", "status", "quarantined_at")
 
 
@@ -559,7 +568,7 @@ def incremental_revenue_daily(spark, data_dir, params: RunParams = DEFAULT, stor
     )
     cal = Silver(spark, data_dir, params).calendar
     first_day = facts.select(F.min("booking_date")).scalar()
-    days = M.revenue_days(D.calendar_for_join(cal, *_cal(params)), first_day, params.as_of)
+    days = M.revenue_days(cal, first_day, params.as_of)
     return st.replace(M.finish_revenue_daily(days, new_stats), "gold_revenue_daily")
 
 

@@ -150,6 +150,13 @@ class TableStore:
         )
         return f"{self.table_dir(name)}/batch_id={batch_id}/{done[0]}" if done else None
 
+    def read_batch(self, name: str, batch_id: int) -> DataFrame:
+        """One committed batch of an append-only table."""
+        path = self._first_attempt(name, batch_id)
+        if path is None:
+            raise FileNotFoundError(f"table {name!r} has no batch {batch_id} under {self.root}")
+        return self.spark.read.parquet(path)
+
     def read_batches(self, name: str) -> DataFrame:
         """All committed batches of an append-only table (first attempt of each)."""
         p, fs = _fs_path(self.spark, self.table_dir(name))

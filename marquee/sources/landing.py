@@ -49,8 +49,9 @@ def normalize_field(c: Column) -> Column:
 
 
 # One CSV field and the delimiter after it: a quoted value (doubled quotes
-# inside, spaces around) or a run of anything but commas.
-CSV_TOKEN = r'(\s*"(?:[^"]|"")*"\s*|[^,]*)(?:,|$)'
+# inside, spaces around) or a run of anything but commas. The quoted part never
+# gives characters back, so its length costs no stack.
+CSV_TOKEN = r'(\s*"[^"]*+(?:""[^"]*+)*+"\s*|[^,]*)(?:,|$)'
 
 
 def _unquote(x: Column) -> Column:

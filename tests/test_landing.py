@@ -103,3 +103,40 @@ def test_remediation_statuses(spark):
     got = {r.line_number: r.status for r in status.collect()}
     assert got == {2: "REMEDIATED", 3: "STILL_INVALID", 4: "NEW"}
     assert [r.quantity for r in reloaded.collect()] == [7]
+
+
+def test_long_quoted_fields_are_parsed_and_reported(spark):
+    texts = ["x" * 2_000, "y" * 300_000, 'say ""no"" ' * 1_000]
+    lines = [_line({"review_text": f'"{t}"'}) for t in texts]
+    landed = _landed(spark, lines)
+    at = BRONZE_COLUMNS.index("review_text")
+    fields = {r.line_number: r.fields[at] for r in parse_lines(landed).collect()}
+    assert [fields[i + 2] for i in range(3)] == [t.replace('""', '"').strip() for t in texts]
+    errors = {(r.line_number, r.column_name, r.error) for r in Q.load_validation(landed).collect()}
+    assert errors == {(i + 2, "review_text", "TOO_LONG") for i in range(3)}
+
+
+def test_quarantine_split_appends_each_batch_once(spark, odd_dir, scratch_dir):
+    from marquee.plans.jobs import quarantine_split
+    from marquee.plans.storage import TableStore
+
+    store = TableStore(spark, scratch_dir)
+    when = dt.datetime(2026, 5, 1)
+    bad = quarantine_split(spark, odd_dir, store=store, run_ts=when, batch_id=1).count()
+    good = store.read_batches("bronze_landed").count()
+    quarantine_split(spark, odd_dir, store=store, run_ts=when, batch_id=2)
+    assert quarantine_split(spark, odd_dir, store=store, run_ts=when, batch_id=2).count() == bad
+    assert store.read_batches("quarantine").count() == 2 * bad
+    assert store.read_batches("bronze_landed").count() == 2 * good
+
+
+def test_subscriptions_stay_without_a_current_plan(spark, sf0001):
+    from marquee.operators import facts as FX
+    from marquee.params import DEFAULT
+    from marquee.plans.silver import Silver
+
+    silver = Silver(spark, sf0001, DEFAULT)
+    usual, without = silver.subscriptions, FX.fact_pass_subscription(silver.facts, None, DEFAULT.as_of)
+    assert [f.name for f in without.schema] == [f.name for f in usual.schema]
+    assert without.count() == usual.count() > 0
+    assert without.where("pass_plan_price is not null or end_date is not null").count() == 0
