@@ -13,8 +13,8 @@ from marquee.llm import language_id, line_dedup, mixing, near_duplicates, packin
 from marquee.llm.documents import saved, with_keys
 from marquee.llm.token_ids import vocabulary_path
 
-#: Mean probability below which a text is in no language for sure.
-MIN_LANGUAGE_SCORE = 0.5
+#: Mean probability below which a text is in no known language; short or mixed texts stay above it.
+MIN_LANGUAGE_SCORE = 0.35
 END_ID = 1
 
 
