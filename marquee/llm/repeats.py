@@ -185,11 +185,22 @@ def repeated_windows(
     opened = keyed(docs).join(wanted.hint("shuffle_hash"), ["doc", "mark"]).select("doc", "mark", "text", "wanted")
     content = opened.mapInArrow(cut, "anchor long, doc long, mark int, start int, n int, lead int, covered boolean, content binary")
     span = "doc long, mark int, start int, n int"
-    partly = content.repartition("anchor").sortWithinPartitions("anchor", "doc", "start").mapInArrow(compare, span)
+    partly = content.repartition("anchor").sortWithinPartitions("anchor", "doc", "start", "mark").mapInArrow(compare, span)
     whole = marks.where("covered").select("doc", "mark", "start", "n")
     return whole.unionByName(partly).groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
 
+def once(batches: list[pa.RecordBatch]) -> pa.Table:
+    """Sorted passages without those of a document that was delivered again."""
+    table = pa.Table.from_batches(batches)
+    new = np.zeros(table.num_rows, bool)
+    new[:1] = True
+    for name in ("anchor", "doc", "start", "mark"):
+        column = table.column(name).to_numpy()
+        new[1:] |= column[1:] != column[:-1]
+    return table if new.all() else table.filter(pa.array(new))
+
+
 def groups(batches, limit: int):
     """Whole anchors from sorted batches, several at a time, up to about ``limit`` bytes of content."""
     held, size = [], 0
@@ -200,13 +211,13 @@ def groups(batches, limit: int):
         for edge in [*(np.flatnonzero(anchor[1:] != anchor[:-1]) + 1).tolist(), len(anchor)]:
             continues = at == 0 and held and held[-1].column("anchor")[-1].as_py() == anchor[0]
             if size >= limit and not continues:
-                yield pa.Table.from_batches(held)
+                yield once(held)
                 held, size = [], 0
             held.append(batch.slice(at, edge - at))
             size += int(sizes[edge - 1] - (sizes[at - 1] if at else 0))
             at = edge
     if held:
-        yield pa.Table.from_batches(held)
+        yield once(held)
 
 
 def covered_tokens(spans: list[dict] | None, window: int, n: int) -> np.ndarray:
