@@ -196,7 +196,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     if not model.languages:
         return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    guess = F.arrow_udf(predict, "lang string, score double")
+    # Called nondeterministic, so that a filter on the prediction doesn't make Spark predict twice.
+    guess = F.arrow_udf(predict, "lang string, score double").asNondeterministic()
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     guessed = docs.select(*kept, guess(F.coalesce("text", F.lit(""))).alias("guess"), readable.alias("readable"))
     return guessed.select(

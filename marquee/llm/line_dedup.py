@@ -23,6 +23,8 @@ from .spans import Rolling, blocks, signed
 
 #: Shorter lines (in characters, without outer white space) are never dropped.
 MIN_CHARS = 10
+#: Bytes of text hashed at a time; hashing takes some 70 times as much memory.
+HASHED_BYTES = 1 << 18
 #: Turns the first hash of a line into an independent second one.
 SECOND = np.uint64(0xD6E8FEB86659FD93)
 
@@ -34,7 +36,7 @@ def line_hashes(batches):
     """(h1, h2, doc, mark, pos) of every line long enough to be dropped."""
     for batch in batches:
         doc, mark = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "mark"))
-        for first, data, bounds in blocks(batch.column("text")):
+        for first, data, bounds in blocks(batch.column("text"), HASHED_BYTES):
             if not len(data):
                 continue
             breaks = np.flatnonzero(data == 10)
@@ -147,4 +149,4 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     new = ("text", "n_lines", "n_dropped", "keep", "kept_sha256")
     rows = docs.select(F.struct(*[F.col(c) for c in docs.columns if c not in new]).alias("row"), *with_keys())
     both = rows.join(dropped_lines(docs).hint("shuffle_hash"), ["doc", "mark"], "left")
-    return both.select("row", F.arrow_udf(without_lines, LEFT)("text", "dropped").alias("left")).select("row.*", "left.*")
+    return both.select("row", F.arrow_udf(without_lines, LEFT).asNondeterministic()("text", "dropped").alias("left")).select("row.*", "left.*")

@@ -23,7 +23,7 @@ PIECE = "doc long, start long, length long, doc_tokens long, sequence_id long, o
 #: Sequences that one task can number.
 TASK_SEQUENCES = 1 << 33
 #: Tokens packed together; each such group leaves less than one sequence of padding.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 2_000_000
 
 
 def deal(lengths: np.ndarray, capacity: int, linear: float, quadratic: float) -> list[tuple[int, int, int, int, int]]:
