@@ -11,6 +11,7 @@ from .streaming import jobs as streams
 
 JOBS = {
         "category_revenue_mix": jobs.category_revenue_mix,
+        "customer_rfm_scores": jobs.customer_rfm_scores,
         "customer_status_distribution": jobs.customer_status_distribution,
         "lifetime_value_histogram": jobs.lifetime_value_histogram,
         "genre_popularity": jobs.genre_popularity,

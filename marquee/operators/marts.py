@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions import exprs as X
 from ..functions.customer_rules import recency_status
-from .joins import HOT_KEY_ROWS, salted_join
+from .ranking import with_rank
+
 
 def _n() -> F.Column:
     """N: distinct bookings."""
@@ -296,23 +297,16 @@ MOVIE_ANALYTICS_COLUMNS = (
 )
 
 
-def gold_movie_analytics(
-    movies: DataFrame, facts: DataFrame, customers: DataFrame, hot_key_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
-    """Ticket bookings (category exactly Movies) per title of the movie dimension.
-
-    Bookings meet their customer through a join that spreads customers
-    holding ``hot_key_rows`` or more bookings over many tasks.
-    """
-    titles = movies.select("movie_id")
-    rows = facts.filter(F.col("booking_category") == X.MOVIE_CATEGORY).join(titles, "movie_id", "left_semi")
+def gold_movie_analytics(movies: DataFrame, facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Ticket bookings (category exactly Movies) per title of the movie dimension."""
+    rows = facts.filter((F.col("booking_category") == X.MOVIE_CATEGORY) & F.col("movie_id").isNotNull())
     cust = customers.filter(F.col("is_current")).select(
         "customer_id",
         F.col("customer_gender").alias("c_gender"),
         F.col("age_group").alias("c_age_group"),
         F.col("customer_city").alias("c_city"),
     )
-    rows = salted_join(rows, cust, "customer_id", "booking_id", "left", min_rows=hot_key_rows)
+    rows = rows.join(cust, "customer_id", "left")
     g = F.col("c_gender")
     a = F.col("c_age_group")
     fl = X.Flags()
@@ -364,14 +358,8 @@ TREND_KEYS = (
 )
 
 
-def gold_booking_trends(
-    facts: DataFrame, calendar: DataFrame, customers: DataFrame, cal_start, cal_end, hot_key_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
-    """Bookings by calendar period, weekday, bucket and customer demographics.
-
-    Bookings meet their customer through a join that spreads customers
-    holding ``hot_key_rows`` or more bookings over many tasks.
-    """
+def gold_booking_trends(facts: DataFrame, calendar: DataFrame, customers: DataFrame, cal_start, cal_end) -> DataFrame:
+    """Bookings by calendar period, weekday, bucket and customer demographics."""
     cal = calendar.select(
         "full_date", "year", "month", "month_name", "week_of_year", "day_name", "is_weekend"
     )
@@ -385,7 +373,7 @@ def gold_booking_trends(
         )
         .join(cal, F.col("booking_date") == F.col("full_date"))
     )
-    rows = salted_join(rows, cust, "customer_id", "booking_id", "inner", min_rows=hot_key_rows)
+    rows = rows.join(cust, "customer_id")
     stats = rows.groupBy(*TREND_KEYS).agg(
         _n().alias("total_bookings"),
         F.count_distinct("customer_id").alias("unique_customers"),
@@ -413,12 +401,11 @@ COHORT_COLUMNS = (
 )
 
 
-def gold_customer_cohorts(customers: DataFrame, facts: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def gold_customer_cohorts(customers: DataFrame, facts: DataFrame) -> DataFrame:
     """Customers by month of first booking, tracked by month of activity.
 
     The first booking per customer is an aggregate (partial-aggregated, so a
-    heavy customer is no hot spot), joined back to the rows through a salted
-    join that spreads heavy customers over many tasks; the cohort size
+    heavy customer is no hot spot), joined back to the rows; the cohort size
     is read from each cohort's offset-0 row with a window over the small
     cohort-by-month result.
     """
@@ -432,7 +419,7 @@ def gold_customer_cohorts(customers: DataFrame, facts: DataFrame, hot_key_rows:
     act = rows.select(
         "customer_id", "booking_id", "total_amount", F.trunc("booking_date", "month").alias("activity_month")
     )
-    act = salted_join(act, firsts, "customer_id", "booking_id", "inner", min_rows=hot_key_rows)
+    act = act.join(firsts, "customer_id")
     stats = act.groupBy("cohort_month", "activity_month").agg(
         F.count_distinct("customer_id").alias("active_customers"),
         _n().alias("total_bookings"),
@@ -528,27 +515,19 @@ def venue_utilization_trend(venue_daily: DataFrame, venues: DataFrame, days: int
 
 
 def venue_revenue_rank(venue_performance: DataFrame) -> DataFrame:
-    """Rank venues by revenue, overall and within their city (ties share a rank).
-
-    The overall rank is a window without a partition key; it runs over the
-    one-row-per-venue mart, whose size is the venue count.
-    """
+    """Rank venues by revenue, overall and within their city (ties share a rank)."""
     v = venue_performance.filter(F.col("total_revenue").isNotNull()).select("venue_id", "venue_city", "total_revenue")
-    overall = Window.orderBy(F.col("total_revenue").desc())
     city = Window.partitionBy("venue_city").orderBy(F.col("total_revenue").desc())
-    return v.select(
-        "venue_id", "venue_city", "total_revenue",
-        F.rank().over(overall).cast("int").alias("revenue_rank"),
+    return with_rank(v, "total_revenue", "revenue_rank").select(
+        "venue_id", "venue_city", "total_revenue", "revenue_rank",
         F.rank().over(city).cast("int").alias("city_rank"),
     )
 
 
 def movie_booking_rank(movie_analytics: DataFrame) -> DataFrame:
     """Rank titles by bookings, overall and within genre (ties share a rank)."""
-    overall = Window.orderBy(F.col("total_bookings").desc())
     genre = Window.partitionBy("genre").orderBy(F.col("total_bookings").desc())
-    return movie_analytics.select(
-        "movie_id", "genre", "total_bookings", "total_revenue",
-        F.rank().over(overall).cast("int").alias("booking_rank"),
+    return with_rank(movie_analytics, "total_bookings", "booking_rank").select(
+        "movie_id", "genre", "total_bookings", "total_revenue", "booking_rank",
         F.rank().over(genre).cast("int").alias("genre_rank"),
     )

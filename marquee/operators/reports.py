@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import exprs as X
+from .ranking import with_rank
 from ..sources.schema import BRONZE_COLUMNS
 
 # ---------------------------------------------------------------- venue profiling
@@ -148,6 +149,29 @@ def holiday_revenue_lift(revenue_daily: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- customers
 
 
+def customer_rfm_scores(customer_metrics: DataFrame) -> DataFrame:
+    """Customers with bookings, scored 1 to 5 (best) by recency, frequency and money.
+
+    A score is five times the share of customers who are no better, rounded
+    up, so equal values get equal scores.
+    """
+    c = customer_metrics.filter(F.col("total_bookings") > 0).select(
+        "customer_id",
+        F.col("days_since_last_booking").alias("recency_days"),
+        F.col("total_bookings").alias("frequency"),
+        X.money(F.coalesce("lifetime_revenue", F.lit(0))).alias("monetary"),
+        # Fewer days are better, and no known day is worst.
+        F.coalesce(-F.col("days_since_last_booking"), F.lit(-(2**31) + 1)).alias("recency"),
+    )
+    n = c.agg(F.count(F.lit(1))).scalar()
+    out = c
+    for measure, name in (("recency", "recency_score"), ("frequency", "frequency_score"), ("monetary", "monetary_score")):
+        out = with_rank(out, measure, name)
+        out = out.withColumn(name, F.ceil(5 * (n - F.col(name) + 1) / n).cast("int"))
+    scores = ("recency_score", "frequency_score", "monetary_score")
+    return out.select("customer_id", "recency_days", "frequency", "monetary", *scores, F.concat(*scores).alias("rfm_cell"))
+
+
 def customer_status_distribution(customer_metrics: DataFrame) -> DataFrame:
     per = customer_metrics.groupBy("customer_status", "loyalty_tier").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("lifetime_revenue").alias("revenue")

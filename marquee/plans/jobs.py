@@ -47,6 +47,11 @@ def _scratch_store(spark: SparkSession, store: TableStore | None, job: str) -> T
     return TableStore(spark, f"{base.root.rstrip('/')}/_runs/{job}-{uuid.uuid4().hex[:12]}")
 
 
+def _stored(spark, store, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once, for a report that reads it several times."""
+    return _scratch_store(spark, store, name).replace(df, name)
+
+
 def _publish(spark, store, df: DataFrame, name: str, partition_by=None) -> DataFrame:
     return _store(spark, store).replace(df, name, partition_by)
 
@@ -272,14 +277,16 @@ def venue_utilization_trend(spark, data_dir, params: RunParams = DEFAULT, days:
     return M.venue_utilization_trend(M.gold_venue_daily_metrics(s.venues, s.facts), s.venues, days)
 
 
-def venue_revenue_rank(spark, data_dir, params: RunParams = DEFAULT) -> DataFrame:
+def venue_revenue_rank(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
     s = Silver(spark, data_dir, params)
-    return M.venue_revenue_rank(M.gold_venue_performance(s.venues, s.facts, params.as_of))
+    performance = M.gold_venue_performance(s.venues, s.facts, params.as_of)
+    return M.venue_revenue_rank(_stored(spark, store, performance, "gold_venue_performance"))
 
 
-def movie_booking_rank(spark, data_dir, params: RunParams = DEFAULT) -> DataFrame:
+def movie_booking_rank(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
     s = Silver(spark, data_dir, params)
-    return M.movie_booking_rank(M.gold_movie_analytics(s.movies, s.facts, s.customers))
+    analytics = M.gold_movie_analytics(s.movies, s.facts, s.customers)
+    return M.movie_booking_rank(_stored(spark, store, analytics, "gold_movie_analytics"))
 
 
 def _pass_mart_inputs(spark, data_dir, params):
@@ -354,6 +361,12 @@ def category_revenue_mix(spark, data_dir, params: RunParams = DEFAULT, from_date
     return R.category_revenue_mix(facts, from_date, to_date or params.as_of)
 
 
+def customer_rfm_scores(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
+    s = Silver(spark, data_dir, params)
+    metrics = M.gold_customer_metrics(s.customers, s.facts, params.as_of)
+    return R.customer_rfm_scores(_stored(spark, store, metrics, "gold_customer_metrics"))
+
+
 def customer_status_distribution(spark, data_dir, params: RunParams = DEFAULT) -> DataFrame:
     s = Silver(spark, data_dir, params)
     return R.customer_status_distribution(M.gold_customer_metrics(s.customers, s.facts, params.as_of))

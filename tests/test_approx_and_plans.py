@@ -92,27 +92,28 @@ def test_filtered_distinct_counts_share_one_copy(spark, sf001):
         assert line.count("[booking_date#") == 4
 
 
-def test_salted_joins_equal_plain_joins(spark, odd_dir):
-    """With every customer treated as hot, the salted marts equal the plain ones."""
-    from marquee.operators import marts as M
+def test_pass_marts_read_bookings_once_per_aggregate(spark, sf001):
+    """One scan for the daily figures; for subscribers one per aggregate that the mart is made of."""
+    from marquee.operators import pass_marts as PM
     from marquee.plans.silver import Silver
 
-    s = Silver(spark, odd_dir)
-    cal = (s.params.calendar_start, s.params.calendar_end)
-    plain = M.gold_booking_trends(s.facts, s.calendar, s.customers, *cal)
-    salted = M.gold_booking_trends(s.facts, s.calendar, s.customers, *cal, hot_key_rows=1)
-    assert salted.count() == plain.count() and salted.exceptAll(plain).count() == 0
-    plain_m = M.gold_movie_analytics(s.movies, s.facts, s.customers)
-    salted_m = M.gold_movie_analytics(s.movies, s.facts, s.customers, hot_key_rows=1)
-    assert salted_m.count() == plain_m.count() and salted_m.exceptAll(plain_m).count() == 0
-    assert "_salt" in _physical(salted)
+    s = Silver(spark, sf001)
+    scans = lambda df: _physical(df).count("FileScan parquet")
+    facts = spark.read.schema(s.facts.schema).parquet(f"{sf001}/bronze_bookings.parquet")
+    calendar = spark.createDataFrame([], s.calendar.schema)
+    daily = PM.gold_pass_daily_kpis(calendar, facts, s.params.as_of, s.params.calendar_start, s.params.calendar_end)
+    assert scans(daily) == 1
+    subscriptions, redemptions, customers = (spark.createDataFrame([], x.schema) for x in (s.subscriptions, s.redemptions, s.customers))
+    assert scans(PM.gold_pass_performance(subscriptions, redemptions, facts, customers, s.params.as_of)) == 1
 
 
-def test_salted_cohorts_equal_plain(spark, odd_dir):
-    from marquee.operators import marts as M
-    from marquee.plans.silver import Silver
+def test_ranks_equal_a_window_over_all_rows(spark):
+    from pyspark.sql import Window
+
+    from marquee.operators.ranking import with_rank
 
-    s = Silver(spark, odd_dir)
-    plain = M.gold_customer_cohorts(s.customers, s.facts)
-    salted = M.gold_customer_cohorts(s.customers, s.facts, hot_key_rows=1)
-    assert salted.count() == plain.count() and salted.exceptAll(plain).count() == 0
+    df = spark.range(1000).select("id", F.when(F.col("id") % 3 == 0, 7).otherwise(F.pmod(F.hash("id"), F.lit(150))).alias("n"))
+    want = df.withColumn("place", F.rank().over(Window.orderBy(F.desc("n"))))
+    got = with_rank(df, "n", "place", ranges=9).select(want.columns)
+    assert got.count() == 1000 and got.exceptAll(want).count() == 0
+    assert with_rank(df.limit(0), "n", "place").count() == 0
