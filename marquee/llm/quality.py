@@ -2,8 +2,8 @@
 
 Counts of a text's words, symbols and repetitions give plain limits; a
 divergence test then compares how a text is written with how its language is
-written. Both histograms of a text, its character classes and its most common
-function words, are held against the histograms of every language in the
+written. Both histograms of a text, its character classes and the most frequent
+words of each language, are held against the histograms of the languages in the
 corpus by Jensen-Shannon distance, and the nearest language counts.
 """
 
@@ -11,18 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .documents import saved
+
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-#: Frequent short words of the languages told apart, lower case.
-COMMON_WORDS = (
-    "a and are as at be by for from in is it of on or that the this to was with "
-    "au dans des du en est et la le les ne par pas pour que qui sur un une "
-    "als auf das dem den der die ein eine für ist mit nicht sich und von zu "
-    "al con de del el es las los no para por se su una y"
-).split()
+#: Words of each language, the most frequent ones of the corpus without marks, that the word histogram tells apart.
+COMMON_WORDS = 25
+#: A language with less text says nothing about how it is written.
+MIN_REFERENCE_DOCS = 20
+MIN_REFERENCE_WORDS = 5_000
+#: Share of common words below which a language resembles any text without common words.
+MIN_COMMON_SHARE = 0.2
 #: Counted per text; white space is left out, as prose and tables differ in it by layout only.
 CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{N}", "symbol": rf"[{SYMBOLS}]", "mark": r"[\p{P}\p{S}&&[^#*$%&|<>]]"}
 
@@ -33,8 +35,6 @@ MAX_DISTANCE = 0.24
 #: Texts with fewer words than this are judged by their characters alone, with fewer characters not at all.
 MIN_WORDS_COMPARED = 50
 MIN_CHARS_COMPARED = 200
-#: The bin of all words that are not common ones.
-OTHER_WORDS = "*"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -86,14 +86,14 @@ def repeated_words(words: Column) -> Column:
     return F.when(n < 4, 0).otherwise(let(let(word_hashes, windows), count))
 
 
-def common_counts(words: Column) -> Column:
-    """(word, n) for each common word of a text."""
-    found = F.filter(F.transform(words, F.lower), lambda w: w.isin(COMMON_WORDS))
+def common_counts(words: Column, common: list[str]) -> Column:
+    """(word, n) for each of the ``common`` words in a text."""
+    found = F.filter(F.transform(words, F.lower), lambda w: w.isin(common))
     count = lambda w, all_words: F.struct(w.alias("word"), F.size(F.filter(all_words, lambda x: x == w)).alias("n"))
     return let(found, lambda ws: F.transform(F.array_distinct(ws), lambda w: count(w, ws)))
 
 
-def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def measures(docs: DataFrame, common: list[str], text_col: str = "text") -> DataFrame:
     """``docs`` with one struct column ``m``: the counts that the rules use. A null text counts as empty."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")), lambda x: F.xxhash64(x))
@@ -103,7 +103,7 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.size(w).cast("long").alias("n_words"),
             F.aggregate(w, F.lit(0).cast("long"), lambda n, x: n + F.length(x)).alias("word_chars"),
             repeated_words(w).cast("long").alias("n_repeat_words"),
-            common_counts(w).alias("common"),
+            common_counts(w, common).alias("common"),
         ),
     )
     return docs.withColumn(
@@ -117,17 +117,26 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """One row per language with the shares of its character classes and common words over all its texts."""
+    """One row per language that has enough text, with its character classes and most frequent words over all its texts.
+
+    ``telling`` is false for languages with few common words, such as those written without spaces.
+    """
     labelled = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("language"), F.col(text_col).alias("body"))
     word = labelled.select("language", F.explode(F.split(F.lower("body"), SPACES)).alias("word"))
-    bin_of = F.when(F.col("word").isin(COMMON_WORDS), F.col("word")).otherwise(OTHER_WORDS)
-    by_word = word.where("word != ''").groupBy("language", bin_of.alias("word")).agg(F.count("*").alias("n"))
-    words = by_word.groupBy("language").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("words"))
+    by_word = word.where("word != ''").groupBy("language", "word").agg(F.count("*").alias("n"))
+    totals = by_word.groupBy("language").agg(F.sum("n").alias("total")).where(F.col("total") >= MIN_REFERENCE_WORDS)
+    # Sorted last instead of left out before, so that both uses of the counts share one shuffle.
+    plain = F.col("word").rlike(r"^[\p{L}\p{M}]+$")
+    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("plain"), F.desc("n"), "word"))
+    most = by_word.withColumn("plain", plain).withColumn("place", place).where((F.col("place") <= COMMON_WORDS) & F.col("plain"))
+    words = most.groupBy("language").agg(F.sum("n").alias("n_common"), F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("words"))
     sums = labelled.withColumn("rest", unusual(F.col("body"))).groupBy("language").agg(
+        F.count("body").alias("n_docs"),
         F.sum(F.length(F.regexp_replace("body", SPACES, ""))).alias("chars"),
         *[F.sum(count_of(F.col("rest"), pattern)).alias(name) for name, pattern in CLASSES.items()],
     )
-    return sums.join(words, "language", "left")
+    known = sums.where(F.col("n_docs") >= MIN_REFERENCE_DOCS).join(totals, "language").join(words, "language")
+    return known.withColumn("telling", F.col("n_common") >= MIN_COMMON_SHARE * F.col("total"))
 
 
 def entropy_term(p: Column, q: Column) -> Column:
@@ -136,12 +145,14 @@ def entropy_term(p: Column, q: Column) -> Column:
     return (half(p, q) + half(q, p)) / 2
 
 
-def with_distances(measured: DataFrame, reference: DataFrame) -> DataFrame:
+def with_distances(measured: DataFrame, reference: DataFrame, lang_col: str = "lang") -> DataFrame:
     """Adds ``class_distance`` and ``word_distance``, each to the nearest language.
 
+    Words are not compared where a text's own language has no reference, and a
+    language that isn't telling is no measure for texts of another one.
     ``reference`` has one row per language, so it travels as one small array.
     """
-    fields = ["language", "chars", "total", "words", *CLASSES]
+    fields = ["language", "chars", "total", "n_common", "words", "telling", *CLASSES]
     known = reference.agg(F.collect_list(F.struct(*fields)).alias("known"))
     m = F.col("m")
     chars = F.greatest(m["counts"]["word_chars"], F.lit(1))
@@ -155,20 +166,27 @@ def with_distances(measured: DataFrame, reference: DataFrame) -> DataFrame:
 
     common = m["counts"]["common"]
     n_words = F.greatest(m["counts"]["n_words"], F.lit(1))
-    n_other = n_words - F.aggregate(common, F.lit(0).cast("long"), lambda n, x: n + x["n"])
+    own = F.col(lang_col)
 
     def word_distance(r: Column) -> Column:
         # Bins that the text lacks add half their share, so only its own words are visited.
-        share = lambda word: F.coalesce(F.element_at(r["words"], word) / r["total"], F.lit(0.0))
-        added = lambda n, word: let(share(word), lambda q: entropy_term(n / n_words, q) - q / 2)
-        start = F.lit(0.5).cast("double") + added(n_other, F.lit(OTHER_WORDS))
-        return F.sqrt(F.greatest(F.aggregate(common, start, lambda acc, x: acc + added(x["n"], x["word"])), F.lit(0.0)))
+        added = lambda n, q: entropy_term(n / n_words, q) - q / 2
+        start = F.struct(F.lit(0.5).cast("double").alias("sum"), n_words.alias("others"))
+
+        def step(acc: Column, x: Column) -> Column:
+            more = lambda n: F.struct((acc["sum"] + added(x["n"], n / r["total"])).alias("sum"), (acc["others"] - x["n"]).alias("others"))
+            return let(F.element_at(r["words"], x["word"]), lambda n: F.when(n.isNull(), acc).otherwise(more(n)))
+
+        whole = lambda acc: acc["sum"] + added(acc["others"], 1 - r["n_common"] / r["total"])
+        return F.sqrt(F.greatest(F.aggregate(common, start, step, whole), F.lit(0.0)))
 
-    nearest = lambda f: F.array_min(F.transform("known", f))
+    nearest = lambda f, known: F.array_min(F.transform(known, f))
+    comparable = F.filter("known", lambda r: r["telling"] | own.isNull() | (r["language"] == own))
+    has_reference = own.isNull() | F.exists("known", lambda r: r["language"] == own)
     return (
         measured.join(F.broadcast(known))
-        .withColumn("class_distance", F.when(chars >= MIN_CHARS_COMPARED, nearest(class_distance)))
-        .withColumn("word_distance", F.when(n_words >= MIN_WORDS_COMPARED, nearest(word_distance)))
+        .withColumn("class_distance", F.when(chars >= MIN_CHARS_COMPARED, nearest(class_distance, F.col("known"))))
+        .withColumn("word_distance", F.when((n_words >= MIN_WORDS_COMPARED) & has_reference, nearest(word_distance, comparable)))
         .drop("known")
     )
 
@@ -179,9 +197,11 @@ def quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     A text fails the base rules when it has fewer than 50 words or more than
     half of its words are in repeated 3-word windows; null and empty texts
     fail. Others are kept unless their mean distance is above its limit. Without any
-    labelled language there is nothing to diverge from, and all of them stay.
+    language that has enough text there is nothing to diverge from, and all of them stay.
     """
-    measured = with_distances(measures(docs, text_col), references(docs, text_col, lang_col))
+    reference = saved(references(docs, text_col, lang_col))
+    common = sorted(r.word for r in reference.select(F.explode(F.map_keys("words")).alias("word")).distinct().collect())
+    measured = with_distances(measures(docs, common, text_col), reference, lang_col)
     m, counts = F.col("m"), F.col("m")["counts"]
     failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
     strange = F.coalesce("class_distance", F.lit(0.0)) + F.coalesce("word_distance", "class_distance", F.lit(0.0)) > 2 * MAX_DISTANCE

@@ -69,6 +69,21 @@ def test_quality_counts_equal_brute_force(spark):
     assert quality_rules(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_are_held_against_the_frequent_words_of_their_corpus(spark):
+    # Made-up languages, each with its own frequent words, and a text that has none of them.
+    rng = np.random.default_rng(4)
+    make = lambda n: ["".join(rng.choice(list("abcdefghijklmnop"), 6)) for _ in range(n)]
+    frequent = {lang: make(10) for lang in ("aa", "bb")}
+    text = lambda lang: " ".join(w if rng.random() < 0.6 else frequent[lang][rng.integers(10)] for w in make(300))
+    docs = [(i, text(lang), lang) for i, lang in enumerate(["aa", "bb"] * 25)]
+    bad = (100, " ".join(make(300)), "aa")
+    short, other = (101, " ".join(make(9)), "cc"), (102, " ".join(make(300)), "cc")
+    for more in ([], [short, other]):
+        found = {r.doc_id: r for r in quality_rules(spark.createDataFrame([*docs, bad, *more], "doc_id long, text string, lang string")).collect()}
+        assert all(found[d[0]].kept for d in docs) and not found[100].kept
+    assert found[102].kept and found[102].word_distance is None  # nothing to compare its words with
+
+
 def test_mix_comes_near_its_targets(spark):
     found = [(r.source, r.mix) for r in mix_sources(documents(spark)).collect()]
     taken, target, largest = defaultdict(int), {}, defaultdict(int)
