@@ -30,6 +30,8 @@ STEPS = np.array([min((c - r) % PERIOD for c in COVER) for r in range(PERIOD)])
 #: Suffixes sorted at a time, and bytes of passages handled together.
 BUCKET = 200_000
 SHARD_BYTES = 1 << 20
+#: Windows in a piece of a run whose anchor is too common for one task.
+PIECE = 24
 
 
 class SuffixSorter:
@@ -156,7 +158,7 @@ def dedup_bytes(docs: DataFrame) -> DataFrame:
                     out[name].append(value)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(out["kept"], pa.binary()), *(pa.array(out[k], pa.int64()) for k in ("n_bytes", "n_removed", "n_spans")), pa.array(out["kept_sha256"], pa.string())], names=["doc", *out])
 
-    found = repeated_windows(docs, tokens, contents, compare, WINDOW, GRAM, everywhere=True)
+    found = repeated_windows(docs, tokens, contents, compare, WINDOW, GRAM, everywhere=True, limit=8 * SHARD_BYTES, width=PIECE)
     both = keyed(docs).join(found.hint("shuffle_hash"), ["doc", "mark"], "left").select("doc", "text", "spans")
     out = both.mapInArrow(apply, "doc long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     return out.select(plain_id().alias("doc_id"), "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256")

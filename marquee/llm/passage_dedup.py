@@ -23,6 +23,8 @@ WINDOW = 20
 GRAM = 3
 #: Bytes of hashed words in one shard.
 SHARD_BYTES = 1 << 19
+#: Windows in a piece of a run whose anchor is too common for one shard; passages of one window that meet are all alike.
+PIECE = 1
 
 
 class SuffixAutomaton:
@@ -134,7 +136,7 @@ def dedup_passages(docs: DataFrame) -> DataFrame:
                     out[name].append(value)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(out["text"], pa.string()), pa.array(out["n_words"], pa.int64()), pa.array(out["n_removed"], pa.int64()), pa.array(out["kept_sha256"], pa.string())], names=["doc", *out])
 
-    found = repeated_windows(docs, tokens, contents, compare, WINDOW, GRAM, everywhere=False)
+    found = repeated_windows(docs, tokens, contents, compare, WINDOW, GRAM, everywhere=False, limit=SHARD_BYTES // 8, width=PIECE)
     both = keyed(docs).join(found.hint("shuffle_hash"), ["doc", "mark"], "left").select("doc", "text", "spans")
     out = both.mapInArrow(apply, "doc long, text string, n_words long, n_removed long, kept_sha256 string")
     return out.select(plain_id().alias("doc_id"), "text", "n_words", "n_removed", "kept_sha256")

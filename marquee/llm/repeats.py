@@ -4,7 +4,9 @@ Neighbouring windows that share their smallest anchor (the n-gram with the
 least hash) form a run. Two equal windows have equal anchors at equal places,
 so runs with different anchors have nothing in common. Runs are compared in
 two steps: runs whose whole context is equal are settled by a hash, and only
-the rest, mostly the ends of repeated passages, exchange their content.
+the rest, mostly the ends of repeated passages, exchange their content. Where
+an anchor is so common that this content would not fit one task, its runs are
+cut into pieces that meet by all the tokens which their windows share.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .documents import keyed, saved
-from .spans import MULTIPLIER, U64, Block, Rolling, blocks, mix, signed
+from .documents import keyed, saved, small
+from .spans import MULTIPLIER, U64, Block, Rolling, blocks, expand, mix, signed
 
 RUN = "anchor long, context long, doc long, mark int, start int, n int, lead int, known int"
 #: What a block of documents knows of its own runs: nothing, that others repeat it, or that it repeats another.
@@ -113,20 +115,22 @@ def settle(everywhere: bool):
     """
 
     def decide(batches):
-        held = None
+        # Cut between contexts, so an anchor may be spread over several tables; ``before`` is the last one's.
+        held = before = None
         for batch in batches:
             if not batch.num_rows:
                 continue
             table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            anchor = table.column("anchor").to_numpy()
-            last = int(np.flatnonzero(anchor == anchor[-1])[0])
+            anchor, context = (table.column(c).to_numpy() for c in ("anchor", "context"))
+            last = int(np.flatnonzero((anchor == anchor[-1]) & (context == context[-1]))[0])
             held = table.slice(last)
             if last:
-                yield from settled(table.slice(0, last))
+                yield from settled(table.slice(0, last), before, anchor[last])
+                before = anchor[last - 1]
         if held is not None and held.num_rows:
-            yield from settled(held)
+            yield from settled(held, before, None)
 
-    def settled(table):
+    def settled(table, before, after):
         anchor, context, doc, mark, start, known = (table.column(c).to_numpy() for c in ("anchor", "context", "doc", "mark", "start", "known"))
         new_anchor, new_context = np.ones(len(anchor), bool), np.ones(len(anchor), bool)
         new_anchor[1:] = anchor[1:] != anchor[:-1]
@@ -137,6 +141,9 @@ def settle(everywhere: bool):
         other = (doc != doc[head]) | (start != start[head]) | (everywhere & (mark != mark[head]))
         group = np.cumsum(new_anchor) - 1
         several = np.bincount(group, weights=new_context)[group] > 1
+        for neighbour in (before, after):
+            if neighbour is not None:
+                several |= anchor == neighbour
         repeated = np.bincount(which, weights=other | (known == REPEATED))[which] > 0
         covered = (repeated if everywhere else other) | (known == REPEATS)
         opened = new_context & several
@@ -147,6 +154,25 @@ def settle(everywhere: bool):
     return decide
 
 
+def pieces(values: np.ndarray, anchor: np.ndarray, first: np.ndarray, n: np.ndarray, lead: np.ndarray, window: int, width: int):
+    """(run, shift, n, key) of runs cut into pieces of up to ``width`` windows.
+
+    Equal windows have their anchor at the same place. Places are dealt to
+    classes of ``width``, and the key is a hash of what all windows of a class
+    have in common, so equal windows still meet.
+    """
+    run, shift = np.repeat(np.arange(len(n)), n), expand(np.zeros(len(n), np.int64), n)
+    kind = (lead[run] - shift) // width
+    new = shift == 0
+    new[1:] |= kind[1:] != kind[:-1]
+    at = np.flatnonzero(new)
+    run, shift, kind = run[at], shift[at], kind[at]
+    core = first[run] + lead[run] - kind * width
+    shared = Rolling(values).spans(core, core + window - width + 1)
+    key = mix(shared + (anchor[run].view(U64) + kind.astype(U64)) * U64(MULTIPLIER))
+    return run, shift, np.diff(np.append(at, len(new))), signed(key)
+
+
 def repeated_windows(
     docs: DataFrame,
     tokens: Callable[[Block], Sequence],
@@ -155,12 +181,15 @@ def repeated_windows(
     window: int,
     gram: int,
     everywhere: bool,
+    limit: int,
+    width: int,
 ) -> DataFrame:
     """(doc, mark, spans): where windows of ``window`` tokens start that occur elsewhere, as (start, n) runs.
 
     ``everywhere``: all occurrences count; else all but the first by document
     and start. ``contents`` cuts the bytes of token ranges out of a block, and
     ``compare`` turns the open runs of whole anchors, sorted, into repeated runs.
+    Anchors with more than ``limit`` tokens of open runs are cut into ``pieces`` of ``width``.
     """
     found = keyed(docs).mapInArrow(find_runs(tokens, window, gram, everywhere), RUN)
     order = ["anchor", "context", "doc", "start"]
@@ -170,20 +199,30 @@ def repeated_windows(
         for batch in batches:
             wanted = batch.column("wanted")
             for block in blocks(batch.column("text")):
-                bounds = tokens(block).bounds
+                values, bounds = tokens(block)
                 lists = wanted.slice(block.first, len(block.bounds) - 1)
                 items = lists.flatten()
                 row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-                start, n = (items.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("start", "n"))
+                anchor, start, n, lead = (items.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("anchor", "start", "n", "lead"))
+                large = items.field("large").to_numpy(zero_copy_only=False).astype(bool)
+                if large.any():
+                    which, rest = np.flatnonzero(large), np.flatnonzero(~large)
+                    run, shift, count, key = pieces(values, anchor[which], (bounds[row] + start)[which], n[which], lead[which], window, width)
+                    run = which[run]
+                    joined = lambda x, y: np.concatenate([x[rest], y])
+                    row, anchor, start, n, lead = joined(row, row[run]), joined(anchor, key), joined(start, start[run] + shift), joined(n, count), joined(lead, lead[run] - shift)
                 first = bounds[row] + start
                 texts = contents(block, first, first + n + window - 1)
                 take = pa.array(block.first + row)
-                columns = [items.field("anchor"), batch.column("doc").take(take), batch.column("mark").take(take), items.field("start"), items.field("n"), items.field("lead"), items.field("covered")]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.binary())], names=["anchor", "doc", "mark", "start", "n", "lead", "covered", "content"])
+                numbers = [pa.array(x.astype(np.int32)) for x in (start, n, lead)]
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), batch.column("doc").take(take), batch.column("mark").take(take), *numbers, pa.array(texts, pa.binary())], names=["anchor", "doc", "mark", "start", "n", "lead", "content"])
 
-    wanted = marks.where("open").groupBy("doc", "mark").agg(F.collect_list(F.struct("anchor", "start", "n", "lead", "covered")).alias("wanted"))
+    runs_left = marks.where("open")
+    large = saved(runs_left.groupBy("anchor").agg(F.sum(F.col("n") + window - 1).alias("tokens")).where(F.col("tokens") > limit).select("anchor", F.lit(True).alias("large")))
+    flagged = runs_left.join(small(large), "anchor", "left").withColumn("large", F.coalesce("large", F.lit(False)))
+    wanted = flagged.groupBy("doc", "mark").agg(F.collect_list(F.struct("anchor", "start", "n", "lead", "large")).alias("wanted"))
     opened = keyed(docs).join(wanted.hint("shuffle_hash"), ["doc", "mark"]).select("doc", "mark", "text", "wanted")
-    content = opened.mapInArrow(cut, "anchor long, doc long, mark int, start int, n int, lead int, covered boolean, content binary")
+    content = opened.mapInArrow(cut, "anchor long, doc long, mark int, start int, n int, lead int, content binary")
     span = "doc long, mark int, start int, n int"
     partly = content.repartition("anchor").sortWithinPartitions("anchor", "doc", "start", "mark").mapInArrow(compare, span)
     whole = marks.where("covered").select("doc", "mark", "start", "n")
@@ -201,9 +240,21 @@ def once(batches: list[pa.RecordBatch]) -> pa.Table:
     return table if new.all() else table.filter(pa.array(new))
 
 
+def unlike(table: pa.Table) -> pa.Table:
+    """The first of each content among the passages of the last anchor."""
+    anchor = table.column("anchor").to_numpy()
+    table = table.slice(int(np.searchsorted(anchor, anchor[-1])))
+    seen = table.column("content").combine_chunks().dictionary_encode()
+    return table.take(pa.array(np.sort(np.unique(seen.indices.to_numpy(), return_index=True)[1])))
+
+
 def groups(batches, limit: int):
-    """Whole anchors from sorted batches, several at a time, up to about ``limit`` bytes of content."""
-    held, size = [], 0
+    """Whole anchors from sorted batches, several at a time, up to about ``limit`` bytes of content.
+
+    An anchor with more is handed out in parts. Each part begins with one
+    passage of every content that came before, which stands for all like it.
+    """
+    held, size, full = [], 0, limit
     for batch in batches:
         anchor = batch.column("anchor").to_numpy()
         sizes = np.cumsum(pc.binary_length(batch.column("content")).to_numpy())
@@ -212,7 +263,16 @@ def groups(batches, limit: int):
             continues = at == 0 and held and held[-1].column("anchor")[-1].as_py() == anchor[0]
             if size >= limit and not continues:
                 yield once(held)
-                held, size = [], 0
+                held, size, full = [], 0, limit
+            elif size >= full:
+                table = once(held)
+                rest = unlike(table)
+                left = pc.sum(pc.binary_length(rest.column("content"))).as_py()
+                if 2 * left <= size:
+                    yield table
+                    held, size = rest.combine_chunks().to_batches(), left
+                # Looked at again when it has doubled.
+                full = max(limit, 2 * size)
             held.append(batch.slice(at, edge - at))
             size += int(sizes[edge - 1] - (sizes[at - 1] if at else 0))
             at = edge

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from marquee.llm import byte_dedup, passage_dedup, repeats
 from marquee.llm.byte_dedup import COVER, PERIOD, SuffixSorter, dedup_bytes
 from marquee.llm.components import components
 from marquee.llm.line_dedup import dedup_lines, kept_text, later_lines
@@ -85,6 +86,32 @@ def test_earlier_passages_leave_later_documents(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == expected
 
 
+def test_common_anchors_are_split_without_changing_results(spark, monkeypatch):
+    expected = [sorted(map(str, f(documents(spark)).collect())) for f in (dedup_passages, dedup_bytes)]
+    monkeypatch.setattr(passage_dedup, "SHARD_BYTES", 240)
+    monkeypatch.setattr(byte_dedup, "SHARD_BYTES", 30)
+    assert [sorted(map(str, f(documents(spark)).collect())) for f in (dedup_passages, dedup_bytes)] == expected
+
+
+def test_passages_that_are_alike_are_not_held_together():
+    import pyarrow as pa
+
+    batch = lambda docs: pa.RecordBatch.from_pydict({"anchor": [1] * len(docs), "doc": docs, "mark": pa.array([0] * len(docs), pa.int32()), "start": pa.array([0] * len(docs), pa.int32()), "content": [b"x" * 100] * len(docs)})
+    parts = [t.column("doc").to_pylist() for t in repeats.groups((batch(list(range(i, i + 10))) for i in range(0, 1000, 10)), 2000)]
+    assert max(map(len, parts)) <= 40 and all(p[0] == 0 for p in parts) and sorted({d for p in parts for d in p}) == list(range(1000))
+
+
+def test_runs_are_settled_alike_in_batches_of_any_size():
+    import pyarrow as pa
+
+    rng = np.random.default_rng(6)
+    rows = sorted(zip(*(rng.integers(0, k, 400).tolist() for k in (9, 5, 6, 3)), strict=True))
+    table = pa.table({**{k: [r[i] for r in rows] for i, k in enumerate(("anchor", "context", "doc", "start"))}, "mark": [0] * 400, "known": [0] * 400})
+    for everywhere in (False, True):
+        settled = lambda size: [r for b in repeats.settle(everywhere)(iter(table.to_batches(size))) for r in b.to_pylist()]
+        assert settled(400) == settled(7) == settled(1)
+
+
 def test_suffix_automaton_finds_the_longest_match():
     automaton = SuffixAutomaton()
     automaton.add([1, 2, 3, 1, 2, 4])
