@@ -99,6 +99,18 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows.withColumn("df", F.count("*").over(Window.partitionBy("element"))).where("df > 1")
 
 
+def stretch(places: np.ndarray, heads: np.ndarray, elements: np.ndarray, low: int, high: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sets from ``low`` up to ``high`` begin in each element's index list, and how many they are.
+
+    ``places`` has element * size + set for all lists, one after the other, so
+    a binary search finds both ends without reading what lies before or after.
+    """
+    if low <= 0 and high >= size:
+        return heads[elements], heads[elements + 1] - heads[elements]
+    first = np.searchsorted(places, elements * size + low)
+    return first, np.searchsorted(places, elements * size + high) - first
+
+
 def links_of_tile(table: pa.Table) -> pa.Table:
     """Links (a, b) that connect whatever is similar in a tile; sets already connected need no link of their own."""
     n = table.column("n").to_numpy()
@@ -112,6 +124,7 @@ def links_of_tile(table: pa.Table) -> pa.Table:
     # Index lists: for each element its sets, smallest first.
     by_element = np.argsort(ids, kind="stable")
     lists, heads = owner[by_element], np.searchsorted(ids[by_element], np.arange(len(names) + 1))
+    places = ids[by_element] * len(sets) + lists
     common = np.diff(heads) > 1
     # Sets with the same rare elements stand together, so each is likely to resemble the one before.
     local = [s[common[s]] for s in (ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))]
@@ -120,9 +133,7 @@ def links_of_tile(table: pa.Table) -> pa.Table:
     two_sided = len(np.unique(side)) > 1
 
     def holders(elements: np.ndarray, low: int, high: int) -> np.ndarray:
-        a, b = heads[elements], heads[elements + 1]
-        found = lists[spans.expand(a, b - a)]
-        return found[(found >= low) & (found < high)]
+        return lists[spans.expand(*stretch(places, heads, elements, low, high, len(sets)))]
 
     links, last, counts, window = [], None, None, None
     for i in sorted(range(len(sets)), key=lambda i: (least[i], i)):

@@ -9,7 +9,7 @@ from marquee.llm import byte_dedup, passage_dedup, repeats
 from marquee.llm.byte_dedup import COVER, PERIOD, SuffixSorter, dedup_bytes
 from marquee.llm.components import components
 from marquee.llm.line_dedup import dedup_lines, kept_text, later_lines
-from marquee.llm.near_duplicates import near_duplicates
+from marquee.llm.near_duplicates import near_duplicates, stretch
 from marquee.llm.passage_dedup import SuffixAutomaton, dedup_passages
 
 from .corpus import LOWER, SCHEMA, WORD, documents, rows, texts_by_id
@@ -135,6 +135,15 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert len(found) == len(rows()) and len(set(root.values())) < len(root) - 5
 
 
+def test_only_the_stretch_of_possible_partners_is_read():
+    lists = [[0, 2, 3, 7], [1, 8], [2, 4, 5, 6, 9]]
+    heads = np.cumsum([0, *map(len, lists)])
+    places = np.array([e * 10 + s for e, x in enumerate(lists) for s in x])
+    for low, high in ((3, 7), (0, 10), (9, 10), (0, 1)):
+        first, n = stretch(places, heads, np.array([2, 0, 1]), low, high, 10)
+        assert [[int(p) % 10 for p in places[a : a + k]] for a, k in zip(first, n, strict=True)] == [[s for s in lists[e] if low <= s < high] for e in (2, 0, 1)]
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in components(links).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
