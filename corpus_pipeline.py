@@ -13,16 +13,27 @@ from marquee.llm import language_id, line_dedup, mixing, near_duplicates, packin
 from marquee.llm.documents import saved, with_keys
 from marquee.llm.token_ids import vocabulary_path
 
-#: Mean probability below which a text is in no known language; short or mixed texts stay above it.
-MIN_LANGUAGE_SCORE = 0.35
+#: How far a text's mean probability must be from chance towards certainty (0.35 with four languages); short or mixed texts stay above it.
+CLEAR_LANGUAGE = 2 / 15
 END_ID = 1
 
 
+def least_score(n_languages: int) -> float:
+    """Mean probability below which a text is in none of the known languages."""
+    chance = 1 / n_languages
+    return chance + (1 - chance) * CLEAR_LANGUAGE
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without letters or without a clear language, and fills in missing languages."""
+    """Drops texts without letters or without a clear language, and fills in missing languages.
+
+    Without any labelled text no language is known, and all texts with letters stay as they are.
+    """
     model = language_id.train(*language_id.sample(docs, F.lit(True)))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model)
-    sure = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    sure = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= least_score(len(model.languages))))
     return sure.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

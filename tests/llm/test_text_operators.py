@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import language_id
 from marquee.llm.mixing import mix_sources
 from marquee.llm.packing import deal, pack
@@ -55,6 +56,13 @@ def test_texts_without_letters_have_no_language(spark):
     assert language_id.identify(documents(spark), language_id.train([], [])).where("lang_pred != 'und'").count() == 0
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    docs = documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.identify_languages(spark, docs, "")
+    assert sorted(r.text for r in left.collect()) == sorted(r[1] for r in rows() if any(c.isalpha() for c in r[1] or ""))
+    assert corpus_pipeline.least_score(4) == pytest.approx(0.35) and corpus_pipeline.least_score(2) > 0.5 and corpus_pipeline.least_score(1) == 1
+
+
 def test_quality_counts_equal_brute_force(spark):
     found = {r.doc_id: r for r in quality_rules(documents(spark)).collect()}
     for doc, text in texts_by_id().items():
