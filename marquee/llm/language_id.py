@@ -25,10 +25,9 @@ STRETCH = 64
 #: Stretches that a worker reads side by side.
 WIDTH = 1_024
 HIDDEN = 8
-#: Bound of the training sample: labelled documents per language, stretches of each, and languages (the most frequent).
+#: Bound of the training sample: labelled documents per language, and stretches of each.
 SAMPLES_PER_LANGUAGE = 500
 STRETCHES = 4
-MAX_LANGUAGES = 200
 STEPS = 240
 BATCH = 128
 
@@ -143,16 +142,12 @@ def sample(docs: DataFrame, usable: Column, per_language: int = SAMPLES_PER_LANG
     same sample. Only the chosen stretches leave Spark.
     """
     labelled = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not counts:
-        return [], []
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n_labelled"))
     u = (F.xxhash64("doc_id", F.lit(1)).bitwiseAND(F.lit((1 << 40) - 1))) / float(1 << 40)
-    chosen = F.lit(False)
-    for lang, n in counts:
-        chosen = chosen | ((F.col("lang") == lang) & (u < per_language / n))
+    chosen = labelled.join(F.broadcast(counts), "lang").where(u < per_language / F.col("n_labelled"))
     place = lambda k: F.pmod(F.xxhash64("doc_id", F.lit(2 + k)), F.greatest(F.length("text") - STRETCH, F.lit(0)) + 1).cast("int") + 1
     stretches = F.array(*[F.substring("text", place(k), F.lit(STRETCH)).cast("binary") for k in range(STRETCHES)])
-    rows = labelled.where(chosen).select("doc_id", F.explode(stretches).alias("text"), "lang").collect()
+    rows = chosen.select("doc_id", F.explode(stretches).alias("text"), "lang").collect()
     rows = sorted(rows, key=lambda r: (r.doc_id is None, r.doc_id or 0, r.lang, bytes(r.text)))
     return [bytes(r.text) for r in rows], [r.lang for r in rows]
 

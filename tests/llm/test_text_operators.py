@@ -48,6 +48,12 @@ def test_held_out_languages_are_recognised(spark, sf001):
     assert (found.lang == found.lang_pred).mean() > 0.95 and found.score.between(0, 1).all()
 
 
+def test_every_label_is_learned(spark):
+    docs = spark.range(230).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.concat(F.lit("l"), "id").alias("lang"))
+    assert len(set(language_id.sample(docs, F.lit(True))[1])) == 230
+    assert language_id.sample(docs.limit(0), F.lit(True)) == ([], [])
+
+
 def test_texts_without_letters_have_no_language(spark):
     model = language_id.train([b"abc abc", b"xyz xyz"], ["a", "b"], steps=5)
     found = language_id.identify(documents(spark), model).collect()
