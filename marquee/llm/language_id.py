@@ -194,9 +194,10 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     # Called nondeterministic, so that a filter on the prediction doesn't make Spark predict twice.
     guess = F.arrow_udf(predict, "lang string, score double").asNondeterministic()
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    guessed = docs.select(*kept, guess(F.coalesce("text", F.lit(""))).alias("guess"), readable.alias("readable"))
+    row = F.struct(*[F.col(c) for c in kept]).alias("row")
+    guessed = docs.select(row, guess(F.coalesce("text", F.lit(""))).alias("guess"), readable.alias("readable"))
     return guessed.select(
-        *kept,
+        "row.*",
         F.when(F.col("readable"), F.col("guess.lang")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(F.col("readable"), F.col("guess.score")).otherwise(0.0).alias("score"),
     )

@@ -19,45 +19,30 @@ from pyspark.sql import functions as F
 
 from . import spans
 from .documents import keyed, saved, small, with_keys
-from .spans import Rolling, blocks, signed
 
 #: Shorter lines (in characters, without outer white space) are never dropped.
 MIN_CHARS = 10
-#: Bytes of text hashed at a time; hashing takes some 70 times as much memory.
-HASHED_BYTES = 1 << 18
-#: Turns the first hash of a line into an independent second one.
-SECOND = np.uint64(0xD6E8FEB86659FD93)
+WHITE = b" \t\n\v\f\r"
 
 LINE = "h1 long, h2 long, doc long, mark int, pos int"
 FOUND = "h1 long, h2 long, doc long, mark int, pos int, first_doc long, open boolean"
 
 
 def line_hashes(batches):
-    """(h1, h2, doc, mark, pos) of every line long enough to be dropped."""
-    for batch in batches:
-        doc, mark = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "mark"))
-        for first, data, bounds in blocks(batch.column("text"), HASHED_BYTES):
-            if not len(data):
-                continue
-            breaks = np.flatnonzero(data == 10)
-            starts = np.unique(np.concatenate([bounds[:-1], breaks + 1]))
-            starts = starts[starts < len(data)]
-            ends = np.searchsorted(breaks, starts)
-            ends = np.concatenate([breaks, [len(data)]])[ends]
-            owner = np.searchsorted(bounds, starts, side="right") - 1
-            ends = np.minimum(ends, bounds[owner + 1])
-            inside = np.flatnonzero(~spans.SPACE[data])
-            a, b = np.searchsorted(inside, starts), np.searchsorted(inside, ends)
-            full = np.flatnonzero(b > a)
-            a, b, owner, starts = inside[a[full]], inside[b[full] - 1] + 1, owner[full], starts[full]
-            chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            long = chars[b] - chars[a] >= MIN_CHARS
-            a, b, owner, starts = a[long], b[long], owner[long], starts[long]
-            pos = np.searchsorted(breaks, starts) - np.searchsorted(breaks, bounds[owner])
-            lowered = spans.LOWER[data]
-            values = spans.BYTE_VALUES[lowered]
-            h1, h2 = Rolling(values).spans(a, b), Rolling(spans.mix(values * SECOND)).spans(a, b)
-            yield pa.RecordBatch.from_arrays([pa.array(signed(h1)), pa.array(signed(h2)), pa.array(doc[first + owner]), pa.array(mark[first + owner]), pa.array(pos.astype(np.int32))], names=["h1", "h2", "doc", "mark", "pos"])
+    """(h1, h2, doc, mark, pos) of every line long enough to be dropped; h1 and h2 are halves of one 128-bit digest."""
+    for batch in spans.slices(batches):
+        rows, positions, digests = [], [], []
+        for row, text in enumerate(batch.column("text").cast(pa.large_binary()).to_pylist()):
+            for pos, line in enumerate(text.split(b"\n")):
+                key = line.strip(WHITE).lower()
+                # A character has up to four bytes.
+                if len(key) >= MIN_CHARS and (len(key) >= 4 * MIN_CHARS or len(key.decode()) >= MIN_CHARS):
+                    rows.append(row)
+                    positions.append(pos)
+                    digests.append(hashlib.blake2b(key, digest_size=16).digest())
+        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+        at = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(halves[:, 0]), pa.array(halves[:, 1]), batch.column("doc").take(at), batch.column("mark").take(at), pa.array(positions, pa.int32())], names=["h1", "h2", "doc", "mark", "pos"])
 
 
 def later_lines(batches):
@@ -94,21 +79,35 @@ def later_lines(batches):
         yield pa.RecordBatch.from_arrays([*last.columns[:2], pa.array([run[2]]), *last.columns[3:], pa.array([run[2]]), pa.array([True])], names=[*last.schema.names, "first_doc", "open"])
 
 
-def bitmap(n_lines: int, dropped: np.ndarray) -> bytes:
-    keep = np.ones(n_lines, dtype=bool)
-    keep[dropped] = False
+def bitmap(keep: np.ndarray) -> bytes:
     return zlib.compress(np.packbits(keep, bitorder="little").tobytes())
 
 
+def kept_lines(keep: bytes | None, n_lines: int) -> np.ndarray:
+    """Which of ``n_lines`` a bitmap keeps; lines after its end stay."""
+    bits = np.unpackbits(np.frombuffer(zlib.decompress(keep), np.uint8), bitorder="little")[:n_lines] if keep else np.zeros(0, np.uint8)
+    return np.concatenate([bits, np.ones(n_lines - len(bits), np.uint8)]).astype(bool)
+
+
 def kept_text(text: str, keep: bytes) -> str:
     """The lines of ``text`` that a bitmap keeps, joined by line breaks."""
     lines = text.split("\n")
-    bits = np.unpackbits(np.frombuffer(zlib.decompress(keep), np.uint8), count=len(lines), bitorder="little")
-    return "\n".join(line for line, bit in zip(lines, bits.tolist(), strict=True) if bit)
+    return "\n".join(line for line, stays in zip(lines, kept_lines(keep, len(lines)).tolist(), strict=True) if stays)
+
+
+def bitmaps(dropped: pa.Array) -> pa.Array:
+    """For each list of dropped positions, the bitmap of what stays, which ends after a whole byte."""
+    out = []
+    for positions in dropped:
+        positions = np.asarray(positions.as_py(), np.int64)
+        keep = np.ones((int(positions.max()) // 8 + 1) * 8, bool)
+        keep[positions] = False
+        out.append(bitmap(keep))
+    return pa.array(out, pa.binary())
 
 
 def dropped_lines(docs: DataFrame) -> DataFrame:
-    """(doc, mark, dropped): positions of the lines that each document loses; only documents that lose any."""
+    """(doc, mark, keep): the bitmap of the lines that each document keeps; only documents that lose any."""
     lines = keyed(docs).mapInArrow(line_hashes, LINE)
     order = ["h1", "h2", "doc", "pos"]
     found = saved(lines.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(later_lines, FOUND))
@@ -116,21 +115,22 @@ def dropped_lines(docs: DataFrame) -> DataFrame:
     first = found.where("open").groupBy("h1", "h2").agg(F.min("first_doc").alias("least"))
     still = found.where("open").drop("first_doc").join(small(first), ["h1", "h2"]).where("doc != least")
     columns = ["doc", "mark", "pos"]
-    return found.where("not open").select(columns).unionByName(still.select(columns)).groupBy("doc", "mark").agg(F.collect_set("pos").alias("dropped"))
+    lost = found.where("not open").select(columns).unionByName(still.select(columns)).groupBy("doc", "mark").agg(F.collect_set("pos").alias("dropped"))
+    return lost.select("doc", "mark", F.arrow_udf(bitmaps, "binary")("dropped").alias("keep"))
 
 
 LEFT = "text string, n_lines long, n_dropped long, keep binary, kept_sha256 string"
 
 
-def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
-    """What is left of each text without the lines at the given positions."""
+def without_lines(texts: pa.Array, keeps: pa.Array) -> pa.Array:
+    """What is left of each text of the lines that its bitmap keeps (null: all)."""
     out = {"text": [], "n_lines": [], "n_dropped": [], "keep": [], "kept_sha256": []}
-    for text, positions in zip(texts, dropped, strict=True):
-        text, positions = text.as_py(), positions.as_py() or []
+    for text, keep in zip(texts, keeps, strict=True):
+        text, keep = text.as_py(), keep.as_py()
         n = text.count("\n") + 1
-        keep = bitmap(n, np.asarray(positions, dtype=np.int64))
-        kept = kept_text(text, keep) if positions else text
-        for name, value in zip(out, (kept, n, len(positions), keep, hashlib.sha256(kept.encode()).hexdigest()), strict=True):
+        stays = kept_lines(keep, n)
+        kept = kept_text(text, keep) if keep else text
+        for name, value in zip(out, (kept, n, n - int(stays.sum()), bitmap(stays), hashlib.sha256(kept.encode()).hexdigest()), strict=True):
             out[name].append(value)
     kinds = [pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
     return pa.StructArray.from_arrays([pa.array(v, kind) for v, kind in zip(out.values(), kinds, strict=True)], names=list(out))
@@ -149,4 +149,4 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     new = ("text", "n_lines", "n_dropped", "keep", "kept_sha256")
     rows = docs.select(F.struct(*[F.col(c) for c in docs.columns if c not in new]).alias("row"), *with_keys())
     both = rows.join(dropped_lines(docs).hint("shuffle_hash"), ["doc", "mark"], "left")
-    return both.select("row", F.arrow_udf(without_lines, LEFT).asNondeterministic()("text", "dropped").alias("left")).select("row.*", "left.*")
+    return both.select("row", F.arrow_udf(without_lines, LEFT).asNondeterministic()("text", "keep").alias("left")).select("row.*", "left.*")

@@ -57,12 +57,8 @@ def targets_by_weight(sizes: DataFrame) -> DataFrame:
 
 
 def solve_tilts(cells: DataFrame, targets: DataFrame) -> DataFrame:
-    """Adds ``tilt`` to ``targets``: the dual solution for cells (source, prior, words) of equal rate.
-
-    Starts from the tilts that would do if all prior rates were 1.
-    """
-    start = F.when((F.col("target") > 0) & (F.col("source_size") > 0), F.log(F.col("target") / F.col("source_size"))).otherwise(0.0)
-    state = targets.withColumn("tilt", start)
+    """Adds ``tilt`` to ``targets``: the dual solution for cells (source, prior, words) of equal rate."""
+    state = targets.withColumn("tilt", F.lit(0.0))
     cells = cells.checkpoint()
     rate = F.col("prior") * F.exp("tilt")
     capped = F.least(rate, F.lit(float(MAX_COPIES)))

@@ -198,15 +198,17 @@ def quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     half of its words are in repeated 3-word windows; null and empty texts
     fail. Others are kept unless their mean distance is above its limit. Without any
     language that has enough text there is nothing to diverge from, and all of them stay.
+    Other columns may have any names; one named like a result stands beside it.
     """
-    reference = saved(references(docs, text_col, lang_col))
+    docs = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    reference = saved(references(docs, "text", "lang"))
     common = sorted(r.word for r in reference.select(F.explode(F.map_keys("words")).alias("word")).distinct().collect())
-    measured = with_distances(measures(docs, common, text_col), reference, lang_col)
+    measured = with_distances(measures(docs, common, "text"), reference, "lang")
     m, counts = F.col("m"), F.col("m")["counts"]
     failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
     strange = F.coalesce("class_distance", F.lit(0.0)) + F.coalesce("word_distance", "class_distance", F.lit(0.0)) > 2 * MAX_DISTANCE
     return measured.select(
-        *[c for c in docs.columns],
+        "row.*",
         counts["n_words"].alias("n_words"),
         counts["word_chars"].alias("word_chars"),
         m["classes"]["symbol"].alias("n_symbols"),

@@ -17,7 +17,6 @@ U64 = np.uint64
 #: Bytes handled at a time; a longer document makes a block of its own.
 BLOCK_BYTES = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
-INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -36,31 +35,79 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 BYTE_VALUES = mix(np.arange(1, 257, dtype=U64) * U64(MULTIPLIER))
-_powers: dict[int, np.ndarray] = {}
 
+PRIME = (1 << 61) - 1
+LOW_61, LOW_31, LOW_30 = U64(PRIME), U64((1 << 31) - 1), U64((1 << 30) - 1)
+BASE = 0x1B3F9A6C5D27E481
+#: Values multiplied at a time, so that intermediate results stay in the processor's cache.
+PART = 1 << 14
 
-def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept for the next call."""
+
+class Factors(NamedTuple):
+    """Factors below ``PRIME``, split into upper and lower 31 bits."""
+
+    high: np.ndarray
+    low: np.ndarray
+
+
+def factors(x: np.ndarray) -> Factors:
+    return Factors(x >> U64(31), x & LOW_31)
+
+
+def times(x: np.ndarray, y: Factors) -> np.ndarray:
+    """x * y modulo ``PRIME`` (up to 8 above it), for x below 2**62."""
+    out = np.empty(len(x), U64)
+    for at in range(0, len(x), PART):
+        part = slice(at, at + PART)
+        high, low, y_high, y_low = x[part] >> U64(31), x[part] & LOW_31, y.high[part], y.low[part]
+        middle = high * y_low + low * y_high
+        low *= y_low
+        high *= y_high
+        # 2**62 is 2 and 2**61 is 1 modulo the prime.
+        total = (high << U64(1)) + (middle >> U64(30)) + ((middle & LOW_30) << U64(31)) + (low >> U64(61))
+        total = (total & LOW_61) + (total >> U64(61)) + (low & LOW_61)
+        out[part] = (total & LOW_61) + (total >> U64(61))
+    return out
+
+
+_powers: dict[int, Factors] = {}
+
+
+def powers(base: int, n: int) -> Factors:
+    """base**0 .. base**(n-1) modulo ``PRIME``, kept for the next call."""
     known = _powers.get(base)
-    if known is None or len(known) < n:
-        known = np.full(max(n, BLOCK_BYTES + 1), base, dtype=U64)
-        known[0] = 1
-        known = np.cumprod(known, dtype=U64)
+    if known is None or len(known.low) < n:
+        found = np.ones(1, U64)
+        while len(found) < max(n, BLOCK_BYTES + 1):
+            step = np.full(len(found), pow(base, len(found), PRIME), U64)
+            found = np.concatenate([found, times(found, factors(step))])
+        known = factors(found)
         if n <= 4 * BLOCK_BYTES:
             _powers[base] = known
-    return known[:n]
+    return Factors(known.high[:n], known.low[:n])
 
 
 class Rolling:
-    """Hashes of any spans of one sequence of 64-bit values."""
+    """Hashes of any spans of one sequence of 64-bit values.
+
+    The modulus is a prime: modulo a power of two, texts that follow certain
+    patterns (such as the Thue-Morse sequence) collide whatever the base.
+    """
 
     def __init__(self, values: np.ndarray):
-        self.sums = np.zeros(len(values) + 1, dtype=U64)
-        np.cumsum(values * powers(MULTIPLIER, len(values)), out=self.sums[1:])
+        terms = times((values & LOW_61) + (values >> U64(61)), powers(BASE, len(values)))
+        sums = np.zeros(len(values) + 1, U64)
+        np.cumsum(terms, out=sums[1:])
+        # Each overflow lost 2**64, which is 8 modulo the prime.
+        overflows = np.cumsum(sums[1:] < sums[:-1], dtype=U64)
+        sums[1:] = (sums[1:] & LOW_61) + (sums[1:] >> U64(61)) + (overflows << U64(3))
+        self.sums = sums
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        shift = powers(INVERSE, len(self.sums))[starts]
-        return mix((self.sums[ends] - self.sums[starts]) * shift + (ends - starts).astype(U64))
+        shift = powers(pow(BASE, -1, PRIME), len(self.sums))
+        between = self.sums[ends] + U64(4 * PRIME) - self.sums[starts]
+        found = times((between & LOW_61) + (between >> U64(61)), Factors(shift.high[starts], shift.low[starts]))
+        return mix(np.where(found >= LOW_61, found - LOW_61, found) + (ends - starts).astype(U64))
 
 
 class Block(NamedTuple):

@@ -34,3 +34,9 @@ def documents(spark):
 
 def texts_by_id():
     return dict(sorted((r[0], r[1] or "") for r in rows()))
+
+
+def thue_morse(letters, length=1024):
+    """Two different texts that polynomial hashes modulo a power of two can't tell apart, whatever their base."""
+    bits = [i.bit_count() % 2 for i in range(length)]
+    return ["".join(letters[b ^ flip] for b in bits) for flip in (0, 1)]

@@ -12,7 +12,7 @@ from marquee.llm.line_dedup import dedup_lines, kept_text, later_lines
 from marquee.llm.near_duplicates import near_duplicates, stretch
 from marquee.llm.passage_dedup import SuffixAutomaton, dedup_passages
 
-from .corpus import LOWER, SCHEMA, WORD, documents, rows, texts_by_id
+from .corpus import LOWER, SCHEMA, WORD, documents, rows, texts_by_id, thue_morse
 
 sha = lambda b: hashlib.sha256(b).hexdigest()
 
@@ -36,6 +36,20 @@ def test_lines_stay_in_their_first_document(spark):
     assert sum(r.n_dropped for r in found) >= 7
 
 
+def test_lines_that_collide_modulo_powers_of_two_stay(spark):
+    rows = [(i, text, None, None, 0, "", 0) for i, text in enumerate(thue_morse("ab"))]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert [r.n_dropped for r in dedup_lines(docs).collect()] == [0, 0]
+    assert [r.n_removed for r in dedup_bytes(docs).collect()] == [1024 - len(strip_repeats(t, [x[1] for x in rows])) for _, t, *_ in rows]
+
+
+def strip_repeats(text, texts, window=200):
+    """``text`` without each character that a string of ``window`` characters covers which starts twice in ``texts``."""
+    seen = Counter(t[i : i + window] for t in texts for i in range(len(t) - window + 1))
+    gone = {i + k for i in range(len(text) - window + 1) if seen[text[i : i + window]] > 1 for k in range(window)}
+    return "".join(c for i, c in enumerate(text) if i not in gone)
+
+
 def test_a_line_that_spans_ranges_keeps_its_first_document():
     import pyarrow as pa
 

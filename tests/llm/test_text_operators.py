@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marquee.llm import language_id
+from marquee.llm import language_id, queries
 from marquee.llm.mixing import mix_sources
 from marquee.llm.packing import deal, pack
 from marquee.llm.quality import quality_rules
@@ -16,7 +16,7 @@ from marquee.llm.token_ids import vocabulary_path
 from marquee.llm.tokens_file import read_tokens, write_tokens
 from marquee.llm.vector_search import top_k
 
-from .corpus import SCHEMA, WORD, documents, rows, texts_by_id
+from .corpus import SCHEMA, WORD, documents, rows, texts_by_id, thue_morse
 
 
 def encoded(end):
@@ -120,7 +120,7 @@ def test_packed_pieces_hold_every_token_once(spark):
         assert np.frombuffer(p.ids, "<u4").tolist() == ids[p.doc_id][p.start : p.start + p.length] and p.doc_tokens == len(ids[p.doc_id])
         used[p.sequence_id].append((p.offset, p.length))
         tokens[p.doc_id] += p.length
-    assert tokens == Counter([r[0] for r in rows()]) | Counter() or all(tokens[d] % len(ids[d]) == 0 for d in ids)
+    assert tokens == {doc: n * len(ids[doc]) for doc, n in Counter(r[0] for r in rows()).items()}
     for parts in used.values():
         at = 0
         for offset, length in sorted(parts):
@@ -148,6 +148,24 @@ def test_token_files_round_trip(spark, scratch_dir):
         at += r.n_tokens
 
 
+def test_texts_that_collide_modulo_powers_of_two_keep_their_own_ids(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    texts = thue_morse("ab")
+    pieces = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), vocabulary_path(), 1).collect()
+    ids = {d: [i for p in sorted(pieces, key=lambda p: p.start) if p.doc_id == d for i in np.frombuffer(p.ids, "<u4").tolist()] for d in (0, 1)}
+    assert ids == {d: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for d, t in enumerate(texts)}
+
+
+def test_the_fifth_of_ids_is_held_out_and_taken_words_are_copies(spark, scratch_dir):
+    documents(spark).write.parquet(f"{scratch_dir}/documents.parquet")
+    for r in queries.document_languages(spark, scratch_dir).collect():
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0)
+    for r in queries.mixed_documents(spark, scratch_dir).collect():
+        assert r.taken == r.copies * r.size <= 3 * r.size
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, rng.integers(-3, 3, 4).astype(float).tolist()) for i in range(90)]
