@@ -6,7 +6,7 @@ return the columns of ``documents``; the last returns pieces of sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import language_id, line_dedup, mixing, near_duplicates, packing
@@ -24,6 +24,16 @@ def least_score(n_languages: int) -> float:
     return chance + (1 - chance) * CLEAR_LANGUAGE
 
 
+def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that an operator needs, and all others as one, so that their names can't clash with its results."""
+    return docs.select(*needed, F.struct(*[F.col(c) for c in docs.columns if c not in needed]).alias("others"))
+
+
+def put_back(result: DataFrame, docs: DataFrame, *needed: str, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them ``changed``."""
+    return result.select(*[changed.get(c, F.col(c) if c in needed else F.col("others")[c]).alias(c) for c in docs.columns])
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters or without a clear language, and fills in missing languages.
 
@@ -32,27 +42,29 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = language_id.train(*language_id.sample(docs, F.lit(True)))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model)
+    found = language_id.identify(set_aside(docs, "text", "lang"), model)
     sure = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= least_score(len(model.languages))))
-    return sure.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return put_back(sure, docs, "text", "lang", lang=F.coalesce("lang", "lang_pred"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes lines out of every document but the first that has them; ``n_chars`` follows the text."""
-    left = line_dedup.dedup_lines(docs)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    left = line_dedup.dedup_lines(set_aside(docs, "doc_id", "text"))
+    return put_back(left, docs, "doc_id", "text", n_chars=F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
     others = near_duplicates.near_duplicate_groups(docs).where("doc != root").select(F.col("doc").alias("copy"))
-    return docs.join(others, with_keys()[0] == F.col("copy"), "left_anti")
+    kept = set_aside(docs, "doc_id", "text").join(others, with_keys()[0] == F.col("copy"), "left_anti")
+    return put_back(kept, docs, "doc_id", "text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents until each source has its share of the words."""
-    mixed = mixing.mix_sources(docs).where("mix.copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select(docs.columns)
+    needed = ("doc_id", "text", "source")
+    mixed = mixing.mix_sources(set_aside(docs, *needed)).where("mix.copies > 0")
+    return put_back(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))), docs, *needed)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
