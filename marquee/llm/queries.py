@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_dedup, language_id, line_dedup, mixing, near_duplicates, packing, passage_dedup, quality, tokens_file, vector_search
+from . import byte_dedup, language_id, line_dedup, mixing, near_duplicates, packing, passage_dedup, quality, sharding, tokens_file, vector_search
 from .documents import shared_folder
 from .token_ids import vocabulary_path
 
 #: Closes a document in packed sequences and in token files.
 PACK_END, FILE_END = 1, 2
+SHARDS = 40
+#: Bytes that a shard stores for each document beside its text.
+ROW_BYTES = 16
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +80,11 @@ def documents_without_earlier_passages(spark: SparkSession, folder: str) -> Data
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates.near_duplicates(documents(spark, folder))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document, and its shard once there is one more; keys alone decide."""
+    text = F.coalesce("text", F.lit(""))
+    sized = documents(spark, folder).select("doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.deal_to_shards(sized, "doc_id", SHARDS)
+    return placed.select("row.*", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
