@@ -50,7 +50,7 @@ def has_repeats(words: Rolling, first: int, last: int) -> bool:
 
 
 def tiles(batches):
-    """The tiles of all texts in which some passage occurs twice; words are given by their hashes."""
+    """The tiles of all texts in which some passage occurs twice; equal words of a text have equal numbers."""
     for batch in batches:
         for block in blocks(batch.column("text")):
             starts, ends, firsts = spans.words(block)
@@ -59,13 +59,14 @@ def tiles(batches):
             for row, (a, b) in enumerate(zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True)):
                 if b - a < MIN_WORDS or not has_repeats(rolling, a, b):
                     continue
+                numbers = np.unique(words[a:b], return_inverse=True)[1].astype(np.int32)
                 for low, high in periods_by_octave(b - a):
                     size = TILE_PERIODS * high
                     at = range(0, b - a, size)
                     same = lambda x: pa.array([x] * len(at), pa.int64())
                     found = batch.slice(block.first + row, 1)
                     who = [pa.concat_arrays([found.column(c)] * len(at)) for c in ("doc", "mark")]
-                    parts = pa.array([words[a + i : min(b, a + i + size + high)].tobytes() for i in at], pa.binary())
+                    parts = pa.array([numbers[i : i + size + high].tobytes() for i in at], pa.binary())
                     yield pa.RecordBatch.from_arrays([*who, same(b - a), pa.array(at, pa.int64()), same(low), same(high), parts], names=["doc", "mark", "n_words", "first", "low", "high", "words"])
 
 
@@ -130,7 +131,7 @@ def fragments(batches):
     for batch in batches:
         for doc, mark, n_words, first, low, high, words in zip(*(batch.column(c).to_pylist() for c in batch.schema.names), strict=True):
             size = TILE_PERIODS * high
-            period, start, stop = agreements(np.frombuffer(words, np.uint64), low, high, size, first > 0, first + size < n_words)
+            period, start, stop = agreements(np.frombuffer(words, np.int32).astype(np.uint64), low, high, size, first > 0, first + size < n_words)
             same = lambda x, kind: pa.array(np.full(len(period), x, kind))
             yield pa.RecordBatch.from_arrays([same(doc, np.int64), same(mark, np.int32), pa.array(period), pa.array(first + start), pa.array(first + stop)], names=["doc", "mark", "period", "start", "stop"])
 
