@@ -1,9 +1,10 @@
 """Finding stretches of text that repeat one passage over and over, and cutting them to one copy.
 
 A run is a stretch of words with a smallest period q (words q apart are equal)
-that holds at least three periods and 24 words. Texts are cut into tiles, small
-ones for short periods and for each octave of longer periods tiles of twice the
-size, so that a text of any length is searched side by side in bounded pieces.
+that holds at least three periods and 24 words. Long texts are cut into tiles,
+small ones for short periods and for each octave of longer periods tiles of
+twice the size, so that a text of any length is searched side by side in bounded
+pieces. Other texts are one tile each and never leave their task.
 
 Within a tile, a run of the octave is sure to cross one of a few boundaries.
 From each boundary the Z-function tells how far the text agrees with itself q
@@ -30,6 +31,8 @@ AGREEING = 16
 #: Periods below this are searched in the smallest tiles; a tile is eight times as long as its longest period.
 SHORT_PERIODS = 512
 TILE_PERIODS = 8
+#: Texts of more bytes are cut.
+LONG_TEXT = 1 << 15
 
 TILE = "doc long, mark int, n_words long, first long, low long, high long, words binary"
 FRAGMENT = "doc long, mark int, period long, start long, stop long"
@@ -149,20 +152,55 @@ def runs(docs: DataFrame) -> DataFrame:
     return long.groupBy("doc", "mark", "start", "length").agg(F.min("period").alias("period"))
 
 
-def without_repeats(texts: pa.Array, found: pa.Array) -> pa.Array:
-    """The words of each text, joined by spaces, without those that a run has after its first period."""
+def without_repeats(words: list[bytes], found: list[dict]) -> str:
+    """The words, joined by spaces, without those that a run has after its first period."""
+    if found:
+        change = np.zeros(len(words) + 1, np.int64)
+        for r in found:
+            change[r["start"] + r["period"]] += 1
+            change[r["start"] + r["length"]] -= 1
+        inside = np.cumsum(change[:-1]) > 0
+        words = [w for w, gone in zip(words, inside.tolist(), strict=True) if not gone]
+    return b" ".join(words).decode()
+
+
+def runs_of_text(words: Rolling, numbers: np.ndarray, first: int) -> list[dict]:
+    """The runs of one text, in order; ``first`` is the place of its first word in ``words``."""
+    n = len(numbers)
+    if n < MIN_WORDS or not has_repeats(words, first, first + n):
+        return []
+    numbers = np.unique(numbers, return_inverse=True)[1].astype(np.uint64)
+    periods: dict[tuple[int, int], int] = {}
+    for low, high in periods_by_octave(n):
+        for period, start, stop in agreements(numbers, low, high, n, False, False).T.tolist():
+            # The same stretch also has the multiples of its smallest period.
+            periods.setdefault((start, stop + period - start), period)
+    return [{"start": start, "length": length, "period": period} for (start, length), period in sorted(periods.items())]
+
+
+RUNS = "array<struct<start:long,length:long,period:long>>"
+LEFT = pa.struct([("runs", pa.list_(pa.struct([(k, pa.int64()) for k in ("start", "length", "period")]))), ("text", pa.string())])
+
+
+def collapse_texts(texts: pa.Array) -> pa.Array:
+    """The runs of whole texts, and what is left of each."""
     out = []
-    for text, parts in zip(texts.cast(pa.large_binary()), found, strict=True):
-        words = text.as_py().split()  # ASCII white space only, as these are bytes
-        if parts.is_valid:
-            change = np.zeros(len(words) + 1, np.int64)
-            for r in parts.as_py():
-                change[r["start"] + r["period"]] += 1
-                change[r["start"] + r["length"]] -= 1
-            inside = np.cumsum(change[:-1]) > 0
-            words = [w for w, gone in zip(words, inside.tolist(), strict=True) if not gone]
-        out.append(b" ".join(words).decode())
-    return pa.array(out, pa.string())
+    for block in blocks(texts):
+        starts, ends, firsts = spans.words(block)
+        words = Rolling(spans.BYTE_VALUES[block.data]).spans(starts, ends)
+        rolling, raw = Rolling(words), block.data.tobytes()
+        bounds = zip(block.bounds.tolist(), block.bounds[1:].tolist(), firsts.tolist(), firsts[1:].tolist(), strict=False)
+        for begin, end, a, b in bounds:
+            found = runs_of_text(rolling, words[a:b], a)
+            out.append({"runs": found, "text": without_repeats(raw[begin:end].split(), found)})
+    return pa.array(out, LEFT)
+
+
+def collapse_by_runs(texts: pa.Array, found: pa.Array) -> pa.Array:
+    """What is left of texts whose runs are known."""
+    rows = zip(texts.cast(pa.large_binary()).to_pylist(), found.to_pylist(), strict=True)
+    # Bytes are split at ASCII white space only.
+    return pa.array([without_repeats(text.split(), runs or []) for text, runs in rows], pa.string())
 
 
 def collapse_runs(docs: DataFrame) -> DataFrame:
@@ -173,8 +211,10 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     left empty. Rows that repeat an id are told apart by their texts; an empty
     table stays empty.
     """
-    found = runs(docs).groupBy("doc", "mark").agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("found"))
-    rows = docs.select(F.struct("*").alias("row"), *with_keys())
-    both = rows.join(saved(found).hint("shuffle_hash"), ["doc", "mark"], "left")
-    ordered = F.transform(F.coalesce("found", F.array().cast("array<struct<start:long,period:long,length:long>>")), lambda r: F.struct(r["start"].alias("start"), r["length"].alias("length"), r["period"].alias("period")))
-    return both.select("row", ordered.alias("runs"), F.arrow_udf(without_repeats, "string")("text", "found").alias("text"))
+    is_long = F.coalesce(F.octet_length("text") > LONG_TEXT, F.lit(False))
+    short = docs.where(~is_long).select(F.struct("*").alias("row"), F.arrow_udf(collapse_texts, f"runs {RUNS}, text string").asNondeterministic()(F.coalesce("text", F.lit(""))).alias("left")).select("row", "left.*")
+
+    long = docs.where(is_long)
+    found = runs(long).groupBy("doc", "mark").agg(F.array_sort(F.collect_list(F.struct("start", "length", "period"))).alias("found"))
+    both = long.select(F.struct("*").alias("row"), *with_keys()).join(saved(found).hint("shuffle_hash"), ["doc", "mark"], "left")
+    return short.unionByName(both.select("row", F.coalesce("found", F.array().cast(RUNS)).alias("runs"), F.arrow_udf(collapse_by_runs, "string")("text", "found").alias("text")))

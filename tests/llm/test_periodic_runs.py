@@ -74,14 +74,16 @@ def test_fragments_of_tiles_join_to_the_runs_of_brute_force(short_periods):
 
 def test_documents_keep_one_period_of_each_run(spark):
     long = " ".join(["x"] * 50 + [str(i) for i in range(1500)] * 4 + ["y"] * 9000)
-    texts = [*periodic_texts(), long, *[r[1] for r in rows()]]
+    edge = " ".join((["p" * 50] * 30 + [str(i) for i in range(300)]) * 20)
+    assert len(edge) > periodic_runs.LONG_TEXT
+    texts = [*periodic_texts(), long, edge, *[r[1] for r in rows()]]
     docs = spark.createDataFrame([(i, t, None, None, 0, "x", 1) for i, t in enumerate(texts)], SCHEMA).repartition(4)
     found = {r.row.doc_id: ([tuple(x) for x in r.runs], r.text) for r in collapse_runs(docs).collect()}
     assert len(found) == len(texts)
     for i, text in enumerate(texts):
         if text is long:
             assert found[i][0] == [(0, 50, 1), (50, 6000, 1500), (6050, 9000, 1)] and len(found[i][1].split()) == 1502
-        elif text is None or len(text) < 50_000:
+        elif text is None or len(text) < 80_000:
             assert found[i] == brute_force(text)
     assert collapse_runs(documents(spark)).count() == len(rows())
     assert collapse_runs(docs.limit(0)).count() == 0
