@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import exprs as X
 from ..functions.customer_rules import age_group, age_number, loyalty_tier
+from .running import Distinct, Stats
 
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -74,12 +75,30 @@ def dim_date(spark: SparkSession, start: dt.date, end: dt.date, holidays: DataFr
 # ---------------------------------------------------------------- movies
 
 
-def dim_movie(bronze: DataFrame) -> DataFrame:
-    """One row per trimmed title of movie and movie-snack bookings."""
+MOVIE_STATS = Stats(
+    "movie_id",
+    {
+        "genre": ("max", "genre"),
+        "language": ("max", "language"),
+        "duration_minutes": ("max", "duration_minutes"),
+        "rating": ("max", "rating"),
+        "primary_venue_id": ("max", "venue_id"),
+        "primary_venue_name": ("max", "venue_name"),
+        "primary_venue_city": ("max", "venue_city"),
+        "ticket_type_sample": ("max", "ticket_type"),
+        "first_booking_date": ("min", "booking_date"),
+        "last_booking_date": ("max", "booking_date"),
+        "total_revenue": ("sum", "total_amount"),
+    },
+    {"total_bookings": Distinct("booking_id")},
+)
+
+
+def movie_rows(bronze: DataFrame) -> DataFrame:
+    """Movie and movie-snack bookings with a title."""
     cat = X.trimmed("booking_category")
-    title = X.trimmed("event_name")
-    rows = bronze.filter(cat.isin(X.MOVIE_CATEGORY, X.SNACK_CATEGORY) & X.present("event_name")).select(
-        title.alias("movie_id"),
+    return bronze.filter(cat.isin(X.MOVIE_CATEGORY, X.SNACK_CATEGORY) & X.present("event_name")).select(
+        X.trimmed("event_name").alias("movie_id"),
         X.trimmed("genre").alias("genre"),
         X.trimmed("language").alias("language"),
         F.col("duration_minutes"),
@@ -88,24 +107,19 @@ def dim_movie(bronze: DataFrame) -> DataFrame:
         X.trimmed("venue_name").alias("venue_name"),
         X.trimmed("venue_city").alias("venue_city"),
         X.trimmed("ticket_type").alias("ticket_type"),
+        X.trimmed("user_id").alias("customer_id"),
         "booking_id",
         "booking_date",
         "total_amount",
     )
-    agg = rows.groupBy("movie_id").agg(
-        F.max("genre").alias("genre"),
-        F.max("language").alias("language"),
-        F.max("duration_minutes").alias("duration_minutes"),
-        F.max("rating").alias("rating"),
-        F.max("venue_id").alias("primary_venue_id"),
-        F.max("venue_name").alias("primary_venue_name"),
-        F.max("venue_city").alias("primary_venue_city"),
-        F.max("ticket_type").alias("ticket_type_sample"),
-        F.count_distinct("booking_id").alias("total_bookings"),
-        F.min("booking_date").alias("first_booking_date"),
-        F.max("booking_date").alias("last_booking_date"),
-        F.sum("total_amount").alias("total_revenue"),
-    )
+
+
+def dim_movie(bronze: DataFrame) -> DataFrame:
+    """One row per trimmed title of movie and movie-snack bookings."""
+    return finish_movies(MOVIE_STATS.of(movie_rows(bronze)))
+
+
+def finish_movies(agg: DataFrame) -> DataFrame:
     return agg.select(
         "movie_id",
         F.col("movie_id").alias("movie_title"),
@@ -137,13 +151,38 @@ VENUE_COLUMNS = (
 )
 
 
-def _sorted_list(c) -> F.Column:
-    return F.array_join(F.array_sort(F.collect_set(c)), ", ")
+VENUE_STATS = Stats(
+    "venue_id",
+    {
+        **{c: ("max", c) for c in ("venue_name", "venue_type", "venue_city", "venue_state", "venue_country", "venue_capacity", "pricing_tier")},
+        "seating_sections": ("set", "seating_section"),
+        "venue_categories": ("set", "booking_category"),
+        "lat_sum": ("sum", "latitude"),
+        "lat_n": ("count", "latitude"),
+        "lon_sum": ("sum", "longitude"),
+        "lon_n": ("count", "longitude"),
+        "rating_sum": ("sum", "rating"),
+        "rating_n": ("count", "rating"),
+        "supports_pass_dining": ("any", "coalesce(pass_dining_voucher > 0, false)"),
+        "supports_pass_movies": ("any", "coalesce(pass_ticket_discount > 0, false)"),
+        "supports_pass_snacks": ("any", "coalesce(pass_snack_discount > 0, false)"),
+        "first_booking_date": ("min", "booking_date"),
+        "last_booking_date": ("max", "booking_date"),
+        "total_revenue": ("sum", "total_amount"),
+        "amount_n": ("count", "total_amount"),
+    },
+    {
+        "total_screens": Distinct("screen_number"),
+        "total_reviews": Distinct("booking_id", "rating IS NOT NULL"),
+        "total_bookings": Distinct("booking_id"),
+        "unique_customers": Distinct("customer_id"),
+    },
+    apart=True,
+)
 
 
-def dim_venue(bronze: DataFrame) -> DataFrame:
-    """One row per trimmed venue id: greatest attributes, offerings, flags and totals."""
-    rows = bronze.filter(X.present("venue_id")).select(
+def venue_rows(bronze: DataFrame) -> DataFrame:
+    return bronze.filter(X.present("venue_id")).select(
         X.trimmed("venue_id").alias("venue_id"),
         X.trimmed("venue_name").alias("venue_name"),
         X.trimmed("venue_type").alias("venue_type"),
@@ -157,42 +196,15 @@ def dim_venue(bronze: DataFrame) -> DataFrame:
         "venue_capacity", "screen_number", "latitude", "longitude", "rating", "booking_id", "booking_date",
         "total_amount", "pass_dining_voucher", "pass_ticket_discount", "pass_snack_discount",
     )
-    # Plain aggregates and distinct counts are computed apart and joined on
-    # the venue id: distinct counts expand each row once per counted column,
-    # and keeping the wide string maxima out of that expansion is cheaper.
-    plain = rows.groupBy("venue_id").agg(
-        F.max("venue_name").alias("venue_name"),
-        F.max("venue_type").alias("venue_type"),
-        F.max("venue_city").alias("venue_city"),
-        F.max("venue_state").alias("venue_state"),
-        F.max("venue_country").alias("venue_country"),
-        F.max("venue_capacity").alias("venue_capacity"),
-        _sorted_list("seating_section").alias("seating_sections"),
-        F.sum("latitude").alias("lat_sum"),
-        F.count("latitude").alias("lat_n"),
-        F.sum("longitude").alias("lon_sum"),
-        F.count("longitude").alias("lon_n"),
-        _sorted_list("booking_category").alias("venue_categories"),
-        F.max("pricing_tier").alias("pricing_tier"),
-        F.sum("rating").alias("rating_sum"),
-        F.count("rating").alias("rating_n"),
-        F.bool_or(X.positive("pass_dining_voucher")).alias("supports_pass_dining"),
-        F.bool_or(X.positive("pass_ticket_discount")).alias("supports_pass_movies"),
-        F.bool_or(X.positive("pass_snack_discount")).alias("supports_pass_snacks"),
-        F.min("booking_date").alias("first_booking_date"),
-        F.max("booking_date").alias("last_booking_date"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.count("total_amount").alias("amount_n"),
-    )
-    fl = X.Flags()
-    distinct_aggs = [
-        F.count_distinct("screen_number").alias("total_screens"),
-        fl.count_distinct("booking_id", F.col("rating").isNotNull(), "rated").alias("total_reviews"),
-        F.count_distinct("booking_id").alias("total_bookings"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-    ]
-    distinct = fl.apply(rows).groupBy("venue_id").agg(*distinct_aggs)
-    agg = plain.join(distinct, "venue_id")
+
+
+def dim_venue(bronze: DataFrame) -> DataFrame:
+    """One row per trimmed venue id: greatest attributes, offerings, flags and totals."""
+    return finish_venues(VENUE_STATS.of(venue_rows(bronze)))
+
+
+def finish_venues(agg: DataFrame) -> DataFrame:
+    agg = agg.withColumns({c: F.array_join(F.array_sort(c), ", ") for c in ("seating_sections", "venue_categories")})
     return agg.select(
         "venue_id", "venue_name", "venue_type", "venue_city", "venue_state", "venue_country",
         F.col("venue_capacity").cast("bigint").alias("venue_capacity"),
@@ -250,14 +262,13 @@ def customer_rows(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _latest_order():
-    """Latest row: booking date, then load time, then booking id; remaining ties
-    (equal keys, different content) go to the greatest attribute values, so the
-    pick never depends on the order rows arrive in."""
-    return F.struct("booking_date", "loaded_at", "booking_order_id", *_ATTR_NAMES)
+#: Latest row: booking date, then load time, then booking id; remaining ties
+#: (equal keys, different content) go to the greatest attribute values, so the
+#: pick never depends on the order rows arrive in.
+_LATEST_ORDER = ("booking_date", "loaded_at", "booking_order_id", *_ATTR_NAMES)
 
 
-def _finish_customers(df: DataFrame, change_reason: str) -> DataFrame:
+def finish_customers(df: DataFrame, change_reason: str) -> DataFrame:
     """Attach derived columns to one aggregated row per customer."""
     return df.select(
         "customer_id",
@@ -282,6 +293,18 @@ def _finish_customers(df: DataFrame, change_reason: str) -> DataFrame:
     )
 
 
+CUSTOMER_STATS = Stats(
+    "customer_id",
+    {
+        "latest": ("max", f"struct({', '.join(_LATEST_ORDER)})"),
+        "has_pass_subscription": ("any", "pass_subscription_id IS NOT NULL"),
+        "effective_date": ("min", "booking_date"),
+    },
+    {"bookings": Distinct("booking_id")},
+    apart=True,
+)
+
+
 def dim_customer_initial(bronze: DataFrame) -> DataFrame:
     """Backfill: one current version per customer from all bronze rows.
 
@@ -289,16 +312,7 @@ def dim_customer_initial(bronze: DataFrame) -> DataFrame:
     time, then booking id); the tier uses that row's lifetime value and the
     customer's distinct booking count.
     """
-    rows = customer_rows(bronze)
-    latest = rows.groupBy("customer_id").agg(
-        F.max_by(F.struct(*_ATTR_NAMES), _latest_order()).alias("latest"),
-        F.bool_or(F.col("pass_subscription_id").isNotNull()).alias("has_pass_subscription"),
-        F.min("booking_date").alias("effective_date"),
-    )
-    # The distinct count runs as its own aggregate (see dim_venue) and joins
-    # on the customer id, on which both sides are already partitioned.
-    counts = rows.groupBy("customer_id").agg(F.count_distinct("booking_id").alias("bookings"))
-    return _finish_customers(latest.join(counts, "customer_id"), "INITIAL_LOAD")
+    return finish_customers(CUSTOMER_STATS.of(customer_rows(bronze)), "INITIAL_LOAD")
 
 
 def new_customers_from_batch(batch: DataFrame) -> DataFrame:
@@ -313,7 +327,7 @@ def new_customers_from_batch(batch: DataFrame) -> DataFrame:
     group_keys = ("customer_id", *_ATTR_NAMES, "booking_date")
     groups = rows.groupBy(*group_keys).agg(
         F.bool_or(F.col("pass_subscription_id").isNotNull()).alias("group_has_pass"),
-        F.max(_latest_order()).alias("group_latest"),
+        F.max(F.struct(*_LATEST_ORDER)).alias("group_latest"),
     )
     counts = rows.groupBy("customer_id").agg(F.count_distinct("booking_id").alias("bookings"))
     picked = groups.groupBy("customer_id").agg(
@@ -326,7 +340,7 @@ def new_customers_from_batch(batch: DataFrame) -> DataFrame:
         F.col("latest.group_has_pass").alias("has_pass_subscription"),
         F.col("latest.booking_date").alias("effective_date"),
     )
-    return _finish_customers(staged, "NEW_CUSTOMER")
+    return finish_customers(staged, "NEW_CUSTOMER")
 
 
 def dim_customer_incremental(dim: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import exprs as X
 from ..functions.customer_rules import recency_status
 from .ranking import with_rank
+from .running import Distinct, Stats
 
 
 def _n() -> F.Column:
@@ -23,22 +24,15 @@ def _n() -> F.Column:
     return F.count_distinct("booking_id")
 
 
-def _bucket_counts(fl: X.Flags, cat: str = "booking_category") -> list:
-    c = F.col(cat)
-    return [
-        fl.count_distinct("booking_id", X.is_movie(c), "movie").alias("movie_bookings"),
-        fl.count_distinct("booking_id", X.is_dining(c), "dining").alias("dining_bookings"),
-        fl.count_distinct("booking_id", X.is_event(c), "event").alias("event_bookings"),
-    ]
-
-
-def _bucket_revenue(cat: str = "booking_category") -> list:
-    c = F.col(cat)
-    return [
-        X.sum_if("total_amount", X.is_movie(c)).alias("movie_revenue"),
-        X.sum_if("total_amount", X.is_dining(c)).alias("dining_revenue"),
-        X.sum_if("total_amount", X.is_event(c)).alias("event_revenue"),
-    ]
+_DINING = ", ".join(f"'{c}'" for c in X.DINING_CATEGORIES)
+#: SQL conditions of the category buckets; any other category is an event, a missing one is in none.
+IN_BUCKET = {
+    "movie": f"booking_category = '{X.MOVIE_CATEGORY}'",
+    "dining": f"booking_category IN ({_DINING})",
+    "event": f"booking_category NOT IN ('{X.MOVIE_CATEGORY}', {_DINING})",
+}
+BUCKET_BOOKINGS = {f"{name}_bookings": Distinct("booking_id", where) for name, where in IN_BUCKET.items()}
+BUCKET_REVENUE = {f"{name}_revenue": ("sum", f"CASE WHEN {where} THEN total_amount END") for name, where in IN_BUCKET.items()}
 
 
 # ---------------------------------------------------------------- customers
@@ -53,30 +47,39 @@ CUSTOMER_METRIC_COLUMNS = (
 )
 
 
+#: Per-customer booking figures, independent of ``as_of``.
+CUSTOMER_STATS = Stats(
+    "customer_id",
+    {
+        "lifetime_revenue": ("sum", "total_amount"),
+        "amount_n": ("count", "total_amount"),
+        "max_booking_value": ("max", "total_amount"),
+        "min_booking_value": ("min", "total_amount"),
+        "total_discounts_received": ("sum", "discount_applied"),
+        "discount_n": ("count", "discount_applied"),
+        "disc_both": ("sum", "CASE WHEN total_amount IS NOT NULL THEN discount_applied END"),
+        "gross_both": ("sum", "total_amount + discount_applied"),
+        "first_booking_date": ("min", "booking_date"),
+        "last_booking_date": ("max", "booking_date"),
+        "rating_sum": ("sum", "rating"),
+        "rating_n": ("count", "rating"),
+    },
+    {
+        "total_bookings": Distinct("booking_id"),
+        **BUCKET_BOOKINGS,
+        "unique_booking_days": Distinct("booking_date"),
+        "cancelled_bookings": Distinct("booking_id", "is_cancelled"),
+        "bookings_with_reviews": Distinct("booking_id", "rating IS NOT NULL"),
+    },
+)
+
+
+def customer_rows(facts: DataFrame) -> DataFrame:
+    return facts.filter(X.present("customer_id"))
+
+
 def customer_booking_stats(facts: DataFrame) -> DataFrame:
-    """Per-customer booking aggregates (independent of ``as_of``)."""
-    both = F.col("total_amount").isNotNull() & F.col("discount_applied").isNotNull()
-    fl = X.Flags()
-    aggs = [
-            _n().alias("total_bookings"),
-            *_bucket_counts(fl),
-            F.sum("total_amount").alias("lifetime_revenue"),
-            F.count("total_amount").alias("amount_n"),
-            F.max("total_amount").alias("max_booking_value"),
-            F.min("total_amount").alias("min_booking_value"),
-            F.sum("discount_applied").alias("total_discounts_received"),
-            F.count("discount_applied").alias("discount_n"),
-            F.sum(F.when(both, F.col("discount_applied"))).alias("disc_both"),
-            F.sum(F.when(both, F.col("total_amount") + F.col("discount_applied"))).alias("gross_both"),
-            F.min("booking_date").alias("first_booking_date"),
-            F.max("booking_date").alias("last_booking_date"),
-            F.count_distinct("booking_date").alias("unique_booking_days"),
-            fl.count_distinct("booking_id", F.col("is_cancelled"), "cancelled").alias("cancelled_bookings"),
-            F.sum("rating").alias("rating_sum"),
-            F.count("rating").alias("rating_n"),
-            fl.count_distinct("booking_id", F.col("rating").isNotNull(), "rated").alias("bookings_with_reviews"),
-    ]
-    return fl.apply(facts.filter(X.present("customer_id"))).groupBy("customer_id").agg(*aggs)
+    return CUSTOMER_STATS.of(customer_rows(facts))
 
 
 def finish_customer_metrics(customers: DataFrame, stats: DataFrame, as_of: dt.date) -> DataFrame:
@@ -132,24 +135,35 @@ _DAILY_SUMS = (
 )
 
 
+#: Figures per booking date.
+DAILY_STATS = Stats(
+    "booking_date",
+    {
+        "total_revenue": ("sum", "total_amount"),
+        "amount_n": ("count", "total_amount"),
+        "total_discounts": ("sum", "discount_applied"),
+        "total_convenience_fees": ("sum", "convenience_fee"),
+        **BUCKET_REVENUE,
+    },
+    {
+        "total_bookings": Distinct("booking_id"),
+        "unique_customers": Distinct("customer_id"),
+        **BUCKET_BOOKINGS,
+        "confirmed_bookings": Distinct("booking_id", "booking_status = 'CONFIRMED'"),
+        "cancelled_bookings": Distinct("booking_id", "is_cancelled"),
+        "successful_payments": Distinct("booking_id", "payment_status = 'SUCCESS'"),
+        "failed_payments": Distinct("booking_id", "payment_status = 'FAILED'"),
+    },
+)
+
+
+def calendar_rows(facts: DataFrame) -> DataFrame:
+    """Bookings on days that the calendar has."""
+    return facts.filter(F.col("booking_date_key").isNotNull())
+
+
 def daily_revenue_stats(facts: DataFrame) -> DataFrame:
-    """One row per booking date that has a calendar key."""
-    fl = X.Flags()
-    aggs = [
-        F.sum("total_amount").alias("total_revenue"),
-        F.count("total_amount").alias("amount_n"),
-        F.sum("discount_applied").alias("total_discounts"),
-        F.sum("convenience_fee").alias("total_convenience_fees"),
-        _n().alias("total_bookings"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        *_bucket_counts(fl),
-        *_bucket_revenue(),
-        fl.count_distinct("booking_id", F.col("booking_status") == "CONFIRMED", "confirmed").alias("confirmed_bookings"),
-        fl.count_distinct("booking_id", F.col("is_cancelled"), "cancelled").alias("cancelled_bookings"),
-        fl.count_distinct("booking_id", F.col("payment_status") == "SUCCESS", "success").alias("successful_payments"),
-        fl.count_distinct("booking_id", F.col("payment_status") == "FAILED", "failed").alias("failed_payments"),
-    ]
-    return fl.apply(facts.filter(F.col("booking_date_key").isNotNull())).groupBy("booking_date").agg(*aggs)
+    return DAILY_STATS.of(calendar_rows(facts))
 
 
 def revenue_days(calendar: DataFrame, first_day, as_of: dt.date) -> DataFrame:
@@ -207,29 +221,39 @@ VENUE_PERFORMANCE_COLUMNS = (
 )
 
 
+#: Booking figures per venue.
+VENUE_STATS = Stats(
+    "venue_id",
+    {
+        "total_revenue": ("sum", "total_amount"),
+        "amount_n": ("count", "total_amount"),
+        "total_tickets_sold": ("sum", "quantity"),
+        **BUCKET_REVENUE,
+        "first_booking_date": ("min", "booking_date"),
+        "last_booking_date": ("max", "booking_date"),
+        "rating_sum": ("sum", "rating"),
+        "rating_n": ("count", "rating"),
+        "pass_revenue": ("sum", "CASE WHEN has_pass_benefit THEN total_amount END"),
+    },
+    {
+        "total_bookings": Distinct("booking_id"),
+        "unique_customers": Distinct("customer_id"),
+        "days_with_bookings": Distinct("booking_date"),
+        **BUCKET_BOOKINGS,
+        "bookings_with_ratings": Distinct("booking_id", "rating IS NOT NULL"),
+        "high_rated": Distinct("booking_id", "rating >= 4"),
+        "cancelled_bookings": Distinct("booking_id", "is_cancelled"),
+        "pass_bookings": Distinct("booking_id", "has_pass_benefit"),
+    },
+)
+
+
+def venue_rows(facts: DataFrame) -> DataFrame:
+    return facts.filter(X.present("venue_id"))
+
+
 def venue_booking_stats(facts: DataFrame) -> DataFrame:
-    rated = F.col("rating").isNotNull()
-    fl = X.Flags()
-    aggs = [
-            _n().alias("total_bookings"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.count_distinct("booking_date").alias("days_with_bookings"),
-            F.sum("total_amount").alias("total_revenue"),
-            F.count("total_amount").alias("amount_n"),
-            F.sum("quantity").alias("total_tickets_sold"),
-            *_bucket_counts(fl),
-            *_bucket_revenue(),
-            F.min("booking_date").alias("first_booking_date"),
-            F.max("booking_date").alias("last_booking_date"),
-            F.sum("rating").alias("rating_sum"),
-            F.count("rating").alias("rating_n"),
-            fl.count_distinct("booking_id", rated, "rated").alias("bookings_with_ratings"),
-            fl.count_distinct("booking_id", F.col("rating") >= 4, "high").alias("high_rated"),
-            fl.count_distinct("booking_id", F.col("is_cancelled"), "cancelled").alias("cancelled_bookings"),
-            fl.count_distinct("booking_id", F.col("has_pass_benefit"), "pass").alias("pass_bookings"),
-            X.sum_if("total_amount", F.col("has_pass_benefit")).alias("pass_revenue"),
-    ]
-    return fl.apply(facts.filter(X.present("venue_id"))).groupBy("venue_id").agg(*aggs)
+    return VENUE_STATS.of(venue_rows(facts))
 
 
 VENUE_ATTRS = ("venue_id", "venue_name", "venue_type", "venue_city", "venue_capacity", "venue_rating", "total_reviews")
