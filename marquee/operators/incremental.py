@@ -1,20 +1,8 @@
-"""Incremental maintenance of silver and gold tables after a bronze append.
+"""The latest version of each booking.
 
-Each step takes the stored state of a table and one batch of new bronze
-rows and returns the new state; the result equals a full rebuild over all
-rows. Only keys the batch touches are recomputed:
-
-* the booking fact is row-local: only the batch's rows are transformed and
-  they form the slice of that batch. The jobs keep the slices as an
-  append-only log (``TableStore.append_batch``), written once per batch id;
-  ``apply_fact_batch`` does the same for a fact held as one table. Either
-  way, replaying a batch changes nothing;
-* marts keep per-key aggregates as their state (sums, counts and the inputs
-  of every mean), recompute the touched keys from the fact, and re-derive
-  the ``as_of``-dependent columns of every key, which is one cheap
-  projection per key;
-* the latest-version table keeps, per booking id, the greatest row by load
-  time, file and content, which is a commutative merge.
+Per booking id the greatest row by load time, file and content stays, which is
+a commutative merge: however rows are split into batches, the result is the
+same.
 """
 
 from __future__ import annotations
@@ -24,90 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import exprs as X
-from . import dimensions as D
-from . import marts as M
-from .facts import FACT_BOOKING_COLUMNS, fact_bookings
-
-BATCH_COL = "_batch_id"
-
-
-# ---------------------------------------------------------------- fact slices
-
-
-def fact_slice(batch: DataFrame, batch_id: str, cal_start: dt.date, cal_end: dt.date) -> DataFrame:
-    """The booking fact rows of one bronze batch, tagged with the batch id."""
-    return fact_bookings(batch, cal_start, cal_end).withColumn(BATCH_COL, F.lit(batch_id))
-
-
-def apply_fact_batch(state: DataFrame, batch_slice: DataFrame) -> DataFrame:
-    """Replace the slice of the batch's id in the stored fact with the new slice."""
-    batch_ids = batch_slice.select(BATCH_COL).distinct()
-    return state.join(F.broadcast(batch_ids), BATCH_COL, "left_anti").unionByName(batch_slice)
-
-
-def fact_output(state: DataFrame) -> DataFrame:
-    return state.select(*FACT_BOOKING_COLUMNS)
-
-
-# ---------------------------------------------------------------- keyed recompute
-
-
-def _replace_keys(state: DataFrame, recomputed: DataFrame, touched: DataFrame, key: str) -> DataFrame:
-    return state.join(touched, key, "left_anti").unionByName(recomputed.select(*state.columns))
-
-
-def apply_revenue_daily_batch(
-    stats: DataFrame, facts: DataFrame, batch_slice: DataFrame, month_col: str | None = None
-) -> DataFrame:
-    """New per-day aggregates: the batch's booking days recomputed from the fact.
-
-    With ``month_col`` naming the fact's month partition column, the fact is
-    first cut to the months the batch touches (a list bounded by the calendar,
-    so the scan reads only those partitions), then to the touched days.
-    """
-    touched = batch_slice.filter(F.col("booking_date_key").isNotNull()).select("booking_date").distinct()
-    if month_col is not None:
-        months = [r[0] for r in touched.select(F.date_format("booking_date", "yyyy-MM")).distinct().collect()]
-        facts = facts.filter(F.col(month_col).isin(months))
-    recomputed = M.daily_revenue_stats(facts.join(touched, "booking_date", "left_semi"))
-    return _replace_keys(stats, recomputed, touched, "booking_date")
-
-
-def apply_venue_batch(
-    venue_rows: DataFrame, venue_stats: DataFrame, bronze: DataFrame, facts: DataFrame, batch: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Recompute the venue dimension rows and booking aggregates of touched venues."""
-    touched = batch.filter(X.present("venue_id")).select(X.trimmed("venue_id").alias("venue_id")).distinct()
-    touched_bronze = bronze.withColumn("_vid", X.trimmed("venue_id")).join(
-        touched.withColumnRenamed("venue_id", "_vid"), "_vid", "left_semi"
-    ).drop("_vid")
-    new_rows = _replace_keys(venue_rows, D.dim_venue(touched_bronze), touched, "venue_id")
-    new_stats = _replace_keys(
-        venue_stats, M.venue_booking_stats(facts.join(touched, "venue_id", "left_semi")), touched, "venue_id"
-    )
-    return new_rows, new_stats
-
-
-def apply_customer_batch(
-    customers: DataFrame, customer_stats: DataFrame, bronze: DataFrame, facts: DataFrame, batch: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Recompute dimension rows and booking aggregates of customers in the batch."""
-    touched = batch.filter(X.present("user_id")).select(X.trimmed("user_id").alias("customer_id")).distinct()
-    touched_bronze = bronze.withColumn("customer_id", X.trimmed("user_id")).join(
-        touched, "customer_id", "left_semi"
-    ).drop("customer_id")
-    new_customers = _replace_keys(customers, D.dim_customer_initial(touched_bronze), touched, "customer_id")
-    new_stats = _replace_keys(
-        customer_stats,
-        M.customer_booking_stats(facts.join(touched, "customer_id", "left_semi")),
-        touched,
-        "customer_id",
-    )
-    return new_customers, new_stats
-
-
-# ---------------------------------------------------------------- latest version per booking
+from .facts import fact_bookings
 
 ORDER_COLUMNS = ("loaded_at", "source_file")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import pct
 from ..sources.landing import bronze_batch_load, failing_fields, line_errors, normalize_field, parse_lines
+from ..sources.schema import BRONZE_COLUMNS
 
 STATUS_NEW = "NEW"
 STATUS_REMEDIATED = "REMEDIATED"
@@ -53,57 +54,55 @@ def quarantine_split(landed: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame,
         F.lit(STATUS_NEW).alias("status"),
         F.lit(run_ts).cast("timestamp").alias("quarantined_at"),
         "fields",
+        F.array().cast("array<string>").alias("fixed_columns"),
         "landed_at",
     )
     return good, quarantined
 
 
 def latest_fixes(fixes: DataFrame) -> DataFrame:
-    """Per line, a map of field number to its most recent fixed value."""
-    per_field = fixes.groupBy("source_file", "line_number", "field_number").agg(
-        F.max_by("new_value", F.struct("fixed_at", "fixed_by")).alias("new_value")
+    """Per line, a map of field number to its most recent fixed value (of equally recent ones the greatest)."""
+    per_field = fixes.where(F.col("field_number").between(1, len(BRONZE_COLUMNS))).groupBy("source_file", "line_number", "field_number").agg(
+        F.max_by("new_value", F.struct("fixed_at", "new_value")).alias("new_value")
     )
     return per_field.groupBy("source_file", "line_number").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("field_number").cast("int"), "new_value"))).alias("fixes")
     )
 
 
-def quarantine_remediate(quarantined: DataFrame, fixes: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Apply fixes to quarantined lines and validate them again.
+def quarantine_remediate(quarantined: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Quarantined lines with all fixes applied to their fields, validated again.
 
-    Returns ``(reloaded_bronze_rows, quarantine_with_status)``: REMEDIATED
-    lines now pass and are loaded; STILL_INVALID had a fix but still fail; NEW
-    had no fix. A fix with an empty value sets the field to NULL.
+    REMEDIATED lines now pass (``bronze_batch_load`` types them), STILL_INVALID
+    ones had a fix but fail, NEW ones had none. ``fixed_columns`` names the
+    columns that fixes replaced. A fix with an empty value sets the field to
+    NULL. Fixes apply to the fields of ``line_text``, so repeating the step with
+    more fixes gives the same as applying all of them at once.
     """
-    per_line = latest_fixes(fixes)
-    j = quarantined.join(per_line, LINE_KEY, "left")
+    lines = parse_lines(quarantined.drop("status", "fixed_columns")).join(latest_fixes(fixes), LINE_KEY, "left")
+    fixed = F.transform(
+        "fields",
+        lambda x, i: F.when(
+            F.map_contains_key(F.col("fixes"), i + 1), normalize_field(F.element_at(F.col("fixes"), i + 1))
+        ).otherwise(x),
+    )
+    names = F.array(*[F.lit(c) for c in BRONZE_COLUMNS])
+    touched = F.array_sort(F.transform(F.map_keys("fixes"), lambda n: F.element_at(names, n)))
     has_fix = F.col("fixes").isNotNull()
-    fixed = F.when(
-        has_fix,
-        F.transform(
-            "fields",
-            lambda x, i: F.when(
-                F.map_contains_key(F.col("fixes"), i + 1), normalize_field(F.element_at(F.col("fixes"), i + 1))
-            ).otherwise(x),
-        ),
-    ).otherwise(F.col("fields"))
-    j = j.withColumn("fields", fixed).withColumn("has_fix", has_fix).drop("fixes")
-    fixed_lines = j.filter(F.col("has_fix"))
-    new_errs = line_errors(fixed_lines, LINE_KEY).select(*LINE_KEY, F.col("errors").alias("new_errors"))
-    j = j.join(new_errs, LINE_KEY, "left")
+    lines = lines.select(
+        *[c for c in quarantined.columns if c not in ("fields", "status", "fixed_columns")],
+        F.when(has_fix, fixed).otherwise(F.col("fields")).alias("fields"),
+        F.coalesce(touched, F.array().cast("array<string>")).alias("fixed_columns"),
+    )
+    left = line_errors(lines.where(F.size("fixed_columns") > 0), LINE_KEY).select(*LINE_KEY, F.col("errors").alias("left"))
+    is_fixed = F.size("fixed_columns") > 0
+    errors = F.when(is_fixed, F.coalesce("left", F.array().cast("array<string>"))).otherwise(F.col("errors"))
     status = (
-        F.when(~F.col("has_fix"), F.lit(STATUS_NEW))
-        .when(F.col("new_errors").isNull(), F.lit(STATUS_REMEDIATED))
+        F.when(~is_fixed, F.lit(STATUS_NEW))
+        .when(F.col("left").isNull(), F.lit(STATUS_REMEDIATED))
         .otherwise(F.lit(STATUS_STILL_INVALID))
     )
-    j = j.withColumn("status", status).withColumn(
-        "errors",
-        F.when(F.col("has_fix"), F.coalesce(F.col("new_errors"), F.array().cast("array<string>"))).otherwise(
-            F.col("errors")
-        ),
-    )
-    reloaded = bronze_batch_load(j.filter(F.col("status") == STATUS_REMEDIATED), run_ts)
-    return reloaded, j.drop("new_errors", "has_fix")
+    return lines.join(left, LINE_KEY, "left").withColumns({"errors": errors, "status": status}).select(*quarantined.columns)
 
 
 def quarantine_summary(remediated: DataFrame) -> DataFrame:

@@ -97,5 +97,6 @@ class Stats:
 
     def merged(self, totals: DataFrame) -> DataFrame:
         """The figures of all batches in a log of totals; the same as ``of`` over all their rows."""
-        plain = [KINDS[kind][1](name).alias(name) for name, (kind, _) in self.plain.items()]
-        return totals.groupBy(self.key).agg(*plain, *[F.sum(name).alias(name) for name in self.distinct])
+        merge = {name: KINDS[kind][1] for name, (kind, _) in self.plain.items()} | dict.fromkeys(self.distinct, F.sum)
+        # Sums of sums would get ever wider types.
+        return totals.groupBy(self.key).agg(*[f(name).cast(totals.schema[name].dataType).alias(name) for name, f in merge.items()])

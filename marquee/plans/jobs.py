@@ -29,8 +29,10 @@ from ..operators import scd2 as S
 from ..operators.cleaning import standardize_category
 from ..params import DEFAULT, RunParams
 from ..sources import tables
+from . import updates as U
 from .silver import Silver
 from .storage import TableStore
+from .warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +49,11 @@ def _scratch_store(spark: SparkSession, store: TableStore | None, job: str) -> T
     return TableStore(spark, f"{base.root.rstrip('/')}/_runs/{job}-{uuid.uuid4().hex[:12]}")
 
 
+def _own_warehouse(spark: SparkSession, warehouse: Warehouse | None, job: str) -> Warehouse:
+    """The given warehouse, to continue from; else a new one for a job that starts from a state it builds itself."""
+    return warehouse or Warehouse(spark, _scratch_store(spark, None, job).root)
+
+
 def _stored(spark, store, df: DataFrame, name: str) -> DataFrame:
     """``df`` written once, for a report that reads it several times."""
     return _scratch_store(spark, store, name).replace(df, name)
@@ -78,17 +85,21 @@ def build_dim_customer_initial(spark, data_dir, params: RunParams = DEFAULT, sto
     return out
 
 
-def build_dim_customer_incremental(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
-    """Initial load from rows before the cutoff, then the batch from the cutoff on."""
-    bronze = tables.bronze(spark, data_dir)
-    cutoff = F.lit(params.batch_cutoff).cast("timestamp_ntz")
-    st = _scratch_store(spark, store, "dim_customer")
-    dim = st.replace(D.dim_customer_initial(bronze.filter(F.col("loaded_at") < cutoff)), "dim_customer")
-    new_dim, inserted = D.dim_customer_incremental(dim, bronze.filter(F.col("loaded_at") >= cutoff))
-    before = st.last_rows["dim_customer"]
-    out = st.replace(new_dim, "dim_customer")
-    log.info("dim_customer incremental load: %d rows inserted", st.last_rows["dim_customer"] - before)
-    return out
+def build_dim_customer_incremental(spark, data_dir, params: RunParams = DEFAULT, warehouse=None) -> DataFrame:
+    """Initial load from rows before the cutoff; then only the customers first seen in the later batch are added."""
+    w = _own_warehouse(spark, warehouse, "dim_customer")
+    for name, rows in _batches(spark, data_dir, params):
+        with w.change() as c:
+            if not c.missing("dim_customer", [name]):
+                continue
+            if "dim_customer" in c:
+                _, new = D.dim_customer_incremental(c.read("dim_customer"), rows)
+            else:
+                new = D.dim_customer_initial(rows)
+            before = c.rows("dim_customer")
+            c.append("dim_customer", new.select(*D.CUSTOMER_COLUMNS), sources=[name])
+            log.info("dim_customer: %d rows inserted", c.rows("dim_customer") - before)
+    return w.tables().read("dim_customer")
 
 
 def build_dim_pass_plan(spark, data_dir, params: RunParams = DEFAULT, store=None, price_updates=None) -> DataFrame:
@@ -494,31 +505,46 @@ def load_validation(spark, data_dir, params: RunParams = DEFAULT) -> DataFrame:
     return Q.load_validation(tables.landed_lines(spark, data_dir))
 
 
-def quarantine_split(
-    spark, data_dir, params: RunParams = DEFAULT, store=None, run_ts=None, batch_id: int | None = None
-) -> DataFrame:
-    """Append loadable lines to the bronze batch table and quarantine the rest.
+QUARANTINE_COLUMNS = ("source_file", "line_number", "line_text", "errors", "status", "quarantined_at")
+REMEDIATION_COLUMNS = ("source_file", "line_number", "line_text", "fields", "fixed_columns", "errors", "status")
+
+
+def _load_landed(change: Change, spark, data_dir, run_ts) -> None:
+    if tables.BRONZE not in change:
+        change.adopt(tables.BRONZE, tables.table_path(data_dir, tables.BRONZE))
+    U.load_lines(change, tables.landed_lines(spark, data_dir), run_ts)
+
 
-    Both tables only grow. ``batch_id`` names the landed batch, and a repeated
-    call with the same id adds nothing; by default it is the run's time in
-    microseconds. The quarantine is written last, so a batch found there is complete.
-    Returns the lines that this batch put into quarantine.
+def quarantine_split(spark, data_dir, params: RunParams = DEFAULT, warehouse=None, run_ts=None) -> DataFrame:
+    """Load landed files into the warehouse's bronze table and quarantine the lines that fail.
+
+    Both happen in one change, and each file is loaded once, however often the
+    job runs. Returns the lines in quarantine.
+    """
+    w = _own_warehouse(spark, warehouse, "quarantine_split")
+    with w.change() as c:
+        _load_landed(c, spark, data_dir, run_ts or dt.datetime.now())
+    return w.tables().read(U.QUARANTINE).select(*QUARANTINE_COLUMNS)
+
+
+def quarantine_remediate(spark, data_dir, params: RunParams = DEFAULT, warehouse=None, run_ts=None) -> DataFrame:
+    """Apply manual fixes to quarantined lines and load those that pass now into bronze, once.
+
+    Files that landed since the last run are loaded first. Returns all lines
+    that are or were in quarantine, with their fields and status after fixing.
     """
     run_ts = run_ts or dt.datetime.now()
-    batch_id = int(run_ts.timestamp() * 1_000_000) if batch_id is None else batch_id
-    good, bad = Q.quarantine_split(tables.landed_lines(spark, data_dir), run_ts)
-    st = _store(spark, store)
-    st.append_batch(good, "bronze_landed", batch_id)
-    st.append_batch(bad, "quarantine", batch_id)
-    out = st.read_batch("quarantine", batch_id)
-    return out.select("source_file", "line_number", "line_text", "errors", "status", "quarantined_at")
+    w = _own_warehouse(spark, warehouse, "quarantine_remediate")
+    with w.change() as c:
+        _load_landed(c, spark, data_dir, run_ts)
+        U.repair_lines(c, tables.row_fixes(spark, data_dir), run_ts)
+    now = w.tables()
+    return now.read(U.QUARANTINE).unionByName(now.read(U.REPAIRED)).select(*REMEDIATION_COLUMNS)
 
 
 def _remediated(spark, data_dir, run_ts=None) -> DataFrame:
-    run_ts = run_ts or dt.datetime.now()
-    _, bad = Q.quarantine_split(tables.landed_lines(spark, data_dir), run_ts)
-    _, out = Q.quarantine_remediate(bad, tables.row_fixes(spark, data_dir), run_ts)
-    return out
+    _, bad = Q.quarantine_split(tables.landed_lines(spark, data_dir), run_ts or dt.datetime.now())
+    return Q.quarantine_remediate(bad, tables.row_fixes(spark, data_dir))
 
 
 def quarantine_summary(spark, data_dir, params: RunParams = DEFAULT) -> DataFrame:
@@ -543,79 +569,97 @@ def quarantine_aging(spark, data_dir, params: RunParams = DEFAULT, as_of: dt.dat
 def _split(spark, data_dir, params):
     bronze = tables.bronze(spark, data_dir)
     cutoff = F.lit(params.batch_cutoff).cast("timestamp_ntz")
-    return bronze, bronze.filter(F.col("loaded_at") < cutoff), bronze.filter(F.col("loaded_at") >= cutoff)
+    return bronze.filter(F.col("loaded_at") < cutoff), bronze.filter(F.col("loaded_at") >= cutoff)
 
 
-def _fact_log(spark, store, params, old: DataFrame, batch: DataFrame) -> DataFrame:
-    """The booking fact kept as an append-only log of per-batch slices.
+def _batches(spark, data_dir, params):
+    """(name, bronze rows) of the rows before the cutoff and of those from it on."""
+    old, new = _split(spark, data_dir, params)
+    return (f"before {params.batch_cutoff}", old), (f"from {params.batch_cutoff}", new)
+
+
+def incremental_fact_bookings(spark, data_dir, params: RunParams = DEFAULT, warehouse=None) -> DataFrame:
+    """Fact from rows before the cutoff, then the later batch appended as a part of its own."""
+    w = _own_warehouse(spark, warehouse, "fact_bookings")
+    for name, rows in _batches(spark, data_dir, params):
+        add_bookings(w, name, rows, params)
+    return w.tables().read("fact_bookings").select(*FX.FACT_BOOKING_COLUMNS)
+
+
+def add_bookings(w: Warehouse, batch: str, bronze_rows: DataFrame, params: RunParams) -> None:
+    """Append a batch of bronze rows to the booking fact; a batch that is there already changes nothing."""
+    with w.change() as c:
+        if c.missing("fact_bookings", [batch]):
+            c.append("fact_bookings", _with_month(FX.fact_bookings(bronze_rows, *_cal(params))), [FACT_PARTITION], sources=[batch])
+
+
+def add_daily_revenue(w: Warehouse, batch: str, bronze_rows: DataFrame, params: RunParams) -> None:
+    """Bring the figures behind the daily revenue mart up to date from one batch of bronze rows."""
+    facts = FX.fact_bookings(bronze_rows, *_cal(params))
+    with w.change() as c:
+        if c.missing("first_days", [batch]):
+            U.add_to_figures(c, "gold_revenue_daily", M.DAILY_STATS, M.calendar_rows(facts), [batch])
+            c.append("first_days", facts.agg(F.min("booking_date").alias("day")), sources=[batch])
+
+
+def add_venue_figures(w: Warehouse, batch: str, bronze_rows: DataFrame, params: RunParams) -> None:
+    facts = FX.fact_bookings(bronze_rows, *_cal(params))
+    with w.change() as c:
+        if c.missing("dim_venue_totals", [batch]):
+            U.add_to_figures(c, "dim_venue", D.VENUE_STATS, D.venue_rows(bronze_rows), [batch])
+            U.add_to_figures(c, "gold_venue_performance", M.VENUE_STATS, M.venue_rows(facts), [batch])
+
+
+def add_customer_figures(w: Warehouse, batch: str, bronze_rows: DataFrame, params: RunParams) -> None:
+    facts = FX.fact_bookings(bronze_rows, *_cal(params))
+    with w.change() as c:
+        if c.missing("dim_customer_totals", [batch]):
+            U.add_to_figures(c, "dim_customer", D.CUSTOMER_STATS, D.customer_rows(bronze_rows), [batch])
+            U.add_to_figures(c, "gold_customer_metrics", M.CUSTOMER_STATS, M.customer_rows(facts), [batch])
+
+
+def _daily_revenue(c, calendar: DataFrame, params: RunParams) -> DataFrame:
+    days = M.revenue_days(calendar, c.read("first_days").agg(F.min("day")).scalar(), params.as_of)
+    return M.finish_revenue_daily(days, U.figures(c, "gold_revenue_daily", M.DAILY_STATS))
+
+
+def incremental_revenue_daily(spark, data_dir, params: RunParams = DEFAULT, warehouse=None) -> DataFrame:
+    """Daily revenue kept current: the later batch adds to the days it touches, and no earlier row is read again."""
+    w = _own_warehouse(spark, warehouse, "gold_revenue_daily")
+    for name, rows in _batches(spark, data_dir, params):
+        add_daily_revenue(w, name, rows, params)
+    with w.change() as c:
+        c.replace("gold_revenue_daily", _daily_revenue(c, Silver(spark, data_dir, params).calendar, params))
+    return w.tables().read("gold_revenue_daily")
 
-    The rows before the cutoff form batch 0 and the later rows batch 1; each
-    slice is written once (a replayed batch id adds nothing), month by month,
-    and only the batch's own rows are transformed. The log read back is the
-    fact over all rows.
-    """
-    for batch_id, rows in ((0, old), (1, batch)):
-        store.append_batch(_with_month(FX.fact_bookings(rows, *_cal(params))), "fact_bookings", batch_id,
-                           partition_by=[FACT_PARTITION])
-    return store.read_batches("fact_bookings")
-
-
-def incremental_fact_bookings(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
-    """Fact from rows before the cutoff, then the later batch appended as its own slice."""
-    _, old, batch = _split(spark, data_dir, params)
-    st = _scratch_store(spark, store, "fact_bookings")
-    return _fact_log(spark, st, params, old, batch).select(*FX.FACT_BOOKING_COLUMNS)
-
-
-def incremental_revenue_daily(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
-    """Daily aggregates from rows before the cutoff; the batch's days recomputed afterwards."""
-    bronze, old, batch = _split(spark, data_dir, params)
-    st = _scratch_store(spark, store, "gold_revenue_daily")
-    st.append_batch(_with_month(FX.fact_bookings(old, *_cal(params))), "fact_bookings", 0,
-                    partition_by=[FACT_PARTITION])
-    stats = st.replace(M.daily_revenue_stats(st.read_batches("fact_bookings")), "gold_revenue_daily_state")
-    facts = _fact_log(spark, st, params, old, batch)
-    batch_slice = FX.fact_bookings(batch, *_cal(params))
-    new_stats = st.replace(
-        INC.apply_revenue_daily_batch(stats, facts, batch_slice, month_col=FACT_PARTITION), "gold_revenue_daily_state"
-    )
-    cal = Silver(spark, data_dir, params).calendar
-    first_day = facts.select(F.min("booking_date")).scalar()
-    days = M.revenue_days(cal, first_day, params.as_of)
-    return st.replace(M.finish_revenue_daily(days, new_stats), "gold_revenue_daily")
-
-
-def incremental_venue_performance(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
-    bronze, old, batch = _split(spark, data_dir, params)
-    st = _scratch_store(spark, store, "gold_venue_performance")
-    st.append_batch(_with_month(FX.fact_bookings(old, *_cal(params))), "fact_bookings", 0,
-                    partition_by=[FACT_PARTITION])
-    rows = st.replace(D.dim_venue(old), "dim_venue")
-    stats = st.replace(M.venue_booking_stats(st.read_batches("fact_bookings")), "gold_venue_performance_state")
-    facts = _fact_log(spark, st, params, old, batch)
-    new_rows, new_stats = INC.apply_venue_batch(rows, stats, bronze, facts, batch)
-    new_rows = st.replace(new_rows, "dim_venue")
-    new_stats = st.replace(new_stats, "gold_venue_performance_state")
-    return st.replace(M.finish_venue_performance(new_rows, new_stats, params.as_of), "gold_venue_performance")
-
-
-def incremental_customer_metrics(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
-    bronze, old, batch = _split(spark, data_dir, params)
-    st = _scratch_store(spark, store, "gold_customer_metrics")
-    st.append_batch(_with_month(FX.fact_bookings(old, *_cal(params))), "fact_bookings", 0,
-                    partition_by=[FACT_PARTITION])
-    customers = st.replace(D.dim_customer_initial(old), "dim_customer")
-    stats = st.replace(M.customer_booking_stats(st.read_batches("fact_bookings")), "gold_customer_metrics_state")
-    facts = _fact_log(spark, st, params, old, batch)
-    new_customers, new_stats = INC.apply_customer_batch(customers, stats, bronze, facts, batch)
-    new_customers = st.replace(new_customers, "dim_customer")
-    new_stats = st.replace(new_stats, "gold_customer_metrics_state")
-    return st.replace(M.finish_customer_metrics(new_customers, new_stats, params.as_of), "gold_customer_metrics")
+
+def incremental_venue_performance(spark, data_dir, params: RunParams = DEFAULT, warehouse=None) -> DataFrame:
+    """Venue performance kept current from each batch's own rows."""
+    w = _own_warehouse(spark, warehouse, "gold_venue_performance")
+    for name, rows in _batches(spark, data_dir, params):
+        add_venue_figures(w, name, rows, params)
+    with w.change() as c:
+        venues = D.finish_venues(U.figures(c, "dim_venue", D.VENUE_STATS))
+        stats = U.figures(c, "gold_venue_performance", M.VENUE_STATS)
+        c.replace("gold_venue_performance", M.finish_venue_performance(venues, stats, params.as_of))
+    return w.tables().read("gold_venue_performance")
+
+
+def incremental_customer_metrics(spark, data_dir, params: RunParams = DEFAULT, warehouse=None) -> DataFrame:
+    """Customer metrics kept current from each batch's own rows."""
+    w = _own_warehouse(spark, warehouse, "gold_customer_metrics")
+    for name, rows in _batches(spark, data_dir, params):
+        add_customer_figures(w, name, rows, params)
+    with w.change() as c:
+        customers = D.finish_customers(U.figures(c, "dim_customer", D.CUSTOMER_STATS), "INITIAL_LOAD")
+        stats = U.figures(c, "gold_customer_metrics", M.CUSTOMER_STATS)
+        c.replace("gold_customer_metrics", M.finish_customer_metrics(customers, stats, params.as_of))
+    return w.tables().read("gold_customer_metrics")
 
 
 def booking_current_state(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
     """Latest version per booking id: state from rows before the cutoff, batch merged in."""
-    _, old, batch = _split(spark, data_dir, params)
+    old, batch = _split(spark, data_dir, params)
     st = _scratch_store(spark, store, "booking_current_state")
     state = st.replace(INC.latest_rows(INC.current_state_rows(old, *_cal(params))), "booking_current_state")
     merged = INC.upsert_latest(state, INC.current_state_rows(batch, *_cal(params)))
@@ -646,75 +690,139 @@ def _run_waves(waves):
                 f.result()
 
 
-def refresh_root(store: TableStore) -> str:
-    return f"{store.root.rstrip('/')}/refresh"
+def _catalogue_tables(put, s: Silver) -> list:
+    return [
+        put("dim_date", lambda: s.calendar),
+        put("dim_pass_plan", lambda: s.pass_plans),
+        put("dim_pass_benefit_type", lambda: s.benefit_types),
+    ]
 
 
-def latest_refresh(spark: SparkSession, store: TableStore | None = None) -> TableStore | None:
-    """The store of the newest refresh whose manifest committed, or None."""
-    base = _store(spark, store)
-    runs = TableStore(spark, refresh_root(base))
-    committed = [r for r in runs.children() if TableStore(spark, f"{runs.root}/{r}").exists("_manifest")]
-    return TableStore(spark, f"{runs.root}/{max(committed)}") if committed else None
+def _marts_from_facts(c: Change, put, params: RunParams) -> list:
+    """Waves of tables that are computed from the stored fact and dimensions."""
+    facts = lambda: c.read("fact_bookings").drop(FACT_PARTITION)
+    table = c.read
+    return [
+        [
+            put("fact_pass_subscription",
+                lambda: FX.fact_pass_subscription(facts(), FX.plan_constants(table("dim_pass_plan")), params.as_of)),
+            put("gold_movie_analytics", lambda: M.gold_movie_analytics(table("dim_movie"), facts(), table("dim_customer"))),
+            put("gold_booking_trends",
+                lambda: M.gold_booking_trends(facts(), table("dim_date"), table("dim_customer"), *_cal(params))),
+            put("gold_customer_cohorts", lambda: M.gold_customer_cohorts(table("dim_customer"), facts())),
+            put("gold_pass_daily_kpis",
+                lambda: PM.gold_pass_daily_kpis(table("dim_date"), facts(), params.as_of, *_cal(params))),
+        ],
+        [
+            put("fact_benefit_redemption",
+                lambda: FX.fact_benefit_redemption(facts(), table("fact_pass_subscription"), table("dim_pass_benefit_type"))),
+        ],
+        [
+            put("gold_pass_performance",
+                lambda: PM.gold_pass_performance(
+                    table("fact_pass_subscription"), table("fact_benefit_redemption"), facts(), table("dim_customer"),
+                    params.as_of)),
+        ],
+    ]
 
 
-def full_refresh(spark, data_dir, params: RunParams = DEFAULT, store=None) -> DataFrame:
-    """Rebuild every dimension, fact and mart in dependency order, as one atomic refresh.
+def _putter(c: Change):
+    def put(name, make, *partitioning, sources=()):
+        return lambda: c.replace(name, make(), *partitioning, sources=sources)
 
-    All tables of a run are written under the run's own folder; downstream
-    tables read the written versions of their inputs, so each stage starts
-    from stored data. The run becomes visible only when its manifest (table
-    names and row counts) commits last: a failed run leaves the previous
-    refresh current and unchanged, and readers never see a partial refresh.
-    Independent tables of a stage are written concurrently.
-    """
-    base = _store(spark, store)
-    run_id = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
-    st = TableStore(spark, f"{refresh_root(base)}/{run_id}")
-    s = Silver(spark, data_dir, params)
-    w: dict[str, DataFrame] = {}
+    return put
 
-    def put(name, make, partition_by=None):
-        def go():
-            w[name] = st.replace(make(), name, partition_by)
 
-        return go
+def full_refresh(spark, data_dir, params: RunParams = DEFAULT, warehouse=None) -> DataFrame:
+    """Rebuild every dimension, fact and mart in dependency order, as one change of the warehouse.
+
+    Bronze is the folder's table; whatever a warehouse held before is replaced.
+    Downstream tables read the written versions of their inputs. Readers see the
+    new tables all at once when the last is written, and a failed run leaves the
+    previous ones as they were. Independent tables are written concurrently.
+    """
+    w = warehouse or Warehouse(spark)
+    s = Silver(spark, data_dir, params)
+    with w.change() as c:
+        for name in list(c.tables):
+            c.drop(name)
+        c.adopt(tables.BRONZE, tables.table_path(data_dir, tables.BRONZE))
+        put = _putter(c)
+        facts = lambda: c.read("fact_bookings").drop(FACT_PARTITION)
+        first, *later = _marts_from_facts(c, put, params)
+        _run_waves([
+            [
+                *_catalogue_tables(put, s),
+                put("dim_movie", lambda: s.movies),
+                put("dim_venue", lambda: s.venues),
+                put("dim_customer", lambda: s.customers),
+                put("fact_bookings", lambda: _with_month(s.facts), [FACT_PARTITION], sources=c.parts(tables.BRONZE)),
+            ],
+            [
+                *first,
+                put("gold_customer_metrics", lambda: M.gold_customer_metrics(c.read("dim_customer"), facts(), params.as_of)),
+                put("gold_revenue_daily", lambda: M.gold_revenue_daily(c.read("dim_date"), facts(), params.as_of, *_cal(params))),
+                put("gold_venue_performance", lambda: M.gold_venue_performance(c.read("dim_venue"), facts(), params.as_of)),
+            ],
+            *later,
+        ])
+    counts = [(name, c.rows(name)) for name in SILVER_AND_GOLD]
+    return spark.createDataFrame(counts, "table_name string, rows bigint").coalesce(1)
+
+
+def warehouse_update(spark, data_dir, params: RunParams = DEFAULT, warehouse=None, run_ts=None) -> DataFrame:
+    """Load newly landed files and bring every table of the warehouse up to date, as one change.
+
+    Continues from the tables of the last run (``full_refresh`` where there are
+    none yet). Dimensions, customer metrics, daily revenue and venue performance
+    take up only what is new in bronze; their logs are set up by the first
+    update. The other marts depend on attributes that may change for old
+    bookings too, and are computed from the stored fact. Without anything new
+    nothing changes. Returns each table's rows before and after.
+    """
+    w = _own_warehouse(spark, warehouse, "warehouse_update")
+    if "fact_bookings" not in w.tables():
+        full_refresh(spark, data_dir, params, w)
+    before = w.tables()
+    with w.change() as c:
+        U.load_lines(c, tables.landed_lines(spark, data_dir), run_ts or dt.datetime.now())
+        new = c.missing("fact_bookings", c.parts(tables.BRONZE))
+        if new:
+            _bring_up_to_date(c, new, Silver(spark, data_dir, params), params)
+    names = (*SILVER_AND_GOLD, tables.BRONZE, U.QUARANTINE)
+    rows = [(name, before.rows(name), c.rows(name)) for name in names]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint").coalesce(1)
+
+
+def _bring_up_to_date(c: Change, new: list[str], s: Silver, params: RunParams) -> None:
+    put = _putter(c)
+    slice_ = _with_month(FX.fact_bookings(c.read(tables.BRONZE, only=new), *_cal(params)))
+    c.append("fact_bookings", slice_, [FACT_PARTITION], sources=new)
+
+    def from_bronze(name, stats, rows, finish):
+        return put(name, lambda: finish(U.follow(c, name, stats, tables.BRONZE, rows)))
+
+    def from_facts(name, stats, rows, finish):
+        return put(name, lambda: finish(U.follow(c, name, stats, "fact_bookings", rows)))
+
+    def daily(stats: DataFrame) -> DataFrame:
+        # The first day is read from the fact's file statistics.
+        first = c.read("fact_bookings").agg(F.min("booking_date")).scalar()
+        return M.finish_revenue_daily(M.revenue_days(c.read("dim_date"), first, params.as_of), stats)
 
     _run_waves([
         [
-            put("dim_date", lambda: s.calendar),
-            put("dim_movie", lambda: s.movies),
-            put("dim_venue", lambda: s.venues),
-            put("dim_customer", lambda: s.customers),
-            put("dim_pass_plan", lambda: s.pass_plans),
-            put("dim_pass_benefit_type", lambda: s.benefit_types),
-            put("fact_bookings", lambda: _with_month(s.facts), [FACT_PARTITION]),
-        ],
-    ])
-    facts = w["fact_bookings"].drop(FACT_PARTITION)
-    cal, customers = w["dim_date"], w["dim_customer"]
-    _run_waves([
-        [
-            put("fact_pass_subscription",
-                lambda: FX.fact_pass_subscription(facts, FX.plan_constants(w["dim_pass_plan"]), params.as_of)),
-            put("gold_customer_metrics", lambda: M.gold_customer_metrics(customers, facts, params.as_of)),
-            put("gold_revenue_daily", lambda: M.gold_revenue_daily(cal, facts, params.as_of, *_cal(params))),
-            put("gold_venue_performance", lambda: M.gold_venue_performance(w["dim_venue"], facts, params.as_of)),
-            put("gold_movie_analytics", lambda: M.gold_movie_analytics(w["dim_movie"], facts, customers)),
-            put("gold_booking_trends", lambda: M.gold_booking_trends(facts, cal, customers, *_cal(params))),
-            put("gold_customer_cohorts", lambda: M.gold_customer_cohorts(customers, facts)),
-            put("gold_pass_daily_kpis", lambda: PM.gold_pass_daily_kpis(cal, facts, params.as_of, *_cal(params))),
+            *_catalogue_tables(put, s),
+            from_bronze("dim_movie", D.MOVIE_STATS, D.movie_rows, D.finish_movies),
+            from_bronze("dim_venue", D.VENUE_STATS, D.venue_rows, D.finish_venues),
+            from_bronze("dim_customer", D.CUSTOMER_STATS, D.customer_rows, lambda x: D.finish_customers(x, "INITIAL_LOAD")),
         ],
         [
-            put("fact_benefit_redemption",
-                lambda: FX.fact_benefit_redemption(facts, w["fact_pass_subscription"], w["dim_pass_benefit_type"])),
-        ],
-        [
-            put("gold_pass_performance",
-                lambda: PM.gold_pass_performance(
-                    w["fact_pass_subscription"], w["fact_benefit_redemption"], facts, customers, params.as_of)),
+            from_facts("gold_customer_metrics", M.CUSTOMER_STATS, M.customer_rows,
+                       lambda x: M.finish_customer_metrics(c.read("dim_customer"), x, params.as_of)),
+            from_facts("gold_revenue_daily", M.DAILY_STATS, M.calendar_rows, daily),
+            from_facts("gold_venue_performance", M.VENUE_STATS, M.venue_rows,
+                       lambda x: M.finish_venue_performance(c.read("dim_venue"), x, params.as_of)),
         ],
+        *_marts_from_facts(c, put, params),
     ])
-    counts = [(name, st.last_rows[name]) for name in SILVER_AND_GOLD]
-    manifest = spark.createDataFrame(counts, "table_name string, rows bigint")
-    return st.replace(manifest.coalesce(1), "_manifest")

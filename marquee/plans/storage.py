@@ -25,7 +25,7 @@ WAREHOUSE_CONF = "marquee.warehouse.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -59,6 +59,16 @@ def warehouse_root(spark: SparkSession) -> str:
     return root or os.path.join(checkpoint_root(spark), "warehouse")
 
 
+def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Write ``df`` to a new folder and return its number of rows, which the write itself counts."""
+    seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(seen.get["rows"])
+
+
 class TableStore:
     """Named, versioned tables under one root folder."""
 
@@ -74,7 +84,7 @@ class TableStore:
     def versions(self, name: str) -> list[str]:
         """Committed versions of a table, oldest first."""
         jvm = self.spark.sparkContext._jvm
-        p, fs = _fs_path(self.spark, self.table_dir(name))
+        p, fs = fs_path(self.spark, self.table_dir(name))
         if not fs.exists(p):
             return []
         out = []
@@ -88,7 +98,7 @@ class TableStore:
 
     def children(self) -> list[str]:
         """Names of the folders directly under the root."""
-        p, fs = _fs_path(self.spark, self.root)
+        p, fs = fs_path(self.spark, self.root)
         if not fs.exists(p):
             return []
         return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
@@ -132,7 +142,7 @@ class TableStore:
         return self._first_attempt(name, batch_id) is not None
 
     def has_batches(self, name: str) -> bool:
-        p, fs = _fs_path(self.spark, self.table_dir(name))
+        p, fs = fs_path(self.spark, self.table_dir(name))
         return fs.exists(p) and any(
             st.getPath().getName().startswith("batch_id=") and self.has_batch(name, int(st.getPath().getName()[9:]))
             for st in fs.listStatus(p)
@@ -140,7 +150,7 @@ class TableStore:
 
     def _first_attempt(self, name: str, batch_id: int) -> str | None:
         jvm = self.spark.sparkContext._jvm
-        p, fs = _fs_path(self.spark, f"{self.table_dir(name)}/batch_id={batch_id}")
+        p, fs = fs_path(self.spark, f"{self.table_dir(name)}/batch_id={batch_id}")
         if not fs.exists(p):
             return None
         done = sorted(
@@ -159,7 +169,7 @@ class TableStore:
 
     def read_batches(self, name: str) -> DataFrame:
         """All committed batches of an append-only table (first attempt of each)."""
-        p, fs = _fs_path(self.spark, self.table_dir(name))
+        p, fs = fs_path(self.spark, self.table_dir(name))
         paths = []
         for st in fs.listStatus(p):
             n = st.getPath().getName()
@@ -177,13 +187,7 @@ class TableStore:
     def _write(self, df: DataFrame, name: str, partition_by=None, tag=None) -> tuple[str, int]:
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + (f"-t{tag}" if tag is not None else "")
         path = f"{self.table_dir(name)}/{version}"
-        # The row count is gathered by the write itself, not by a second job.
-        seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self.last_rows[name] = int(seen.get["rows"])
+        self.last_rows[name] = write_counted(df, path, partition_by)
         return path, self.last_rows[name]
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -4,7 +4,7 @@
   micro-batch inserts the customers it sees for the first time.
 * ``stream_daily_revenue`` keeps daily revenue, bookings and customers
   current; late rows update their own day, however old.
-* ``stream_ingest`` appends landed CSV files to bronze as they arrive.
+* ``stream_ingest`` loads landed CSV files into bronze and quarantine as they arrive.
 
 Progress lives in the checkpoint under ``spark.checkpoint.dir``. The
 ``foreachBatch`` sinks are idempotent per micro-batch id: appended slices are
@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from ..functions import exprs as X
 from ..operators import dimensions as D
 from ..plans.storage import TableStore, checkpoint_root
+from ..plans.updates import load_lines
+from ..plans.warehouse import Warehouse
 from ..sources import tables
-from ..sources.landing import CSV_OPTIONS, RAW_SCHEMA, typed_bronze, normalize_field
-from ..sources.schema import BRONZE_FIELDS, BRONZE_SCHEMA
+from ..sources.schema import BRONZE_SCHEMA
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -238,30 +239,45 @@ def stream_daily_revenue(
 # ---------------------------------------------------------------- ingestion
 
 
+def file_lines(files: DataFrame) -> DataFrame:
+    """The lines of text files read whole: source_file, line_number (from 1), line_text and landed_at."""
+    lines = F.split("value", "\r?\n")
+    # A line break at the end of the file doesn't begin another line.
+    whole = F.when(F.element_at(lines, -1) == "", F.slice(lines, F.lit(1), F.size(lines) - 1)).otherwise(lines)
+    read = files.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.posexplode(whole).alias("at", "line_text"),
+    )
+    return read.select("source_file", (F.col("at") + 1).cast("bigint").alias("line_number"), "line_text", "landed_at")
+
+
 def stream_ingest(
     spark: SparkSession,
     landing_dir: str,
-    bronze_dir: str,
+    warehouse: Warehouse,
     checkpoint: str,
     available_now: bool = True,
     load_time: dt.datetime | None = None,
+    pattern: str = "*.csv*",
 ):
-    """Append each new CSV file under ``landing_dir`` (subfolders included) to bronze.
+    """Load each new CSV file under ``landing_dir`` (subfolders included) into the warehouse.
 
-    The Parquet file sink commits each micro-batch atomically through its own
-    log, so a restart from ``checkpoint`` never appends a file twice. Rows are
-    typed as the batch load types them; the load time is the processing time
-    unless given.
+    Lines are validated as in the batch load: good ones go to bronze, others to
+    quarantine with their errors, in one change per micro-batch. The warehouse
+    knows the files it has loaded, so a micro-batch that comes again after a
+    failure adds nothing. A file is read as one row and must fit into memory.
+    The load time is the processing time unless given.
     """
-    reader = (
-        spark.readStream.options(**CSV_OPTIONS)
-        .option("header", "true")
+    files = (
+        spark.readStream.option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv*")
-        .schema(RAW_SCHEMA)
+        .option("pathGlobFilter", pattern)
+        .text(landing_dir)
     )
-    raw = reader.csv(landing_dir)
-    fields = F.array(*[normalize_field(F.col(f"f{i + 1}")) for i in range(len(BRONZE_FIELDS))])
-    loaded_at = F.lit(load_time) if load_time else F.current_timestamp()
-    typed = raw.select(*typed_bronze(fields, F.col("_metadata.file_path"), loaded_at))
-    return _run(typed.writeStream.format("parquet").option("path", bronze_dir), checkpoint, available_now)
+
+    def load(lines: DataFrame, _: int) -> None:
+        with warehouse.change() as change:
+            load_lines(change, lines, load_time or dt.datetime.now())
+
+    return _run(file_lines(files).writeStream.foreachBatch(load), checkpoint, available_now)

@@ -5,11 +5,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import dimensions as D
 from marquee.operators import incremental as INC
 from marquee.operators import marts as M
 from marquee.params import DEFAULT
-from marquee.plans import jobs
+from marquee.plans import jobs, updates
 from marquee.plans.silver import Silver
+from marquee.plans.warehouse import Warehouse
 from marquee.sources import tables
 
 CAL = (DEFAULT.calendar_start, DEFAULT.calendar_end)
@@ -27,31 +29,50 @@ def test_fact_bookings(spark, data, request):
     same_multiset(jobs.incremental_fact_bookings(spark, d), Silver(spark, d).facts)
 
 
-def test_revenue_daily(spark, sf001):
-    s = Silver(spark, sf001)
-    same_multiset(jobs.incremental_revenue_daily(spark, sf001), M.gold_revenue_daily(s.calendar, s.facts, s.params.as_of, *CAL))
+def three_batches(bronze):
+    """Rows by load time, so that later batches hold late rows, repeats and new versions of earlier bookings."""
+    edges = [dt.datetime(2000, 1, 1), dt.datetime(2025, 6, 1), dt.datetime(2026, 1, 1), dt.datetime(2100, 1, 1)]
+    at = lambda t: F.lit(t).cast("timestamp_ntz")
+    return [bronze.where((F.col("loaded_at") >= at(a)) & (F.col("loaded_at") < at(b))) for a, b in zip(edges, edges[1:], strict=False)]
 
 
-def test_venue_performance(spark, odd_dir):
+@pytest.mark.parametrize("data", ["sf0001", "odd_dir"])
+def test_figures_of_three_batches_equal_a_rebuild(spark, data, request, scratch_dir):
+    d = request.getfixturevalue(data)
+    s = Silver(spark, d)
+    for i, rows in enumerate(three_batches(s.bronze)):
+        for add in (jobs.add_daily_revenue, jobs.add_venue_figures, jobs.add_customer_figures, jobs.add_bookings):
+            add(Warehouse(spark, scratch_dir), f"batch {i}", rows, DEFAULT)
+    stored = Warehouse(spark, scratch_dir).tables()
+    for name, stats, expected in (
+        ("gold_revenue_daily", M.DAILY_STATS, M.daily_revenue_stats(s.facts)),
+        ("gold_venue_performance", M.VENUE_STATS, M.venue_booking_stats(s.facts)),
+        ("gold_customer_metrics", M.CUSTOMER_STATS, M.customer_booking_stats(s.facts)),
+        ("dim_customer", D.CUSTOMER_STATS, D.CUSTOMER_STATS.of(D.customer_rows(s.bronze))),
+    ):
+        same_multiset(stats.merged(stored.read(f"{name}_totals")).select(expected.columns), expected)
+    same_multiset(stored.read("fact_bookings").select(s.facts.columns), s.facts)
+    same_multiset(D.finish_venues(D.VENUE_STATS.merged(stored.read("dim_venue_totals"))), s.venues)
+    # A batch that comes again changes nothing.
+    for add in (jobs.add_daily_revenue, jobs.add_venue_figures, jobs.add_customer_figures, jobs.add_bookings):
+        add(Warehouse(spark, scratch_dir), "batch 1", three_batches(s.bronze)[1], DEFAULT)
+    assert Warehouse(spark, scratch_dir).tables().number == stored.number
+
+
+def test_marts_from_two_batches_equal_a_rebuild(spark, odd_dir):
     s = Silver(spark, odd_dir)
+    same_multiset(jobs.incremental_revenue_daily(spark, odd_dir), M.gold_revenue_daily(s.calendar, s.facts, s.params.as_of, *CAL))
     same_multiset(jobs.incremental_venue_performance(spark, odd_dir), M.gold_venue_performance(s.venues, s.facts, s.params.as_of))
+    same_multiset(jobs.incremental_customer_metrics(spark, odd_dir), M.gold_customer_metrics(s.customers, s.facts, s.params.as_of))
 
 
-def test_customer_metrics(spark, sf001):
-    s = Silver(spark, sf001)
-    same_multiset(
-        jobs.incremental_customer_metrics(spark, sf001), M.gold_customer_metrics(s.customers, s.facts, s.params.as_of)
-    )
-
-
-def test_fact_batch_replay_is_idempotent(spark, sf001):
-    bronze = tables.bronze(spark, sf001)
-    cutoff = F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz")
-    state = INC.fact_slice(bronze.filter(F.col("loaded_at") < cutoff), "initial", *CAL)
-    batch = INC.fact_slice(bronze.filter(F.col("loaded_at") >= cutoff), "b1", *CAL)
-    once = INC.apply_fact_batch(state, batch)
-    twice = INC.apply_fact_batch(once, batch)
-    same_multiset(once, twice)
+def test_logs_are_merged_when_they_have_many_parts(spark, sf0001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(updates, "MAX_PARTS", 1)
+    s, w = Silver(spark, sf0001), Warehouse(spark, scratch_dir)
+    for i, rows in enumerate(three_batches(s.bronze)):
+        jobs.add_venue_figures(w, str(i), rows, DEFAULT)
+        assert len(w.tables().parts("dim_venue_totals")) == 1
+    same_multiset(D.finish_venues(D.VENUE_STATS.merged(w.tables().read("dim_venue_totals"))), s.venues)
 
 
 def test_current_state_is_split_independent(spark, odd_dir):
@@ -68,16 +89,36 @@ def test_current_state_is_split_independent(spark, odd_dir):
     assert full.count() == full.select("booking_id").distinct().count()
 
 
-def test_full_refresh_is_one_atomic_run(spark, sf0001, scratch_dir):
-    from marquee.plans.storage import TableStore
-
-    store = TableStore(spark, scratch_dir)
-    assert jobs.latest_refresh(spark, store) is None
-    out = {r.table_name: r.rows for r in jobs.full_refresh(spark, sf0001, store=store).collect()}
-    assert set(out) == set(jobs.SILVER_AND_GOLD)
-    run = jobs.latest_refresh(spark, store)
-    s = Silver(spark, sf0001)
-    assert out["fact_bookings"] == s.facts.count() == run.read("fact_bookings").count()
-    assert out["dim_customer"] == s.customers.count()
-    assert run.read("gold_revenue_daily").exceptAll(
-        M.gold_revenue_daily(s.calendar, s.facts, s.params.as_of, *CAL)).count() == 0
+def test_landed_files_reach_every_table(spark, sf0001, scratch_dir):
+    w = Warehouse(spark, f"{scratch_dir}/w")
+    when = dt.datetime(2026, 5, 1)
+    counts = {r.table_name: r for r in jobs.warehouse_update(spark, sf0001, warehouse=w, run_ts=when).collect()}
+    assert set(counts) == {*jobs.SILVER_AND_GOLD, "bronze_bookings", "quarantine"}
+    now = w.tables()
+    landed = tables.landed_lines(spark, sf0001).where("line_number > 1").count()
+    added = counts["bronze_bookings"].rows_after - counts["bronze_bookings"].rows_before
+    assert counts["quarantine"].rows_before == 0 < counts["quarantine"].rows_after == landed - added < landed
+
+    # The same as a rebuild over the enlarged bronze table.
+    folder = f"{scratch_dir}/enlarged"
+    now.read("bronze_bookings").write.parquet(f"{folder}/bronze_bookings.parquet")
+    for name in (tables.HOLIDAYS, tables.PASS_PLANS, tables.BENEFIT_TYPES):
+        tables.read_table(spark, sf0001, name).write.parquet(f"{folder}/{name}.parquet")
+    rebuilt = Warehouse(spark, f"{scratch_dir}/rebuilt")
+    expected = {r.table_name: r.rows for r in jobs.full_refresh(spark, folder, warehouse=rebuilt).collect()}
+    assert {name: counts[name].rows_after for name in expected} == expected
+    for name in jobs.SILVER_AND_GOLD:
+        same_multiset(now.read(name), rebuilt.tables().read(name))
+
+    again = jobs.warehouse_update(spark, sf0001, warehouse=w).collect()
+    assert w.tables().number == now.number and all(r.rows_before == r.rows_after == counts[r.table_name].rows_after for r in again)
+
+
+def test_a_failed_refresh_leaves_the_tables(spark, sf0001, scratch_dir, monkeypatch):
+    w = Warehouse(spark, scratch_dir)
+    with w.change() as c:
+        c.replace("dim_date", spark.range(3))
+    monkeypatch.setattr(jobs.M, "gold_customer_cohorts", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.full_refresh(spark, sf0001, warehouse=w)
+    assert w.tables().read("dim_date").count() == 3

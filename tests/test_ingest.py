@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from marquee.operators import dimensions as D
+from marquee.plans.warehouse import Warehouse
 from marquee.sources.landing import bronze_batch_load, csv_scan
 from marquee.sources.schema import BRONZE_COLUMNS
 from marquee.streaming.jobs import stream_ingest
@@ -50,36 +50,19 @@ def test_csv_scan_reads_plain_and_gzip_files(spark, scratch_dir):
     assert [r.quantity for r in rows if r.booking_id == "B2"] == [None]
 
 
-def test_stream_ingest_appends_each_file_once(spark, scratch_dir):
-    land = os.path.join(scratch_dir, "landing")
-    bronze = os.path.join(scratch_dir, "bronze")
-    ck = os.path.join(scratch_dir, "ck")
-    _write(os.path.join(land, "d1"), "a.csv", [_line("B1"), _line("B2")])
-    stream_ingest(spark, land, bronze, ck, load_time=dt.datetime(2026, 5, 1))
-    _write(os.path.join(land, "d2"), "b.csv", [_line("B3")])
-    stream_ingest(spark, land, bronze, ck, load_time=dt.datetime(2026, 5, 2))
-    stream_ingest(spark, land, bronze, ck, load_time=dt.datetime(2026, 5, 3))
-    got = spark.read.parquet(bronze)
+def test_stream_ingest_loads_each_file_once(spark, scratch_dir):
+    land, ck = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ck")
+    w = Warehouse(spark, os.path.join(scratch_dir, "w"))
+    _write(os.path.join(land, "d1"), "a.csv", [_line("B1"), _line("B2"), _line("B4", {"quantity": "two"})])
+    stream_ingest(spark, land, w, ck, load_time=dt.datetime(2026, 5, 1))
+    _write(os.path.join(land, "d2"), "b.csv.gz", [_line("B3"), _line("")], compress=True)
+    stream_ingest(spark, land, w, ck, load_time=dt.datetime(2026, 5, 2))
+    stream_ingest(spark, land, w, ck, load_time=dt.datetime(2026, 5, 3))
+    # A new checkpoint delivers all files again; the warehouse knows them.
+    stream_ingest(spark, land, w, ck + "2", load_time=dt.datetime(2026, 5, 3))
+    got = w.tables().read("bronze_bookings")
     assert sorted(r.booking_id for r in got.collect()) == ["B1", "B2", "B3"]
     assert got.columns == list(BRONZE_COLUMNS)
-    assert got.filter(F.col("booking_id") == "B3").first().loaded_at == dt.datetime(2026, 5, 2)
-
-
-def test_catalogue_updates(spark, sf001):
-    from marquee.sources import tables
-
-    plans = tables.pass_plans(spark, sf001)
-    first = plans.orderBy("pass_plan_id", "version_number").first()
-    updates = spark.createDataFrame(
-        [(first.pass_plan_id, first.version_number, Decimal("1.00")), ("NOPE", 9, Decimal("2.00"))],
-        "pass_plan_id string, version_number int, plan_price decimal(10,2)",
-    )
-    out = D.dim_pass_plan(plans, updates).orderBy("pass_plan_key").collect()
-    assert [r.pass_plan_key for r in out] == list(range(1, len(out) + 1))
-    assert out[0].plan_price == Decimal("1.00") and len(out) == plans.count()
-    types = tables.benefit_types(spark, sf001)
-    t = D.dim_pass_benefit_type(
-        types, spark.createDataFrame([("SNACK_DISCOUNT_20PCT", 999)], "benefit_type_id string, usage_limit int")
-    )
-    assert t.filter(F.col("benefit_type_id") == "SNACK_DISCOUNT_20PCT").first().usage_limit == 999
-    assert t.count() == types.count()
+    bad = w.tables().read("quarantine").collect()
+    assert sorted((r.line_number, r.errors[0]) for r in bad) == [(3, "booking_id:MISSING"), (4, "quantity:NOT_NUMBER")]
+    assert all(r.source_file.endswith(("a.csv", "b.csv.gz")) for r in bad)

@@ -6,9 +6,11 @@ The lines below are made up for the test, including the deliberately broken ones
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import quality as Q
+from marquee.sources import tables
 from marquee.sources.landing import bronze_batch_load, parse_lines
 from marquee.sources.schema import BRONZE_COLUMNS
 
@@ -94,15 +96,24 @@ def test_remediation_statuses(spark):
             ("f.csv", 2, 10, "quantity", "7", "ops", dt.datetime(2026, 5, 2)),
             ("f.csv", 2, 10, "quantity", "x", "ops", dt.datetime(2026, 5, 1)),
             ("f.csv", 3, 10, "quantity", "still bad", "ops", dt.datetime(2026, 5, 2)),
+            # Of two values fixed at the same time the greater one counts, whoever entered it.
+            ("f.csv", 2, 9, "ticket_type", "Gold", "zoe", dt.datetime(2026, 5, 2)),
+            ("f.csv", 2, 9, "ticket_type", "Silver", "amy", dt.datetime(2026, 5, 2)),
+            ("f.csv", 99, 10, "quantity", "1", "ops", dt.datetime(2026, 5, 2)),
         ],
         "source_file string, line_number bigint, field_number int, field_name string, new_value string, "
         "fixed_by string, fixed_at timestamp_ntz",
     )
     _, bad = Q.quarantine_split(landed, dt.datetime(2026, 5, 3))
-    reloaded, status = Q.quarantine_remediate(bad, fixes, dt.datetime(2026, 5, 3))
-    got = {r.line_number: r.status for r in status.collect()}
-    assert got == {2: "REMEDIATED", 3: "STILL_INVALID", 4: "NEW"}
-    assert [r.quantity for r in reloaded.collect()] == [7]
+    found = Q.quarantine_remediate(bad, fixes)
+    got = {r.line_number: (r.status, r.fixed_columns, r.errors) for r in found.collect()}
+    assert got == {
+        2: ("REMEDIATED", ["quantity", "ticket_type"], []),
+        3: ("STILL_INVALID", ["quantity"], ["quantity:NOT_NUMBER"]),
+        4: ("NEW", [], ["user_id:MISSING"]),
+    }
+    repaired = bronze_batch_load(found.where("line_number = 2"), dt.datetime(2026, 5, 3)).first()
+    assert (repaired.quantity, repaired.ticket_type) == (7, "Silver")
 
 
 def test_long_quoted_fields_are_parsed_and_reported(spark):
@@ -116,18 +127,33 @@ def test_long_quoted_fields_are_parsed_and_reported(spark):
     assert errors == {(i + 2, "review_text", "TOO_LONG") for i in range(3)}
 
 
-def test_quarantine_split_appends_each_batch_once(spark, odd_dir, scratch_dir):
-    from marquee.plans.jobs import quarantine_split
-    from marquee.plans.storage import TableStore
-
-    store = TableStore(spark, scratch_dir)
-    when = dt.datetime(2026, 5, 1)
-    bad = quarantine_split(spark, odd_dir, store=store, run_ts=when, batch_id=1).count()
-    good = store.read_batches("bronze_landed").count()
-    quarantine_split(spark, odd_dir, store=store, run_ts=when, batch_id=2)
-    assert quarantine_split(spark, odd_dir, store=store, run_ts=when, batch_id=2).count() == bad
-    assert store.read_batches("quarantine").count() == 2 * bad
-    assert store.read_batches("bronze_landed").count() == 2 * good
+def test_each_line_is_in_bronze_or_in_open_quarantine(spark, sf0001, scratch_dir, monkeypatch):
+    from marquee.plans import jobs, updates
+    from marquee.plans.warehouse import Warehouse
+
+    w, when = Warehouse(spark, scratch_dir), dt.datetime(2026, 5, 1)
+    # A run that dies between its writes leaves nothing behind, and the next one loads everything once.
+    with monkeypatch.context() as m:
+        m.setattr(updates.Q, "STATUS_NEW", property())  # no column can be made of it
+        with pytest.raises(Exception):
+            jobs.quarantine_split(spark, sf0001, warehouse=w, run_ts=when)
+    assert w.tables().number == 0
+    bad = jobs.quarantine_split(spark, sf0001, warehouse=w, run_ts=when)
+    assert jobs.quarantine_split(spark, sf0001, warehouse=w).count() == bad.count()
+    first = w.tables()
+    data = tables.landed_lines(spark, sf0001).where("line_number > 1").count()
+    known = tables.bronze(spark, sf0001).count()
+    assert first.rows("bronze_bookings") - known + first.rows("quarantine") == data
+
+    found = jobs.quarantine_remediate(spark, sf0001, warehouse=w, run_ts=when).collect()
+    after = w.tables()
+    repaired = sum(r.status == "REMEDIATED" for r in found)
+    assert len(found) == bad.count() and repaired > 0
+    assert after.rows("quarantine") == len(found) - repaired
+    assert after.rows("bronze_bookings") == first.rows("bronze_bookings") + repaired
+    again = jobs.quarantine_remediate(spark, sf0001, warehouse=w).collect()
+    assert sorted(map(str, again)) == sorted(map(str, found))
+    assert w.tables().rows("bronze_bookings") == after.rows("bronze_bookings")
 
 
 def test_subscriptions_stay_without_a_current_plan(spark, sf0001):
