@@ -53,6 +53,10 @@ JOBS = {
         "booking_value_quantiles": jobs.booking_value_quantiles,
         "load_validation": jobs.load_validation,
         "quarantine_split": jobs.quarantine_split,
+        "quarantine_remediate": jobs.quarantine_remediate,
+        "warehouse_update": jobs.warehouse_update,
+        "movie_recommendations": jobs.movie_recommendations,
+        "pass_before_after": jobs.pass_before_after,
         "quarantine_summary": jobs.quarantine_summary,
         "quarantine_top_errors": jobs.quarantine_top_errors,
         "quarantine_by_file": jobs.quarantine_by_file,

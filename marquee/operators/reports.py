@@ -344,3 +344,31 @@ def pass_daily_activity(days: DataFrame, subscriptions: DataFrame, redemptions:
     return out.withColumn(
         "cumulative_subscriptions", (F.sum("new_subscriptions").over(w) + before).cast("bigint")
     )
+
+
+def pass_before_after(subscriptions: DataFrame, facts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each subscriber's bookings and spend under the pass, and in as many days before it.
+
+    The window under the pass ends with the pass or on ``as_of``. All of the
+    customer's bookings count, made under the pass or not; where the windows of
+    several passes overlap, a booking counts in each.
+    """
+    last = F.least("end_date", F.lit(as_of))
+    windows = subscriptions.where(F.col("start_date") <= F.lit(as_of)).select(
+        "subscription_id", "customer_id", "start_date", last.alias("last_date"),
+        (F.datediff(last, "start_date") + 1).alias("window_days"),
+    )
+    # One row per booking and day, however often it was delivered.
+    booked = facts.groupBy(F.col("customer_id").alias("booked_by"), "booking_id", "booking_date").agg(F.sum("total_amount").alias("amount"))
+    inside = F.col("booking_date").between(F.date_sub("start_date", F.col("window_days")), F.col("last_date"))
+    rows = windows.join(booked, (F.col("customer_id") == F.col("booked_by")) & inside, "left")
+    during = F.col("booking_date") >= F.col("start_date")
+    fl = X.Flags()
+    counts = [
+        fl.count_distinct("booking_id", ~during, "before").alias("bookings_before"),
+        fl.count_distinct("booking_id", during, "during").alias("bookings_during"),
+        X.money(F.coalesce(X.sum_if("amount", ~during), F.lit(0))).alias("spend_before"),
+        X.money(F.coalesce(X.sum_if("amount", during), F.lit(0))).alias("spend_during"),
+    ]
+    found = fl.apply(rows).groupBy("subscription_id", "customer_id", "start_date", "window_days").agg(*counts)
+    return found.withColumn("spend_change", X.money(F.col("spend_during") - F.col("spend_before")))

@@ -24,6 +24,7 @@ from ..operators import incremental as INC
 from ..operators import marts as M
 from ..operators import pass_marts as PM
 from ..operators import quality as Q
+from ..operators import recommendations as RC
 from ..operators import reports as R
 from ..operators import scd2 as S
 from ..operators.cleaning import standardize_category
@@ -424,6 +425,16 @@ def benefit_popularity(spark, data_dir, params: RunParams = DEFAULT) -> DataFram
     return R.benefit_popularity(Silver(spark, data_dir, params).redemptions)
 
 
+def pass_before_after(spark, data_dir, params: RunParams = DEFAULT) -> DataFrame:
+    s = Silver(spark, data_dir, params)
+    return R.pass_before_after(s.subscriptions, s.facts, params.as_of)
+
+
+def movie_recommendations(spark, data_dir, params: RunParams = DEFAULT, store=None, k: int = 10) -> DataFrame:
+    titles = _stored(spark, store, RC.customer_titles(tables.bronze(spark, data_dir)), "customer_titles")
+    return RC.recommend_movies(titles, k)
+
+
 def pass_daily_activity(spark, data_dir, params: RunParams = DEFAULT) -> DataFrame:
     s = Silver(spark, data_dir, params)
     days = PM.pass_days(s.calendar, params.as_of, *_cal(params))

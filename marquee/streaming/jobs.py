@@ -270,10 +270,9 @@ def stream_ingest(
     The load time is the processing time unless given.
     """
     files = (
-        spark.readStream.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        spark.readStream.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
-        .text(landing_dir)
+        .text(landing_dir, wholetext=True)
     )
 
     def load(lines: DataFrame, _: int) -> None:
