@@ -51,15 +51,16 @@ class Factors(NamedTuple):
 
 
 def factors(x: np.ndarray) -> Factors:
-    return Factors(x >> U64(31), x & LOW_31)
+    return Factors((x >> U64(31)).astype(np.uint32), (x & LOW_31).astype(np.uint32))
 
 
 def times(x: np.ndarray, y: Factors) -> np.ndarray:
-    """x * y modulo ``PRIME`` (up to 8 above it), for x below 2**62."""
+    """x * y modulo ``PRIME`` (up to 8 above it)."""
     out = np.empty(len(x), U64)
     for at in range(0, len(x), PART):
         part = slice(at, at + PART)
-        high, low, y_high, y_low = x[part] >> U64(31), x[part] & LOW_31, y.high[part], y.low[part]
+        rest, y_high, y_low = (x[part] & LOW_61) + (x[part] >> U64(61)), y.high[part], y.low[part]
+        high, low = rest >> U64(31), rest & LOW_31
         middle = high * y_low + low * y_high
         low *= y_low
         high *= y_high
@@ -81,7 +82,7 @@ def powers(base: int, n: int) -> Factors:
         while len(found) < max(n, BLOCK_BYTES + 1):
             step = np.full(len(found), pow(base, len(found), PRIME), U64)
             found = np.concatenate([found, times(found, factors(step))])
-        known = factors(found)
+        known = factors(found[: max(n, BLOCK_BYTES + 1)])
         if n <= 4 * BLOCK_BYTES:
             _powers[base] = known
     return Factors(known.high[:n], known.low[:n])
@@ -95,18 +96,20 @@ class Rolling:
     """
 
     def __init__(self, values: np.ndarray):
-        terms = times((values & LOW_61) + (values >> U64(61)), powers(BASE, len(values)))
-        sums = np.zeros(len(values) + 1, U64)
-        np.cumsum(terms, out=sums[1:])
+        self.sums = np.zeros(len(values) + 1, U64)
+        np.cumsum(times(values, powers(BASE, len(values))), out=self.sums[1:])
         # Each overflow lost 2**64, which is 8 modulo the prime.
-        overflows = np.cumsum(sums[1:] < sums[:-1], dtype=U64)
-        sums[1:] = (sums[1:] & LOW_61) + (sums[1:] >> U64(61)) + (overflows << U64(3))
-        self.sums = sums
+        overflowed, lost = self.sums[1:] < self.sums[:-1], U64(0)
+        for at in range(0, len(values), PART):
+            sums = self.sums[1 + at : 1 + at + PART]
+            overflows = np.cumsum(overflowed[at : at + PART], dtype=U64) + lost
+            lost = overflows[-1]
+            sums[:] = (sums & LOW_61) + (sums >> U64(61)) + (overflows << U64(3))
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         shift = powers(pow(BASE, -1, PRIME), len(self.sums))
         between = self.sums[ends] + U64(4 * PRIME) - self.sums[starts]
-        found = times((between & LOW_61) + (between >> U64(61)), Factors(shift.high[starts], shift.low[starts]))
+        found = times(between, Factors(shift.high[starts], shift.low[starts]))
         return mix(np.where(found >= LOW_61, found - LOW_61, found) + (ends - starts).astype(U64))
 
 
