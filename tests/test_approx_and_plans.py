@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import exprs as X
 from marquee.operators import approx as A
+from marquee.operators import recommendations as RC
 from marquee.plans import jobs
 from marquee.sources import tables
 
@@ -117,3 +118,49 @@ def test_ranks_equal_a_window_over_all_rows(spark):
     got = with_rank(df, "n", "place", ranges=9).select(want.columns)
     assert got.count() == 1000 and got.exceptAll(want).count() == 0
     assert with_rank(df.limit(0), "n", "place").count() == 0
+
+
+def _shuffled_bytes(df) -> int:
+    """Bytes that a query's shuffles write, by the metrics of its finished plan."""
+    df.collect()
+    plan, total = df._jdf.queryExecution().executedPlan(), 0
+    todo = [plan]
+    while todo:
+        node = todo.pop()
+        if node.metrics().contains("shuffleBytesWritten"):
+            total += node.metrics().apply("shuffleBytesWritten").value()
+        inner = {"AdaptiveSparkPlanExec": "executedPlan", "ShuffleQueryStageExec": "plan", "BroadcastQueryStageExec": "plan", "TableCacheQueryStageExec": "plan"}
+        name = node.getClass().getSimpleName()
+        todo += [getattr(node, inner[name])()] if name in inner else [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def test_recommendations_send_titles_and_not_candidates(spark):
+    # Made up: 400 customers with 2 of 40 titles each, so that everyone has dozens of candidates.
+    titles = spark.range(800).selectExpr("concat('c', id % 400) AS customer_id", "concat('t', (id * 7 + id DIV 400 * (1 + id % 13)) % 40) AS movie_id").distinct().localCheckpoint()
+    numbers = RC.numbered_titles(titles).localCheckpoint()
+    owned = titles.join(numbers, "movie_id").select("customer_id", "title").localCheckpoint()
+    similarity = RC.title_similarity(owned, numbers).localCheckpoint()
+    few = RC.recommend_movies(owned, similarity, numbers, 3)
+    assert _shuffled_bytes(few) < 40 * 800
+
+    has, customers = {}, {}
+    for r in titles.collect():
+        has.setdefault(r.customer_id, set()).add(r.movie_id)
+        customers.setdefault(r.movie_id, set()).add(r.customer_id)
+    alike = {(a, b): len(customers[a] & customers[b]) / (len(customers[a]) * len(customers[b])) ** 0.5 for a in customers for b in customers if a != b}
+    expected = set()
+    for c, own in has.items():
+        scores = [(-round(sum(alike[m, t] for m in own), 6), t) for t in customers if t not in own]
+        expected |= {(c, i + 1, t, -s) for i, (s, t) in enumerate(sorted(x for x in scores if x[0] < 0)[:3])}
+    assert {tuple(r) for r in few.select("customer_id", "rank", "movie_id", "score").collect()} == expected
+
+
+def test_recommendations_without_broadcast_are_the_same(spark, monkeypatch):
+    titles = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "y"), ("b", "z"), ("c", "w")], "customer_id string, movie_id string")
+    numbers = RC.numbered_titles(titles).localCheckpoint()
+    owned = titles.join(numbers, "movie_id").select("customer_id", "title")
+    similarity = RC.title_similarity(owned, numbers)
+    monkeypatch.setattr(RC, "BROADCAST_PAIRS", 0)
+    found = RC.recommend_movies(owned, similarity, numbers, 10).collect()
+    assert sorted(map(tuple, found)) == [("a", 1, "z", 0.707107), ("b", 1, "x", 0.707107)]
