@@ -210,15 +210,18 @@ def genre_popularity(movie_analytics: DataFrame) -> DataFrame:
 def duplicate_bookings_report(bronze: DataFrame) -> DataFrame:
     """Booking ids on two or more bronze rows, split into exact repeats and versions.
 
-    Ids are counted first with a narrow projection; only rows of repeated ids
-    reach the wide distinct-row count.
+    Rows travel as a fingerprint of all their columns, beside the few that the
+    report shows. Ids are counted first, and only rows of repeated ids reach
+    the distinct counts.
     """
-    keyed = bronze.filter(X.present("booking_id")).withColumn("bid", X.trimmed("booking_id"))
+    keyed = bronze.filter(X.present("booking_id")).select(
+        X.trimmed("booking_id").alias("bid"), X.fingerprint(*BRONZE_COLUMNS).alias("version"), "source_file", "loaded_at", "booking_status"
+    )
     repeated = keyed.groupBy("bid").count().filter(F.col("count") >= 2).select("bid")
     rows = keyed.join(repeated, "bid", "left_semi")
     return rows.groupBy(F.col("bid").alias("booking_id")).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(F.struct(*BRONZE_COLUMNS)).alias("distinct_versions"),
+        F.count_distinct("version").alias("distinct_versions"),
         F.count_distinct("source_file").alias("files"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from marquee.functions import exprs as X
 from marquee.operators import approx as A
 from marquee.operators import recommendations as RC
+from marquee.operators import reports as R
 from marquee.plans import jobs
 from marquee.sources import tables
 
+from .rows import bronze_rows
+
 
 def test_daily_estimates_within_five_percent(spark, sf001):
     bronze = tables.bronze(spark, sf001)
@@ -164,3 +167,19 @@ def test_recommendations_without_broadcast_are_the_same(spark, monkeypatch):
     monkeypatch.setattr(RC, "BROADCAST_PAIRS", 0)
     found = RC.recommend_movies(owned, similarity, numbers, 10).collect()
     assert sorted(map(tuple, found)) == [("a", 1, "z", 0.707107), ("b", 1, "x", 0.707107)]
+
+
+def test_duplicate_report_sends_fingerprints_and_not_whole_rows(spark):
+    # Made-up bookings, each twice: every third pair differs only in which of two columns holds the text.
+    long_text = "-".join(str(i * i) for i in range(400))
+    rows = [{"booking_id": f"b{i}", "booking_date": "2026-01-01", "review_text": f"{i}{long_text}"} for i in range(60)]
+    again = [r | ({"review_text": None, "promo_code": r["review_text"]} if i % 3 == 0 else {}) for i, r in enumerate(rows)]
+    bronze = bronze_rows(spark, rows + again)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = R.duplicate_bookings_report(bronze)
+        assert _shuffled_bytes(report) < 120 * 400
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r.booking_id: (r.row_count, r.distinct_versions, r.files) for r in report.collect()} == {f"b{i}": (2, 2 if i % 3 == 0 else 1, 1) for i in range(60)}
