@@ -15,7 +15,7 @@ import pyarrow as pa
 
 U64 = np.uint64
 #: Bytes handled at a time; a longer document makes a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
 SPACE = np.zeros(256, dtype=bool)
