@@ -183,3 +183,24 @@ def test_duplicate_report_sends_fingerprints_and_not_whole_rows(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert {r.booking_id: (r.row_count, r.distinct_versions, r.files) for r in report.collect()} == {f"b{i}": (2, 2 if i % 3 == 0 else 1, 1) for i in range(60)}
+
+
+def test_distinct_counts_beside_wide_figures_copy_no_rows(spark):
+    from marquee.operators.running import Distinct, Stats
+
+    rows = spark.createDataFrame(
+        [("a", "x", 1, 5), ("a", "x", 2, None), ("a", None, 2, 7), ("b", None, None, 1), ("b", "y", None, -1)], "k string, v string, w int, n int"
+    )
+    declared = {"total": ("sum", "n")}, {"values": Distinct("v"), "positive": Distinct("v", "n > 0"), "others": Distinct("w")}
+    apart, together = Stats("k", *declared, apart=True).of(rows), Stats("k", *declared).of(rows)
+    assert sorted(apart.collect()) == sorted(together.collect()) == [("a", 12, 1, 1, 2), ("b", 0, 1, 0, 0)]
+    assert "Expand" in _physical(together) and "Expand" not in _physical(apart)
+
+
+def test_the_fact_is_laid_out_without_sampling_it(spark):
+    """A range partitioning would compute every row twice, first to sample the keys."""
+    # Made-up bookings on two days of different months.
+    rows = spark.createDataFrame([(f"b{i}", f"2026-0{1 + i % 2}-01") for i in range(100)], "booking_id string, booking_date string")
+    laid_out = jobs._with_month(rows.withColumn("booking_date", F.to_date("booking_date")))
+    assert "rangepartitioning" not in _physical(laid_out) and "hashpartitioning(booking_month" in _physical(laid_out)
+    assert {(r.booking_month, r["count"]) for r in laid_out.groupBy("booking_month").count().collect()} == {("2026-01", 50), ("2026-02", 50)}
