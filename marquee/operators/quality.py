@@ -45,7 +45,7 @@ def quarantine_split(landed: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame,
     """
     lines = data_lines(landed)
     errs = line_errors(lines, LINE_KEY)
-    good = bronze_batch_load(lines.join(errs.select(*LINE_KEY), LINE_KEY, "left_anti"), run_ts)
+    good = loadable(landed, errs, run_ts)
     quarantined = lines.join(errs, LINE_KEY).select(
         "source_file",
         "line_number",
@@ -60,6 +60,11 @@ def quarantine_split(landed: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame,
     return good, quarantined
 
 
+def loadable(landed: DataFrame, failing: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Bronze rows of the landed data lines that are not among the ``failing`` ones."""
+    return bronze_batch_load(data_lines(landed).join(failing.select(*LINE_KEY), LINE_KEY, "left_anti"), run_ts)
+
+
 def latest_fixes(fixes: DataFrame) -> DataFrame:
     """Per line, a map of field number to its most recent fixed value (of equally recent ones the greatest)."""
     per_field = fixes.where(F.col("field_number").between(1, len(BRONZE_COLUMNS))).groupBy("source_file", "line_number", "field_number").agg(

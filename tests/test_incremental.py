@@ -122,3 +122,14 @@ def test_a_failed_refresh_leaves_the_tables(spark, sf0001, scratch_dir, monkeypa
     with pytest.raises(ZeroDivisionError):
         jobs.full_refresh(spark, sf0001, warehouse=w)
     assert w.tables().read("dim_date").count() == 3
+
+
+def test_an_update_continues_from_the_figures_of_the_refresh(spark, sf0001, scratch_dir):
+    w = Warehouse(spark, scratch_dir)
+    jobs.full_refresh(spark, sf0001, warehouse=w)
+    before = w.tables()
+    jobs.warehouse_update(spark, sf0001, warehouse=w, run_ts=dt.datetime(2026, 5, 1))
+    after = w.tables()
+    for name in ("dim_movie", "dim_venue", "dim_customer", "gold_customer_metrics", "gold_revenue_daily", "gold_venue_performance"):
+        kept, now = before.parts(f"{name}_totals"), after.parts(f"{name}_totals")
+        assert len(kept) == 1 and now[:1] == kept and len(now) == 2 and f"{name}_members" not in after
